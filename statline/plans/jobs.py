@@ -12,9 +12,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statline.operators import joins, limits, prepare, reports
+from statline.operators import approximate, breakdowns, joins, limits, prepare, quality, reports
 from statline.plans import history
-from statline.session import shared_root
+from statline.session import fresh_folder, shared_root
 from statline.tables import game_scores, load_table, team_names
 
 
@@ -31,6 +31,18 @@ def clean_teams(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.clean_teams(team_names(spark, folder))
 
 
+def store_table(spark: SparkSession, df: DataFrame, label: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet into a new folder of the shared work folder and read it back.
+
+    Partitioned writes are rebalanced on the partition columns first (AQE splits a
+    large partition value into several files instead of one huge task).
+    """
+    from statline.plans.warehouse import write_parquet
+
+    path = fresh_folder(spark, label)
+    return write_parquet(spark, df, path, partition_by)
+
+
 def _saved(spark: SparkSession, result: DataFrame, folder: str) -> DataFrame:
     history.append_results(spark, result, history_root(spark), folder)
     return result
@@ -39,42 +51,61 @@ def _saved(spark: SparkSession, result: DataFrame, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- preparation and joins
 
 
+def spread_table(spark: SparkSession, folder: str) -> DataFrame:
+    return joins.build_spread(typed_games(spark, folder), clean_teams(spark, folder))
+
+
+def regular_table(spark: SparkSession, folder: str) -> DataFrame:
+    return joins.build_regular_season(typed_games(spark, folder), clean_teams(spark, folder))
+
+
+def playoff_table(spark: SparkSession, folder: str) -> DataFrame:
+    return joins.build_playoffs(typed_games(spark, folder), clean_teams(spark, folder))
+
+
 def type_games(spark: SparkSession, folder: str) -> DataFrame:
-    return typed_games(spark, folder)
+    """Typed scores file, stored partitioned by season."""
+    return store_table(spark, typed_games(spark, folder), "seasons-data", ["schedule_season"])
+
+
+def clean_teams_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned team list, stored partitioned by conference and division."""
+    return store_table(spark, clean_teams(spark, folder), "teams", ["team_conference", "team_division"])
 
 
 def build_spread(spark: SparkSession, folder: str) -> DataFrame:
-    return joins.build_spread(typed_games(spark, folder), clean_teams(spark, folder))
+    return store_table(spark, spread_table(spark, folder), "spread", ["schedule_season"])
 
 
 def build_regular_season(spark: SparkSession, folder: str) -> DataFrame:
-    return joins.build_regular_season(typed_games(spark, folder), clean_teams(spark, folder))
+    return store_table(spark, regular_table(spark, folder), "regular-season", ["schedule_season"])
 
 
 def build_playoffs(spark: SparkSession, folder: str) -> DataFrame:
-    return joins.build_playoffs(typed_games(spark, folder), clean_teams(spark, folder))
+    return store_table(spark, playoff_table(spark, folder), "playoffs", ["schedule_season"])
 
 
 def enriched_games(spark: SparkSession, folder: str) -> DataFrame:
-    return joins.enriched_games(typed_games(spark, folder), clean_teams(spark, folder))
+    enriched = joins.enriched_games(typed_games(spark, folder), clean_teams(spark, folder))
+    return store_table(spark, enriched, "enriched-games", ["schedule_season"])
 
 
 # ---------------------------------------------------------------- saved reports
 
 
 def report_home_away_regular(spark: SparkSession, folder: str, y0: int = 1966, y1: int = 2021) -> DataFrame:
-    return _saved(spark, reports.home_away(build_regular_season(spark, folder), "regular", y0, y1), "homeaway/all")
+    return _saved(spark, reports.home_away(regular_table(spark, folder), "regular", y0, y1), "homeaway/all")
 
 
 def report_home_away_playoff(spark: SparkSession, folder: str, y0: int = 1966, y1: int = 2021) -> DataFrame:
-    return _saved(spark, reports.home_away(build_playoffs(spark, folder), "playoff", y0, y1), "homeaway/all")
+    return _saved(spark, reports.home_away(playoff_table(spark, folder), "playoff", y0, y1), "homeaway/all")
 
 
 def report_team_record_regular(
     spark: SparkSession, folder: str, team: str | None = None, y0: int = 1966, y1: int = 2021
 ) -> DataFrame:
     team = team if team is not None else _first_franchise(spark, folder)
-    result = reports.team_record(build_regular_season(spark, folder), team, "regular", y0, y1)
+    result = reports.team_record(regular_table(spark, folder), team, "regular", y0, y1)
     return _saved(spark, result, "homeaway/teams")
 
 
@@ -82,7 +113,7 @@ def report_team_record_playoff(
     spark: SparkSession, folder: str, team: str | None = None, y0: int = 1966, y1: int = 2021
 ) -> DataFrame:
     team = team if team is not None else _first_franchise(spark, folder)
-    result = reports.team_record(build_playoffs(spark, folder), team, "playoff", y0, y1)
+    result = reports.team_record(playoff_table(spark, folder), team, "playoff", y0, y1)
     return _saved(spark, result, "homeaway/teams")
 
 
@@ -101,7 +132,7 @@ def report_temperature_scores(
 def report_spread_hits(
     spark: SparkSession, folder: str, s1: float = 7, s2: float = 0, y0: int = 1966, y1: int = 2021
 ) -> DataFrame:
-    return _saved(spark, reports.spread_hits(build_spread(spark, folder), s1, s2, y0, y1), "spreadhits")
+    return _saved(spark, reports.spread_hits(spread_table(spark, folder), s1, s2, y0, y1), "spreadhits")
 
 
 def report_over_under(
@@ -126,3 +157,125 @@ def _first_franchise(spark: SparkSession, folder: str) -> str:
     """Default team for the single-team reports: the first franchise id of the team list."""
     row = clean_teams(spark, folder).selectExpr("min(upper(trim(team_id))) AS t").first()
     return row["t"] or ""
+
+
+# ---------------------------------------------------------------- grouped analyses
+
+
+def _season_games(spark: SparkSession, folder: str) -> DataFrame:
+    return joins.season_games(typed_games(spark, folder), clean_teams(spark, folder))
+
+
+def home_away_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.home_away_by_season(_season_games(spark, folder))
+
+
+def team_records_all_teams(spark: SparkSession, folder: str, y0: int = 1966, y1: int = 2021) -> DataFrame:
+    return breakdowns.team_records_all_teams(_season_games(spark, folder), team_names(spark, folder), y0, y1)
+
+
+def team_season_records(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.team_season_records(regular_table(spark, folder))
+
+
+def top_scoring_teams(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.top_scoring_teams(team_season_records(spark, folder))
+
+
+def temperature_band_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.temperature_band_outcomes(typed_games(spark, folder))
+
+
+def temperature_band_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.temperature_band_scores(typed_games(spark, folder))
+
+
+def over_under_by_band(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.over_under_by_band(typed_games(spark, folder))
+
+
+def spread_hits_by_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.spread_hits_by_spread(spread_table(spark, folder))
+
+
+def favorite_win_rate_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.favorite_win_rate_by_season(spread_table(spark, folder))
+
+
+def scoring_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.scoring_by_season(typed_games(spark, folder))
+
+
+def season_phase_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.season_phase_summary(typed_games(spark, folder))
+
+
+def head_to_head_records(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.head_to_head_records(spread_table(spark, folder))
+
+
+def division_home_away(spark: SparkSession, folder: str) -> DataFrame:
+    regular = typed_games(spark, folder).where("schedule_playoff = 'FALSE'")
+    return breakdowns.division_home_away(joins.with_team_ids(regular, clean_teams(spark, folder), extra=True))
+
+
+def playoff_round_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.playoff_round_outcomes(playoff_table(spark, folder))
+
+
+def weekly_home_away(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.weekly_home_away(regular_table(spark, folder))
+
+
+def game_classification(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.game_classification(spread_table(spark, folder))
+
+
+def team_game_log(spark: SparkSession, folder: str, team: str | None = None) -> DataFrame:
+    team = team if team is not None else _first_franchise(spark, folder)
+    return breakdowns.team_game_log(_season_games(spark, folder), team)
+
+
+def biggest_upsets(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.biggest_upsets(spread_table(spark, folder))
+
+
+# ---------------------------------------------------------------- data quality and sketches
+
+
+def duplicate_game_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_game_rows(game_scores(spark, folder))
+
+
+def column_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.column_quality_profile(game_scores(spark, folder))
+
+
+def unknown_team_names(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unknown_team_names(game_scores(spark, folder), team_names(spark, folder))
+
+
+def franchise_name_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.franchise_name_usage(typed_games(spark, folder), team_names(spark, folder))
+
+
+def approx_points_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_points_quantiles(typed_games(spark, folder))
+
+
+def approx_distinct_matchups(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_distinct_matchups(spread_table(spark, folder))
+
+
+def heavy_home_names(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.heavy_home_names(game_scores(spark, folder))
+
+
+def dedupe_game_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return store_table(spark, quality.dedupe_game_rows(game_scores(spark, folder)), "games-deduplicated")
+
+
+def validate_game_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return store_table(
+        spark, quality.validate_game_rows(game_scores(spark, folder), team_names(spark, folder)), "games-quarantine"
+    )

@@ -25,21 +25,20 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables: ``spark.checkpoint.dir``.
 
-    Raises when the session names none; a machine-local folder is not a safe default
-    on a cluster.
+    Read from the session. Only a local-mode session without one gets a fresh
+    temporary folder; on a cluster a machine-local folder is not shared, so an unset
+    setting is an error there.
     """
-    root = None
-    try:
-        root = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        root = None
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "no shared work folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir)"
-        )
-    return root
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root
+    if sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="statline-work-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError("no shared work folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir)")
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
