@@ -12,8 +12,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from statline.operators.prepare import INPUTS_SQL as _INPUTS
 from statline.operators import approximate, breakdowns, joins, limits, prepare, quality, reports
-from statline.plans import history
+from statline.functions.digest import sha256_decimal, sha256_hex
+from statline.operators import accounts as account_ops
+from statline.plans import batch, history, warehouse
+from statline.sources import archives as archive_source
+from statline.sources import jdbc
 from statline.session import fresh_folder, shared_root
 from statline.tables import game_scores, load_table, team_names
 
@@ -279,3 +284,216 @@ def validate_game_rows(spark: SparkSession, folder: str) -> DataFrame:
     return store_table(
         spark, quality.validate_game_rows(game_scores(spark, folder), team_names(spark, folder)), "games-quarantine"
     )
+
+
+# ---------------------------------------------------------------- warehouse
+
+
+WAREHOUSE_DATABASE = "statline_warehouse"
+
+
+def rebuild_warehouse(spark: SparkSession, folder: str, database: str = WAREHOUSE_DATABASE) -> DataFrame:
+    """Rebuild the seven warehouse tables from the team list and the scores file."""
+    location = fresh_folder(spark, "warehouse")
+    return warehouse.rebuild_warehouse(spark, team_names(spark, folder), game_scores(spark, folder), database, location)
+
+
+def refresh_from_archives(spark: SparkSession, folder: str, database: str = WAREHOUSE_DATABASE) -> DataFrame:
+    """Rebuild the warehouse from the scores member of the downloaded archives.
+
+    Archives that are unreadable or lack the member are written to a problems table.
+    """
+    from pyspark import StorageLevel
+
+    texts = archive_source.member_texts(load_table(spark, folder, "archives")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        archive_source.archive_problems(texts).write.mode("overwrite").parquet(fresh_folder(spark, "archive-problems"))
+        games = archive_source.parse_member_lines(texts).drop("archive_name")
+        location = fresh_folder(spark, "warehouse")
+        counts = warehouse.rebuild_warehouse(spark, team_names(spark, folder), games, database, location)
+    finally:
+        texts.unpersist()
+    return counts
+
+
+def describe_tables(spark: SparkSession, folder: str, database: str = WAREHOUSE_DATABASE) -> DataFrame:
+    rebuild_warehouse(spark, folder, database)
+    return warehouse.describe_tables(spark, database)
+
+
+def table_properties(spark: SparkSession, folder: str, database: str = WAREHOUSE_DATABASE) -> DataFrame:
+    """Mark the raw scores table: the header line to skip and where it came from."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{fresh_folder(spark, 'warehouse')}'")
+    warehouse.overwrite_table(spark, game_scores(spark, folder), f"{database}.spread_scores")
+    return warehouse.set_table_properties(
+        spark, f"{database}.spread_scores", {"skip.header.line.count": "1", "source": "scores file"}
+    )
+
+
+def overwrite_table(spark: SparkSession, folder: str, fmt: str = "parquet", database: str = "statline_tables") -> DataFrame:
+    """Write the typed games twice under one name; the table keeps one copy."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{fresh_folder(spark, 'tables')}'")
+    name = f"{database}.seasons_data_{fmt}"
+    warehouse.overwrite_table(spark, typed_games(spark, folder), name, fmt)
+    return warehouse.overwrite_table(spark, typed_games(spark, folder), name, fmt)
+
+
+def write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread table by season, then seasons 2000-2010 rewritten in place."""
+    spread = spread_table(spark, folder)
+    return warehouse.write_partitioned(
+        spark,
+        spread,
+        fresh_folder(spark, "spread-partitioned"),
+        ["schedule_season"],
+        replace=spread.where("schedule_season BETWEEN 2000 AND 2010"),
+    )
+
+
+def write_bucketed(spark: SparkSession, folder: str, buckets: int = 2, database: str = "statline_tables") -> DataFrame:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{fresh_folder(spark, 'tables')}'")
+    return warehouse.write_bucketed(
+        spark, regular_table(spark, folder), f"{database}.regular_season_bucketed", ["schedule_season"], "schedule_week", buckets
+    )
+
+
+def replace_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed games before 1995, then a correction batch of seasons 1990-2021."""
+    typed = typed_games(spark, folder)
+    return warehouse.replace_partitions(
+        spark,
+        typed.where("schedule_season < 1995"),
+        typed.where("schedule_season BETWEEN 1990 AND 2021"),
+        fresh_folder(spark, "seasons-replaced"),
+        ["schedule_season"],
+    )
+
+
+def sample_table(spark: SparkSession, folder: str, fraction: float = 0.001, seed: int = 42) -> DataFrame:
+    return warehouse.sample_rows(game_scores(spark, folder), fraction, seed)
+
+
+def sort_teams_locally(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.sort_teams_locally(clean_teams(spark, folder))
+
+
+def teams_in_division(spark: SparkSession, folder: str, conference: str = "AFC", division: str = "AFC West") -> DataFrame:
+    path = fresh_folder(spark, "teams")
+    warehouse.write_parquet(spark, clean_teams(spark, folder), path, ["team_conference", "team_division"])
+    return warehouse.teams_in_division(spark, path, conference, division)
+
+
+def list_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """Franchise ids and team names, ordered by id then name."""
+    return clean_teams(spark, folder).select("team_id", "name").orderBy("team_id", "name")
+
+
+# ---------------------------------------------------------------- histories
+
+
+def list_saved_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved league home/away history (lines of the report log), ordered by label."""
+    return history.list_history_lines(load_table(spark, folder, "report_log"), "homeaway/all")
+
+
+def report_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return batch.report_batch(
+        spark, typed_games(spark, folder), clean_teams(spark, folder), team_names(spark, folder), history_root(spark)
+    )
+
+
+# ---------------------------------------------------------------- accounts
+
+
+def digest_column(spark: SparkSession, folder: str) -> DataFrame:
+    accounts = load_table(spark, folder, "accounts")
+    return accounts.select("user", sha256_hex("user").alias("digest_hex"), sha256_decimal("user").alias("digest_decimal"))
+
+
+def apply_account_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """New accounts snapshot (written with the rejected changes) after one batch of changes."""
+    snapshot, rejected = account_ops.apply_account_changes(
+        load_table(spark, folder, "accounts"), load_table(spark, folder, "account_changes")
+    )
+    rejected.write.mode("overwrite").parquet(fresh_folder(spark, "account-changes-rejected"))
+    return store_table(spark, snapshot, "accounts-snapshot")
+
+
+# Embedded in-memory database: visible only to this JVM, no server.
+EMBEDDED_DB_URL = "jdbc:derby:memory:statline;create=true"
+ACCOUNT_COLUMN_TYPES = "user VARCHAR(255)"
+
+
+def export_accounts_jdbc(spark: SparkSession, folder: str, url: str = EMBEDDED_DB_URL, table: str = "ACCOUNTS") -> DataFrame:
+    """Bulk-write the accounts into a database table (replacing it) and read it back."""
+    jdbc.jdbc_write(load_table(spark, folder, "accounts"), url, table, column_types=ACCOUNT_COLUMN_TYPES)
+    return jdbc.jdbc_read(spark, url, table, predicates=jdbc.key_range_predicates("user", list("dhlptx")))
+
+
+def admin_accounts(spark: SparkSession, url: str, table: str) -> DataFrame:
+    """Administrators of a database accounts table, by user name, read in parallel key ranges."""
+    from pyspark.sql import functions as F
+
+    accounts = jdbc.jdbc_read(spark, url, table, predicates=jdbc.key_range_predicates("user", list("dhlptx")))
+    return accounts.where(F.col("admin")).select("user", "admin").orderBy("user")
+
+
+# ---------------------------------------------------------------- downloads
+
+
+def archive_members(spark: SparkSession, folder: str) -> DataFrame:
+    return archive_source.archive_members(load_table(spark, folder, "archives"))
+
+
+def read_zipped_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores rows of all archives; archives adding none are written to a problems table."""
+    from pyspark import StorageLevel
+
+    texts = archive_source.member_texts(load_table(spark, folder, "archives")).persist(StorageLevel.MEMORY_AND_DISK)
+    archive_source.archive_problems(texts).write.mode("overwrite").parquet(fresh_folder(spark, "archive-problems"))
+    return archive_source.parse_member_lines(texts)
+
+
+# ---------------------------------------------------------------- reference SQL of the jobs above
+
+
+REBUILD_WAREHOUSE_SQL = _INPUTS + """
+SELECT 'raw_teams' AS table_name, (SELECT count(*) FROM team_names) AS row_count
+UNION ALL SELECT 'spread_scores', (SELECT count(*) FROM game_scores)
+UNION ALL SELECT 'teams', (SELECT count(*) FROM teams)
+UNION ALL SELECT 'seasons_data', (SELECT count(*) FROM typed)
+UNION ALL SELECT 'spread', (SELECT count(*) FROM spread)
+UNION ALL SELECT 'regular_season_home_away', (SELECT count(*) FROM regular)
+UNION ALL SELECT 'playoff_season_home_away', (SELECT count(*) FROM playoffs)
+"""
+OVERWRITE_TABLE_SQL = _INPUTS + "SELECT * FROM typed"
+WRITE_PARTITIONED_SQL = _INPUTS + "SELECT * FROM spread"
+WRITE_BUCKETED_SQL = _INPUTS + "SELECT * FROM regular"
+REPLACE_SEASONS_SQL = _INPUTS + """
+SELECT * FROM typed WHERE schedule_season < 1990
+UNION ALL SELECT * FROM typed WHERE schedule_season BETWEEN 1990 AND 2021
+"""
+TEAMS_IN_DIVISION_SQL = _INPUTS + """
+SELECT name, team_id, team_name_short FROM teams WHERE team_conference = 'AFC' AND team_division = 'AFC West'
+"""
+LIST_TEAMS_SQL = _INPUTS + "SELECT team_id, name FROM teams ORDER BY team_id, name"
+LIST_SAVED_REPORTS_SQL = """
+SELECT line->>'$.TypeStat' AS type_stat,
+  CAST(trunc(CAST(line->>'$."Total Games"' AS DOUBLE)) AS BIGINT) AS total_games,
+  CAST(line->>'$.Home' AS DOUBLE) AS home_pct, CAST(line->>'$.Away' AS DOUBLE) AS away_pct,
+  CAST(line->>'$.Draw' AS DOUBLE) AS draw_pct
+FROM report_log
+WHERE folder = 'homeaway/all' AND json_valid(line) AND json_type(line) = 'OBJECT'
+ORDER BY type_stat
+"""
+DIGEST_COLUMN_SQL = """
+SELECT "user", sha256("user") AS digest_hex,
+  CASE WHEN "user" IS NOT NULL THEN array_to_string(list_transform(range(32), lambda i:
+    CASE WHEN CAST(('0x' || substr(sha256("user"), i * 2 + 1, 2)) AS INTEGER) < 16
+         THEN '0' || CAST(CAST(('0x' || substr(sha256("user"), i * 2 + 1, 2)) AS INTEGER) AS VARCHAR)
+         ELSE CAST(CAST(('0x' || substr(sha256("user"), i * 2 + 1, 2)) AS INTEGER) AS VARCHAR) END), '') END
+    AS digest_decimal
+FROM accounts
+"""
+EXPORT_ACCOUNTS_JDBC_SQL = 'SELECT "user", password, admin FROM accounts'
+ACCOUNT_LISTING_SQL = 'SELECT "user", admin FROM accounts WHERE admin ORDER BY "user"'
