@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from statline.operators.prepare import INPUTS_SQL as _INPUTS
+from statline.operators import models, ratings
 from statline.operators import approximate, breakdowns, joins, limits, prepare, quality, reports
 from statline.functions.digest import sha256_decimal, sha256_hex
 from statline.operators import accounts as account_ops
@@ -454,6 +455,26 @@ def read_zipped_csv(spark: SparkSession, folder: str) -> DataFrame:
     return archive_source.parse_member_lines(texts)
 
 
+# ---------------------------------------------------------------- ratings and models
+
+
+def team_strength_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.strength_ratings(spark, spread_table(spark, folder))
+
+
+def elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.elo_ratings(_season_games(spark, folder))
+
+
+def home_win_model(spark: SparkSession, folder: str) -> DataFrame:
+    games = joins.with_team_ids(typed_games(spark, folder), clean_teams(spark, folder), how="left")
+    return models.home_win_model(games)
+
+
+def total_points_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.total_points_model(typed_games(spark, folder))
+
+
 # ---------------------------------------------------------------- reference SQL of the jobs above
 
 
