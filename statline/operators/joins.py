@@ -24,7 +24,7 @@ def _side(teams: DataFrame, side: str, extra: bool) -> DataFrame:
             F.col("team_conference").alias(f"{side}_conference"),
             F.col("team_division").alias(f"{side}_division"),
         ]
-    return small_side(teams.select(*cols))
+    return teams.select(*cols)
 
 
 def with_team_ids(games: DataFrame, teams: DataFrame, how: str = "inner", extra: bool = False) -> DataFrame:
@@ -33,9 +33,9 @@ def with_team_ids(games: DataFrame, teams: DataFrame, how: str = "inner", extra:
     ``how='inner'`` drops games with an unmatched name; ``'left'`` keeps them with
     NULL team columns. A repeated team row repeats its games.
     """
-    return games.join(_side(teams, "home", extra), "team_home", how).join(
-        _side(teams, "away", extra), "team_away", how
-    )
+    needed = ["name", "team_id"] + (["team_conference", "team_division"] if extra else [])
+    dim = small_side(teams.select(*needed))
+    return games.join(_side(dim, "home", extra), "team_home", how).join(_side(dim, "away", extra), "team_away", how)
 
 
 def build_spread(games: DataFrame, teams: DataFrame) -> DataFrame:

@@ -30,7 +30,10 @@ def history_root(spark: SparkSession) -> str:
 
 
 def typed_games(spark: SparkSession, folder: str) -> DataFrame:
-    return prepare.type_games(game_scores(spark, folder))
+    """Typed scores file, read from its prepared season-partitioned copy."""
+    from statline.plans.prepared import typed_games_table
+
+    return typed_games_table(spark, folder)
 
 
 def clean_teams(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,6 +53,9 @@ def store_table(spark: SparkSession, df: DataFrame, label: str, partition_by: li
 
 
 def _saved(spark: SparkSession, result: DataFrame, folder: str) -> DataFrame:
+    """Append a report to its history and return it; the (one-row) result is
+    checkpointed first so saving and returning it compute it once."""
+    result = result.checkpoint(eager=True)
     history.append_results(spark, result, history_root(spark), folder)
     return result
 
@@ -71,7 +77,7 @@ def playoff_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def type_games(spark: SparkSession, folder: str) -> DataFrame:
     """Typed scores file, stored partitioned by season."""
-    return store_table(spark, typed_games(spark, folder), "seasons-data", ["schedule_season"])
+    return store_table(spark, prepare.type_games(game_scores(spark, folder)), "seasons-data", ["schedule_season"])
 
 
 def clean_teams_table(spark: SparkSession, folder: str) -> DataFrame:
