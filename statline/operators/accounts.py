@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 OPS = ("insert", "update", "delete")
 _START = -(2**63)
+# Changes per (key, bucket) window partition: change ids are cut into ranges of this size.
+BUCKET_SIZE = 1 << 20
 
 
-def apply_account_changes(base: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def apply_account_changes(
+    base: DataFrame, changes: DataFrame, bucket_size: int = BUCKET_SIZE
+) -> tuple[DataFrame, DataFrame]:
     """New accounts snapshot and the rejected changes.
 
     Keys are user names in lower case. Per key, changes apply in ``change_id`` order:
@@ -20,9 +24,12 @@ def apply_account_changes(base: DataFrame, changes: DataFrame) -> tuple[DataFram
 
     Presence only changes at inserts and deletes, so an insert is accepted exactly
     when the previous insert/delete of its key (or the base row) is a delete or
-    absent. The final account is the last accepted insert (or base row) with the
-    later updates' non-NULL values on top. One window pass per key plus one
-    aggregation computes this for all keys at once.
+    absent. That previous event is found in two levels, so no task ever holds all
+    changes of one key: first within (key, change_id bucket), then, for the first
+    events of a bucket, from the last insert/delete of the key's earlier buckets (one
+    summary row per bucket). The final account is the latest accepted insert (or base
+    row) with later non-NULL update values on top; all of it is per-key aggregation,
+    combined map-side.
     """
     ops = changes.select(
         "change_id",
@@ -35,39 +42,60 @@ def apply_account_changes(base: DataFrame, changes: DataFrame) -> tuple[DataFram
     unknown = ops.where(~F.coalesce(F.col("op").isin(*OPS), F.lit(False))).select(
         "change_id", F.lit("unknown op").alias("reason")
     )
-    events = ops.where(F.col("op").isin(*OPS)).unionByName(
-        base.select(
-            F.lit(_START).cast("bigint").alias("change_id"),
-            F.lit("base").alias("op"),
-            F.lower(F.col("user")).alias("key"),
-            "user",
-            "password",
-            "admin",
+    events = (
+        ops.where(F.col("op").isin(*OPS))
+        .unionByName(
+            base.select(
+                F.lit(_START).cast("bigint").alias("change_id"),
+                F.lit("base").alias("op"),
+                F.lower(F.col("user")).alias("key"),
+                "user",
+                "password",
+                "admin",
+            )
         )
+        .withColumn("bucket", F.floor(F.col("change_id") / F.lit(bucket_size)))
     )
-    w = Window.partitionBy("key").orderBy("change_id")
     presence = F.when(F.col("op").isin("insert", "delete", "base"), F.col("op"))
-    prev = F.last(presence, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = events.select(
-        "*",
-        ((F.col("op") == "insert") & (prev.isNull() | (prev == "delete"))).alias("accepted"),
-        ((F.col("op") == "insert") & prev.isNotNull() & (prev != "delete")).alias("rejected"),
-    ).withColumn(
-        "seg", F.max(F.when(F.col("accepted") | (F.col("op") == "base"), F.col("change_id"))).over(Window.partitionBy("key"))
+
+    # Level 1: previous insert/delete within the same (key, bucket).
+    w = Window.partitionBy("key", "bucket").orderBy("change_id")
+    local_prev = F.last(presence, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    # Level 2: last insert/delete of the key's earlier buckets.
+    last_in_bucket = (
+        events.where(presence.isNotNull())
+        .groupBy("key", "bucket")
+        .agg(F.max(F.struct("change_id", "op")).getField("op").alias("bucket_last"))
+    )
+    wb = Window.partitionBy("key").orderBy("bucket")
+    carried = last_in_bucket.select(
+        "key",
+        "bucket",
+        F.last("bucket_last", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias("carried"),
+    )
+    inserts = F.col("op") == "insert"
+    flagged = (
+        events.select("*", local_prev.alias("local_prev"))
+        .join(carried, ["key", "bucket"], "left")
+        .withColumn("prev", F.coalesce("local_prev", "carried"))
+        .withColumn("accepted", inserts & (F.col("prev").isNull() | (F.col("prev") == "delete")))
+        .withColumn("rejected", inserts & F.col("prev").isNotNull() & (F.col("prev") != "delete"))
     )
     rejected = flagged.where("rejected").select("change_id", F.lit("insert of an existing account").alias("reason"))
 
-    after = (F.col("op") == "update") & (F.col("change_id") > F.col("seg"))
+    starts = F.col("accepted") | (F.col("op") == "base")
+    updates = F.col("op") == "update"
     per_key = flagged.groupBy("key").agg(
         F.max(F.when(presence.isNotNull(), F.struct("change_id", "op"))).alias("last"),
-        F.max(F.when(F.col("change_id") == F.col("seg"), F.struct("user", "password", "admin"))).alias("start"),
-        F.max(F.when(after & F.col("password").isNotNull(), F.struct("change_id", "password"))).alias("pw"),
-        F.max(F.when(after & F.col("admin").isNotNull(), F.struct("change_id", "admin"))).alias("adm"),
+        F.max(F.when(starts, F.struct("change_id", "user", "password", "admin"))).alias("start"),
+        F.max(F.when(updates & F.col("password").isNotNull(), F.struct("change_id", "password"))).alias("pw"),
+        F.max(F.when(updates & F.col("admin").isNotNull(), F.struct("change_id", "admin"))).alias("adm"),
     )
+    seg = F.col("start.change_id")
     snapshot = per_key.where(F.col("last.op") != "delete").select(
         F.col("start.user").alias("user"),
-        F.coalesce(F.col("pw.password"), F.col("start.password")).alias("password"),
-        F.coalesce(F.col("adm.admin"), F.col("start.admin")).alias("admin"),
+        F.when(F.col("pw.change_id") > seg, F.col("pw.password")).otherwise(F.col("start.password")).alias("password"),
+        F.when(F.col("adm.change_id") > seg, F.col("adm.admin")).otherwise(F.col("start.admin")).alias("admin"),
     )
     return snapshot, unknown.unionByName(rejected)
 

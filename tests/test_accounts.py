@@ -33,13 +33,13 @@ def sequential(base, changes):
     return sorted(state.values(), key=repr), sorted(rejected)
 
 
-def run(spark, base, changes):
+def run(spark, base, changes, bucket_size=4):
     b = spark.createDataFrame(base, "user string, password string, admin boolean")
     c = spark.createDataFrame(
         [(cid, op, u, p, a, datetime(2020, 1, 1)) for cid, op, u, p, a in changes],
         "change_id bigint, op string, user string, password string, admin boolean, changed_at timestamp",
     )
-    snap, rej = apply_account_changes(b, c)
+    snap, rej = apply_account_changes(b, c, bucket_size)
     return sorted([tuple(r) for r in snap.collect()], key=repr), sorted(r.change_id for r in rej.collect())
 
 
