@@ -87,6 +87,25 @@ def away_favorite_won() -> Column:
     return away_won() & (F.col("team_favorite_id") == F.col("away_team_id"))
 
 
+def for_team(team: str, side: str = "either") -> Column:
+    """Games of one franchise at home, away or either; the argument is trimmed and
+    upper-cased before the exact comparison with franchise ids."""
+    t = F.lit(team.strip().upper())
+    home, away = F.col("home_team_id") == t, F.col("away_team_id") == t
+    return {"home": home, "away": away, "either": home | away}[side]
+
+
+def line_vs_total() -> Column:
+    """'above' or 'below' when the over/under line is above or below the final total,
+    'push' when equal; NULL when the line or a score is missing."""
+    line = F.col("over_under_line")
+    return (
+        F.when(line > total_points(), F.lit("above"))
+        .when(line < total_points(), F.lit("below"))
+        .when(line == total_points(), F.lit("push"))
+    )
+
+
 def total_points() -> Column:
     return F.col("score_home") + F.col("score_away")
 

@@ -30,7 +30,6 @@ from statline.functions.predicates import (
 )
 from statline.operators.reports import DEFAULT_FIRST_SEASON, DEFAULT_LAST_SEASON
 from statline.operators.prepare import INPUTS_SQL
-from statline.session import small_side
 
 
 def _rates(n: str = "total_games") -> list[Column]:
@@ -135,8 +134,10 @@ def team_records_all_teams(
     )
     ids = team_list.select(F.upper(F.trim("team_id")).alias("team_id")).distinct()
     wanted = ids.select(F.explode(F.array(F.lit("regular"), F.lit("playoff"))).alias("phase"), "team_id")
+    # ``stats`` has one row per franchise and phase; AQE broadcasts it from its
+    # measured size at run time.
     joined = wanted.join(
-        small_side(stats),
+        stats,
         (wanted["phase"] == stats["phase"]) & (wanted["team_id"] == stats["team"]),
         "left",
     )
@@ -370,7 +371,9 @@ def biggest_upsets(spread: DataFrame, top: int = 5) -> DataFrame:
         .where(F.col("rank") <= top)
         .select("schedule_season", "spread_favorite", "rank")
     )
-    return upsets.join(small_side(cut), ["schedule_season", "spread_favorite"]).select(
+    # ``cut`` holds a handful of rows per season; AQE broadcasts it from its measured
+    # size at run time, so the upsets are not shuffled for this join.
+    return upsets.join(cut, ["schedule_season", "spread_favorite"]).select(
         "schedule_season",
         "rank",
         "home_team_id",

@@ -19,6 +19,7 @@ from statline.functions.predicates import (
     count_if,
     drawn,
     favorite_quoted,
+    for_team,
     home_favorite_won,
     home_won,
     in_band,
@@ -70,8 +71,7 @@ def team_record(
     both home and away games.
     """
     team = normalise_team(team)
-    at_home = F.col("home_team_id") == F.lit(team)
-    away = F.col("away_team_id") == F.lit(team)
+    at_home, away = for_team(team, "home"), for_team(team, "away")
     h, a = F.col("h"), F.col("a")
     return (
         season_table.where(season_between(y0, y1) & played() & (at_home | away))

@@ -15,8 +15,11 @@ BROADCAST_ROW_LIMIT = 1_000_000
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for a broadcast join only if it holds at most ``limit`` rows.
 
-    The count reads at most ``limit + 1`` rows. Larger inputs stay unhinted, so the
-    planner falls back to a shuffle join (with AQE skew handling).
+    Meant for input dimensions (the team list), whose count is a cheap scan. The
+    count reads at most ``limit + 1`` rows. Larger inputs stay unhinted, so the planner
+    falls back to a shuffle join (with AQE skew handling). Small tables derived inside
+    a plan are left to AQE instead, which broadcasts them from their measured shuffle
+    size without computing them twice.
     """
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
