@@ -39,14 +39,43 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:24]
 
 
+def _read_mark(spark: SparkSession, mark) -> str:
+    fs, p = mark
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        return reader.readLine().strip()
+    finally:
+        stream.close()
+
+
+def _write_mark(spark: SparkSession, mark, attempt: str) -> None:
+    fs, p = mark
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(attempt.encode("utf-8")))
+    finally:
+        out.close()
+
+
 def typed_games_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed games of ``folder``'s scores file, from the prepared copy (built on first use)."""
+    """Typed games of ``folder``'s scores file, from the prepared copy (built on first use).
+
+    Each build writes a new attempt folder and then names it in the ready mark, so a
+    reader only ever sees a complete copy, and concurrent builders cannot mix files.
+    """
+    import uuid
+
     from statline.plans.warehouse import write_parquet
 
     source = table_path(folder, "game_scores")
     location = os.path.join(shared_root(spark), "prepared", f"seasons_data-{fingerprint(spark, source)}")
-    fs, mark = _hadoop(spark, os.path.join(location, READY_MARK))
-    if not fs.exists(mark):
-        write_parquet(spark, prepare.type_games(spark.read.parquet(source)), location, ["schedule_season"])
-        fs.create(mark, True).close()
-    return spark.read.schema(TYPED_GAMES_SCHEMA).parquet(location).select(*TYPED_GAMES_SCHEMA.fieldNames())
+    mark = _hadoop(spark, os.path.join(location, READY_MARK))
+    if not mark[0].exists(mark[1]):
+        attempt = f"attempt-{uuid.uuid4().hex[:12]}"
+        write_parquet(spark, prepare.type_games(spark.read.parquet(source)), os.path.join(location, attempt), ["schedule_season"])
+        _write_mark(spark, mark, attempt)
+    path = os.path.join(location, _read_mark(spark, mark))
+    return spark.read.schema(TYPED_GAMES_SCHEMA).parquet(path).select(*TYPED_GAMES_SCHEMA.fieldNames())

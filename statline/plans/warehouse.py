@@ -50,13 +50,18 @@ def write_parquet(
 def overwrite_table(spark: SparkSession, df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     """Create or replace an unpartitioned catalog table from ``df`` and read it back.
 
-    ``fmt`` is 'parquet' or 'csv' (comma-delimited text; NULL is an empty field and
-    '' a quoted empty field, so both survive).
+    ``fmt`` is 'parquet' or 'csv' (comma-delimited text; NULL is written as ``\\N``
+    as in Hive text tables, so NULL and '' both survive).
     """
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         writer = writer.options(
-            quote='"', escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", multiLine="true"
+            quote='"',
+            escape='"',
+            nullValue="\\N",
+            ignoreLeadingWhiteSpace="false",
+            ignoreTrailingWhiteSpace="false",
+            multiLine="true",
         )
     writer.saveAsTable(name)
     return spark.table(name).select(*df.columns)
@@ -117,9 +122,13 @@ def sample_rows(df: DataFrame, fraction: float = 0.001, seed: int = 42) -> DataF
     return df.where(u < F.lit(float(fraction)))
 
 
+# Order of the teams table inside each written file (not a global order).
+TEAM_LOCAL_ORDER = ["team_conference", "team_division", "name"]
+
+
 def sort_teams_locally(teams: DataFrame) -> DataFrame:
     """Teams ordered by conference, division and name within each task's output only."""
-    return teams.sortWithinPartitions("team_conference", "team_division", "name")
+    return teams.sortWithinPartitions(*TEAM_LOCAL_ORDER)
 
 
 def teams_in_division(spark: SparkSession, teams_path: str, conference: str = "AFC", division: str = "AFC West") -> DataFrame:
@@ -165,8 +174,11 @@ def check_input(df: DataFrame, schema) -> DataFrame:
     return bound
 
 
-def _save(df: DataFrame, table: str, partition_by: list[str] | None) -> None:
-    writer = _rebalanced(df, partition_by).write.mode("overwrite").format("parquet")
+def _save(df: DataFrame, table: str, partition_by: list[str] | None, local_order: list[str] | None = None) -> None:
+    out = _rebalanced(df, partition_by)
+    if local_order:
+        out = out.sortWithinPartitions(*local_order)
+    writer = out.write.mode("overwrite").format("parquet")
     writer = writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -196,7 +208,7 @@ def rebuild_warehouse(
     raw_g = spark.table(f"{database}.spread_scores")
     teams = prepare.clean_teams(raw_t)
     games = prepare.type_games(raw_g)
-    _save(sort_teams_locally(teams), f"{database}.teams", PARTITIONS["teams"])
+    _save(teams, f"{database}.teams", PARTITIONS["teams"], TEAM_LOCAL_ORDER)
     _save(games, f"{database}.seasons_data", PARTITIONS["seasons_data"])
     typed = spark.table(f"{database}.seasons_data")
     clean = spark.table(f"{database}.teams")

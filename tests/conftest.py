@@ -7,8 +7,11 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
+    work = tempfile.mkdtemp(prefix="statline-session-")
     session = (
         SparkSession.builder.master("local[4]")
+        .config("spark.sql.warehouse.dir", os.path.join(work, "warehouse"))
+        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={os.path.join(work, 'derby.log')}")
         .appName("statline-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")

@@ -77,3 +77,32 @@ def test_batch_rows_equal_single_reports(spark, small_dir):
         for k, v in r.asDict().items():
             if k != "type_stat":
                 assert abs(m[k] - float(v)) < 1e-9, (folder, k)
+
+
+def test_overwrite_table_text_format(spark, small_dir, scratch):
+    spark.sql(f"CREATE DATABASE wh_text LOCATION '{scratch}/db'")
+    typed = prepare.type_games(game_scores(spark, small_dir))
+    warehouse.overwrite_table(spark, typed, "wh_text.games", "csv")
+    back = warehouse.overwrite_table(spark, typed, "wh_text.games", "csv")
+    assert back.schema == typed.schema
+    assert back.exceptAll(typed).count() == 0 and typed.exceptAll(back).count() == 0
+
+
+def test_two_column_partitions_replace_only_written(spark, small_dir, scratch):
+    teams = prepare.clean_teams(team_names(spark, small_dir))
+    path = os.path.join(scratch, "teams")
+    out = warehouse.write_partitioned(
+        spark, teams, path, ["team_conference", "team_division"], replace=teams.where("team_division = 'Old'")
+    )
+    assert sorted(out.collect(), key=repr) == sorted(teams.collect(), key=repr)
+    dirs = {d for d in os.listdir(path) if d.startswith("team_conference=")}
+    assert dirs == {f"team_conference={r[0]}" for r in teams.select("team_conference").distinct().collect()}
+
+
+def test_teams_sorted_within_files(spark, small_dir, scratch):
+    teams = team_names(spark, small_dir)
+    warehouse.rebuild_warehouse(spark, teams, game_scores(spark, small_dir), "wh_sorted", os.path.join(scratch, "w"))
+    files = spark.table("wh_sorted.teams").withColumn("f", F.input_file_name())
+    for f in [r.f for r in files.select("f").distinct().collect()]:
+        names = [r.name for r in files.where(F.col("f") == f).collect()]
+        assert names == sorted(names)
