@@ -29,7 +29,6 @@ from statline.functions.predicates import (
 )
 from statline.operators import breakdowns
 from statline.plans.history import HISTORY_KEYS, to_history_json, current_epoch_path
-from statline.session import small_side
 
 
 @dataclass
@@ -69,14 +68,16 @@ def _bands(spark: SparkSession, value: Column, lo0: float, step: float, width: f
 
 
 def _labels(spark: SparkSession, prefix: str, y0: int, y1: int, limits: list[tuple[float, float]]) -> DataFrame:
+    """Band index -> report label; one row per grid band, so its size is the grid's
+    and it is broadcast without a check."""
     rows = [(i, band_label(prefix, y0, y1, hi, lo)) for i, (hi, lo) in enumerate(limits)]
-    return spark.createDataFrame(rows, "band int, type_stat string")
+    return F.broadcast(spark.createDataFrame(rows, "band int, type_stat string"))
 
 
-def _in_band(value: Column, lo: float, hi: float) -> Column:
+def _dec(x: float) -> Column:
     from decimal import Decimal
 
-    return (value >= F.lit(Decimal(repr(float(lo))))) & (value <= F.lit(Decimal(repr(float(hi)))))
+    return F.lit(Decimal(repr(float(x))))
 
 
 def _banded(
@@ -87,23 +88,21 @@ def _banded(
     reflect: bool,
     aggs: list[Column],
     extremes: list[Column],
-) -> DataFrame:
+) -> tuple[DataFrame, list[tuple[float, float]]]:
+    """Rows expanded to their bands (plus the population row, band -1) and aggregated
+    per band. Band ``i`` holds values in [lo0 + i*step, lo0 + i*step + width], or the
+    negated interval when ``reflect`` is set; membership is re-checked exactly in
+    decimal arithmetic."""
     lo0, step, width, count = spec
     v = -F.col(value) if reflect else F.col(value)
     expanded = df.select("*", _bands(spark, v, lo0, step, width, count).alias("band"))
-    # Band membership is re-checked exactly on the decimal value.
+    lo = _dec(lo0) + F.col("band").cast("decimal(12,0)") * _dec(step)
+    member = (v >= lo) & (v <= lo + _dec(width))
+    expanded = expanded.where((F.col("band") == -1) | member)
     limits = []
-    conds = []
     for i in range(count):
-        lo, hi = lo0 + i * step, lo0 + i * step + width
-        if reflect:
-            lo, hi = -hi, -lo
-        limits.append((lo, hi))
-        conds.append((i, _in_band(F.col(value), lo, hi)))
-    member = F.lit(False)
-    for i, c in conds:
-        member = F.when(F.col("band") == i, c).otherwise(member)
-    expanded = expanded.where((F.col("band") == -1) | member)
+        lo_i, hi_i = lo0 + i * step, lo0 + i * step + width
+        limits.append((-hi_i, -lo_i) if reflect else (lo_i, hi_i))
     grouped = expanded.groupBy("band").agg(*aggs, *extremes)
     return grouped, limits
 
@@ -182,7 +181,7 @@ def run_batch(spark: SparkSession, typed: DataFrame, teams: DataFrame, team_list
             ),
         ]:
             labels = _labels(spark, prefix, y0, y1, [(hi, lo) for lo, hi in limits])
-            parts.append(t.join(small_side(labels), "band").select(*_row(folder, F.col("type_stat"), cols)))
+            parts.append(t.join(labels, "band").select(*_row(folder, F.col("type_stat"), cols)))
 
     if "spreadhits" in grid.families:
         pop = joins.build_spread(typed, teams).where(in_range)
@@ -214,7 +213,7 @@ def run_batch(spark: SparkSession, typed: DataFrame, teams: DataFrame, team_list
             spread_limits.append((max(-(k + width), -k), min(-(k + width), -k)))
         labels = _labels(spark, "SPREADHITS", y0, y1, spread_limits)
         cols = ["total_games", "home_hits", "away_hits", "hit_pct", "widest_spread", "narrowest_spread"]
-        parts.append(s.join(small_side(labels), "band").select(*_row("spreadhits", F.col("type_stat"), cols)))
+        parts.append(s.join(labels, "band").select(*_row("spreadhits", F.col("type_stat"), cols)))
 
     if "overunder" in grid.families:
         pop = typed.where(in_range)
@@ -248,7 +247,7 @@ def run_batch(spark: SparkSession, typed: DataFrame, teams: DataFrame, team_list
         )
         labels = _labels(spark, "OVERUNDER", y0, y1, [(hi, lo) for lo, hi in limits])
         cols = ["total_games", "line_over_total_pct", "line_under_total_pct", "max_line", "min_line"]
-        parts.append(o.join(small_side(labels), "band").select(*_row("overunder", F.col("type_stat"), cols)))
+        parts.append(o.join(labels, "band").select(*_row("overunder", F.col("type_stat"), cols)))
 
     out = parts[0]
     for p in parts[1:]:
@@ -257,12 +256,19 @@ def run_batch(spark: SparkSession, typed: DataFrame, teams: DataFrame, team_list
 
 
 def append_batch(spark: SparkSession, rows: DataFrame, root: str) -> None:
-    """Append every batch row to the history of its folder."""
-    for folder, keys in HISTORY_KEYS.items():
+    """Append every batch row to the history of its folder (the six appends run as
+    concurrent Spark jobs over the same cached rows)."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def append(item: tuple[str, list[tuple[str, str]]]) -> None:
+        folder, keys = item
         part = rows.where(F.col("folder") == folder).select(
             "type_stat", *[F.col("measures")[c].alias(c) for c, _ in keys if c != "type_stat"]
         )
-        to_history_json(part, folder).write.mode("append").text(current_epoch_path(spark, root, folder))
+        to_history_json(part, folder).coalesce(1).write.mode("append").text(current_epoch_path(spark, root, folder))
+
+    with ThreadPoolExecutor(max_workers=len(HISTORY_KEYS)) as pool:
+        list(pool.map(append, HISTORY_KEYS.items()))
 
 
 def report_batch(
