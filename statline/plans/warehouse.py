@@ -185,6 +185,14 @@ def _save(df: DataFrame, table: str, partition_by: list[str] | None, local_order
     writer.saveAsTable(table)
 
 
+def _save_all(writes: list[tuple[DataFrame, str, list[str] | None, list[str] | None]]) -> None:
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for f in [pool.submit(_save, *w) for w in writes]:
+            f.result()
+
+
 def rebuild_warehouse(
     spark: SparkSession, raw_teams: DataFrame, raw_games: DataFrame, database: str, location: str
 ) -> DataFrame:
@@ -202,19 +210,26 @@ def rebuild_warehouse(
     spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
     spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
 
-    _save(teams_in, f"{database}.raw_teams", None)
-    _save(games_in, f"{database}.spread_scores", None)
+    # Tables of one step do not depend on each other; their writes run as concurrent
+    # Spark jobs. Each step reads the tables the previous step wrote.
+    _save_all([(teams_in, f"{database}.raw_teams", None, None), (games_in, f"{database}.spread_scores", None, None)])
     raw_t = spark.table(f"{database}.raw_teams")
     raw_g = spark.table(f"{database}.spread_scores")
-    teams = prepare.clean_teams(raw_t)
-    games = prepare.type_games(raw_g)
-    _save(teams, f"{database}.teams", PARTITIONS["teams"], TEAM_LOCAL_ORDER)
-    _save(games, f"{database}.seasons_data", PARTITIONS["seasons_data"])
+    _save_all(
+        [
+            (prepare.clean_teams(raw_t), f"{database}.teams", PARTITIONS["teams"], TEAM_LOCAL_ORDER),
+            (prepare.type_games(raw_g), f"{database}.seasons_data", PARTITIONS["seasons_data"], None),
+        ]
+    )
     typed = spark.table(f"{database}.seasons_data")
     clean = spark.table(f"{database}.teams")
-    _save(joins.build_spread(typed, clean), f"{database}.spread", PARTITIONS["spread"])
-    _save(joins.build_regular_season(typed, clean), f"{database}.regular_season_home_away", PARTITIONS["spread"])
-    _save(joins.build_playoffs(typed, clean), f"{database}.playoff_season_home_away", PARTITIONS["spread"])
+    _save_all(
+        [
+            (joins.build_spread(typed, clean), f"{database}.spread", PARTITIONS["spread"], None),
+            (joins.build_regular_season(typed, clean), f"{database}.regular_season_home_away", PARTITIONS["spread"], None),
+            (joins.build_playoffs(typed, clean), f"{database}.playoff_season_home_away", PARTITIONS["spread"], None),
+        ]
+    )
     return table_row_counts(spark, database)
 
 
