@@ -31,7 +31,9 @@ def _is_number(v: Column) -> Column:
 def parse_report_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid, invalid) lines. A line is valid when it is one complete JSON object
     with a string ``TypeStat``; its measures are every other numeric key, as doubles."""
-    obj = F.from_json(F.col("line"), "map<string,variant>")
+    # A line that is not one JSON value (cut off, empty, repeated keys) parses to NULL;
+    # a value that is not an object does not cast to a map.
+    obj = F.try_variant_get(F.try_parse_json(F.col("line")), "$", "map<string,variant>")
     parsed = lines.select("folder", "file_name", "line", obj.alias("m"))
     label = F.col("m")["TypeStat"]
     ok = (

@@ -96,3 +96,23 @@ def test_report_lines(spark, small_dir, scratch):
     assert valid.count() + bad.count() == log.count()
     row = valid.where("folder = 'homeaway/all'").first()
     assert set(row.measures) <= {"Total Games", "Home", "Away", "Draw"}
+
+
+def test_report_line_rules(spark):
+    # Made-up history lines: valid, cut off, empty, repeated key, non-string label, array.
+    lines = spark.createDataFrame(
+        [
+            ("f", "a", '{"TypeStat":"X","Total Games":12.0,"Home":"abc","N":3,"B":true}'),
+            ("f", "a", '{"TypeStat":"X","Tot'),
+            ("f", "a", ""),
+            ("f", "a", '{"TypeStat":"Y","A":1,"A":2}'),
+            ("f", "a", '{"TypeStat":5,"A":1}'),
+            ("f", "a", "[1,2]"),
+        ],
+        "folder string, file_name string, line string",
+    )
+    valid, invalid = report_lines.parse_report_lines(lines)
+    rows = valid.collect()
+    assert len(rows) == 1 and rows[0].type_stat == "X"
+    assert rows[0].measures == {"Total Games": 12.0, "N": 3.0}
+    assert invalid.count() == 5
