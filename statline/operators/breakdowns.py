@@ -332,17 +332,25 @@ def game_classification(spread: DataFrame) -> DataFrame:
 
 
 def team_game_log(season_games: DataFrame, team: str) -> DataFrame:
-    """One franchise's played games, both phases, seen from its side."""
+    """One franchise's played games, both phases, seen from its side.
+
+    The week is the season table's week as text: the typed week number for the
+    regular season, the round name for play-offs.
+    """
     from statline.functions.labels import normalise_team
+    from statline.functions.parsing import int_text
 
     t = F.lit(normalise_team(team))
     at_home = F.col("home_team_id") == t
     pf = F.when(at_home, F.col("score_home")).otherwise(F.col("score_away"))
     pa = F.when(at_home, F.col("score_away")).otherwise(F.col("score_home"))
+    week = F.when(F.col("phase") == "regular", int_text("schedule_week").cast("string")).otherwise(
+        F.col("schedule_week")
+    )
     return season_games.where(played() & (at_home | (F.col("away_team_id") == t))).select(
         "schedule_season",
         "phase",
-        "schedule_week",
+        week.alias("schedule_week"),
         F.when(at_home, F.lit("home")).otherwise(F.lit("away")).alias("side"),
         F.when(at_home, F.col("away_team_id")).otherwise(F.col("home_team_id")).alias("opponent_id"),
         pf.alias("points_for"),
@@ -560,7 +568,7 @@ TEAM_GAME_LOG_SQL = INPUTS_SQL + f"""
 , t AS (SELECT min(upper(trim(team_id))) AS team FROM team_names),
 g AS (
   SELECT 'regular' AS phase, home_team_id, away_team_id, score_home, score_away, schedule_season,
-    j.schedule_week FROM joined j WHERE schedule_playoff = 'FALSE'
+    CAST(schedule_week AS VARCHAR) AS schedule_week FROM regular
   UNION ALL SELECT 'playoff', home_team_id, away_team_id, score_home, score_away, schedule_season, schedule_week
   FROM playoffs
 )
