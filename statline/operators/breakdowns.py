@@ -90,6 +90,28 @@ def division_home_away(enriched_regular: DataFrame, y0: int = DEFAULT_FIRST_SEAS
     )
 
 
+def neutral_site_outcomes(raw_games: DataFrame, y0: int = DEFAULT_FIRST_SEASON, y1: int = DEFAULT_LAST_SEASON) -> DataFrame:
+    """Home, away and draw rates split by the neutral-site flag, per phase.
+
+    Shows how much of the home advantage remains when the listed home team plays at a
+    neutral venue. Uses all games of the scores file (known teams or not); the phase
+    comes from the exact play-off flag, the neutral flag is taken as written.
+    """
+    from statline.functions.parsing import int_text
+
+    flag = F.col("schedule_playoff")
+    games = raw_games.select(
+        F.when(flag == "FALSE", F.lit("regular")).when(flag == "TRUE", F.lit("playoff")).alias("phase"),
+        "stadium_neutral",
+        int_text("schedule_season").alias("schedule_season"),
+        int_text("score_home").alias("score_home"),
+        int_text("score_away").alias("score_away"),
+    )
+    return home_away_rates_by(
+        games.where(F.col("phase").isNotNull() & season_between(y0, y1)), ["phase", "stadium_neutral"]
+    )
+
+
 def _sides(games: DataFrame, keys: list[str]) -> DataFrame:
     """One row per game and side: the franchise, its side and its points for and against."""
     side = F.explode(
@@ -591,3 +613,15 @@ BIGGEST_UPSETS_SQL = INPUTS_SQL + f"""
 SELECT schedule_season, rank, home_team_id, away_team_id, score_home, score_away, team_favorite_id, spread_favorite
 FROM r WHERE rank <= 5
 """
+
+NEUTRAL_SITE_OUTCOMES_SQL = INPUTS_SQL + f"""
+SELECT phase, stadium_neutral, {_RATES}
+FROM (SELECT CASE schedule_playoff WHEN 'FALSE' THEN 'regular' WHEN 'TRUE' THEN 'playoff' END AS phase,
+        stadium_neutral,
+        TRY_CAST(regexp_extract(schedule_season, '^\\s*([+-]?[0-9]+)(\\.[0-9]+)?\\s*$', 1) AS INTEGER) AS schedule_season,
+        TRY_CAST(regexp_extract(score_home, '^\\s*([+-]?[0-9]+)(\\.[0-9]+)?\\s*$', 1) AS INTEGER) AS score_home,
+        TRY_CAST(regexp_extract(score_away, '^\\s*([+-]?[0-9]+)(\\.[0-9]+)?\\s*$', 1) AS INTEGER) AS score_away
+      FROM game_scores) g
+WHERE phase IS NOT NULL AND schedule_season BETWEEN 1966 AND 2021 AND {_PLAYED}
+GROUP BY phase, stadium_neutral
+"""

@@ -231,6 +231,10 @@ def division_home_away(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.division_home_away(joins.with_team_ids(regular, clean_teams(spark, folder), extra=True))
 
 
+def neutral_site_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.neutral_site_outcomes(game_scores(spark, folder))
+
+
 def playoff_round_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.playoff_round_outcomes(playoff_table(spark, folder))
 

@@ -43,6 +43,7 @@ CASES = [
     (jobs.head_to_head_records, breakdowns.HEAD_TO_HEAD_RECORDS_SQL),
     (jobs.division_home_away, breakdowns.DIVISION_HOME_AWAY_SQL),
     (jobs.playoff_round_outcomes, breakdowns.PLAYOFF_ROUND_OUTCOMES_SQL),
+    (jobs.neutral_site_outcomes, breakdowns.NEUTRAL_SITE_OUTCOMES_SQL),
     (jobs.weekly_home_away, breakdowns.WEEKLY_HOME_AWAY_SQL),
     (jobs.game_classification, breakdowns.GAME_CLASSIFICATION_SQL),
     (jobs.team_game_log, breakdowns.TEAM_GAME_LOG_SQL),
