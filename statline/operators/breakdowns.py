@@ -273,6 +273,38 @@ def _favorite_hits(games: DataFrame, key: Column) -> DataFrame:
     )
 
 
+def favorite_cover_rate_by_season(spread: DataFrame) -> DataFrame:
+    """How often the favorite covered the spread, per season.
+
+    Over played games of known teams whose favorite is one of the two sides and whose
+    spread is quoted (<= 0): the favorite covers when its winning margin plus the
+    spread is above 0, the game is a push when it is exactly 0, otherwise the
+    underdog covers. Unlike the favorite-win reports, a favorite can win without
+    covering.
+    """
+    fav = F.col("team_favorite_id")
+    home_fav = fav == F.col("home_team_id")
+    margin = F.when(home_fav, F.col("score_home") - F.col("score_away")).otherwise(
+        F.col("score_away") - F.col("score_home")
+    ) + F.col("spread_favorite")
+    games = spread.where(
+        F.col("schedule_season").isNotNull()
+        & played()
+        & (F.col("spread_favorite") <= 0)
+        & (home_fav | (fav == F.col("away_team_id")))
+    )
+    return (
+        games.groupBy("schedule_season")
+        .agg(
+            F.count(F.lit(1)).alias("quoted_games"),
+            count_if(margin > 0).alias("covers"),
+            count_if(margin == 0).alias("pushes"),
+            count_if(margin < 0).alias("underdog_covers"),
+        )
+        .withColumn("cover_pct", pct(F.col("covers"), F.col("quoted_games")))
+    )
+
+
 def spread_hits_by_spread(spread: DataFrame, y0: int = DEFAULT_FIRST_SEASON, y1: int = DEFAULT_LAST_SEASON) -> DataFrame:
     """Favorite win counts and rate for every quoted spread value."""
     return _favorite_hits(
@@ -625,3 +657,18 @@ FROM (SELECT CASE schedule_playoff WHEN 'FALSE' THEN 'regular' WHEN 'TRUE' THEN
 WHERE phase IS NOT NULL AND schedule_season BETWEEN 1966 AND 2021 AND {_PLAYED}
 GROUP BY phase, stadium_neutral
 """
+
+FAVORITE_COVER_RATE_BY_SEASON_SQL = INPUTS_SQL + f"""
+, m AS (
+  SELECT schedule_season,
+    CASE WHEN team_favorite_id = home_team_id THEN score_home - score_away ELSE score_away - score_home END
+      + spread_favorite AS margin
+  FROM spread
+  WHERE schedule_season IS NOT NULL AND {_PLAYED} AND spread_favorite <= 0
+    AND (team_favorite_id = home_team_id OR team_favorite_id = away_team_id)
+)
+SELECT schedule_season, count(*) AS quoted_games, count(*) FILTER (WHERE margin > 0) AS covers,
+  count(*) FILTER (WHERE margin = 0) AS pushes, count(*) FILTER (WHERE margin < 0) AS underdog_covers,
+  count(*) FILTER (WHERE margin > 0) / count(*) * 100 AS cover_pct
+FROM m GROUP BY schedule_season
+"""

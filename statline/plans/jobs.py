@@ -214,6 +214,10 @@ def favorite_win_rate_by_season(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.favorite_win_rate_by_season(spread_table(spark, folder))
 
 
+def favorite_cover_rate_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.favorite_cover_rate_by_season(spread_table(spark, folder))
+
+
 def scoring_by_season(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.scoring_by_season(typed_games(spark, folder))
 
