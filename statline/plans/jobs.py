@@ -12,15 +12,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statline.operators.prepare import INPUTS_SQL as _INPUTS
-from statline.operators import models, ratings
-from statline.operators import approximate, breakdowns, joins, limits, prepare, quality, reports
 from statline.functions.digest import sha256_decimal, sha256_hex
 from statline.operators import accounts as account_ops
+from statline.operators import approximate, breakdowns, joins, limits, models, prepare, quality, ratings, reports
+from statline.operators.prepare import INPUTS_SQL as _INPUTS
 from statline.plans import batch, history, warehouse
+from statline.session import fresh_folder, shared_root
 from statline.sources import archives as archive_source
 from statline.sources import jdbc
-from statline.session import fresh_folder, shared_root
 from statline.tables import game_scores, load_table, team_names
 
 
@@ -37,6 +36,7 @@ def typed_games(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned team list (conference fix, divisions filled or marked Old)."""
     return prepare.clean_teams(team_names(spark, folder))
 
 
@@ -64,14 +64,17 @@ def _saved(spark: SparkSession, result: DataFrame, folder: str) -> DataFrame:
 
 
 def spread_table(spark: SparkSession, folder: str) -> DataFrame:
+    """All games of known teams with franchise ids, scores, favorite and spread."""
     return joins.build_spread(typed_games(spark, folder), clean_teams(spark, folder))
 
 
 def regular_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Regular-season games of known teams, week as an integer."""
     return joins.build_regular_season(typed_games(spark, folder), clean_teams(spark, folder))
 
 
 def playoff_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Play-off games of known teams, except the final round and week 15."""
     return joins.build_playoffs(typed_games(spark, folder), clean_teams(spark, folder))
 
 
@@ -86,18 +89,23 @@ def clean_teams_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """The spread table, stored partitioned by season."""
     return store_table(spark, spread_table(spark, folder), "spread", ["schedule_season"])
 
 
 def build_regular_season(spark: SparkSession, folder: str) -> DataFrame:
+    """The regular-season table, stored partitioned by season."""
     return store_table(spark, regular_table(spark, folder), "regular-season", ["schedule_season"])
 
 
 def build_playoffs(spark: SparkSession, folder: str) -> DataFrame:
+    """The play-off table, stored partitioned by season."""
     return store_table(spark, playoff_table(spark, folder), "playoffs", ["schedule_season"])
 
 
 def enriched_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Every typed game with both sides' franchise, conference and division (unknown
+    teams kept with NULLs), stored partitioned by season."""
     enriched = joins.enriched_games(typed_games(spark, folder), clean_teams(spark, folder))
     return store_table(spark, enriched, "enriched-games", ["schedule_season"])
 
@@ -106,16 +114,22 @@ def enriched_games(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_home_away_regular(spark: SparkSession, folder: str, y0: int = 1966, y1: int = 2021) -> DataFrame:
+    """How often the home team, the away team or neither won regular-season games;
+    appended to the homeaway/all history."""
     return _saved(spark, reports.home_away(regular_table(spark, folder), "regular", y0, y1), "homeaway/all")
 
 
 def report_home_away_playoff(spark: SparkSession, folder: str, y0: int = 1966, y1: int = 2021) -> DataFrame:
+    """How often the home team, the away team or neither won play-off games; appended
+    to the homeaway/all history."""
     return _saved(spark, reports.home_away(playoff_table(spark, folder), "playoff", y0, y1), "homeaway/all")
 
 
 def report_team_record_regular(
     spark: SparkSession, folder: str, team: str | None = None, y0: int = 1966, y1: int = 2021
 ) -> DataFrame:
+    """One franchise's home and away win rates and draw rate in the regular season;
+    appended to the homeaway/teams history."""
     team = team if team is not None else _first_franchise(spark, folder)
     result = reports.team_record(regular_table(spark, folder), team, "regular", y0, y1)
     return _saved(spark, result, "homeaway/teams")
@@ -124,6 +138,8 @@ def report_team_record_regular(
 def report_team_record_playoff(
     spark: SparkSession, folder: str, team: str | None = None, y0: int = 1966, y1: int = 2021
 ) -> DataFrame:
+    """One franchise's home and away win rates and draw rate in the play-offs;
+    appended to the homeaway/teams history."""
     team = team if team is not None else _first_franchise(spark, folder)
     result = reports.team_record(playoff_table(spark, folder), team, "playoff", y0, y1)
     return _saved(spark, result, "homeaway/teams")
@@ -132,36 +148,47 @@ def report_team_record_playoff(
 def report_temperature_outcomes(
     spark: SparkSession, folder: str, t1: float = 70, t2: float = 30, y0: int = 1966, y1: int = 2021
 ) -> DataFrame:
+    """Home, away and draw rates of games played within a temperature band, with the
+    season range's temperature extremes; appended to the temperature history."""
     return _saved(spark, reports.temperature_outcomes(typed_games(spark, folder), t1, t2, y0, y1), "temperature")
 
 
 def report_temperature_scores(
     spark: SparkSession, folder: str, t1: float = 70, t2: float = 30, y0: int = 1966, y1: int = 2021
 ) -> DataFrame:
+    """Home and away points and mean total points of games within a temperature band;
+    appended to the temperaturescore history."""
     return _saved(spark, reports.temperature_scores(typed_games(spark, folder), t1, t2, y0, y1), "temperaturescore")
 
 
 def report_spread_hits(
     spark: SparkSession, folder: str, s1: float = 7, s2: float = 0, y0: int = 1966, y1: int = 2021
 ) -> DataFrame:
+    """How often the favorite won among games whose spread lies in a band (limits in
+    positive points); appended to the spreadhits history."""
     return _saved(spark, reports.spread_hits(spread_table(spark, folder), s1, s2, y0, y1), "spreadhits")
 
 
 def report_over_under(
     spark: SparkSession, folder: str, l1: float = 50, l2: float = 30, y0: int = 1966, y1: int = 2021
 ) -> DataFrame:
+    """How often the over/under line was above or below the final total for lines in
+    a band; appended to the overunder history."""
     return _saved(spark, reports.over_under(typed_games(spark, folder), l1, l2, y0, y1), "overunder")
 
 
 def outcome_counts(spark: SparkSession, folder: str, y0: int = 1966, y1: int = 2021) -> DataFrame:
+    """Raw game, home-win, away-win and draw counts of both season tables."""
     return reports.outcome_counts(joins.season_games(typed_games(spark, folder), clean_teams(spark, folder)), y0, y1)
 
 
 def measure_limits(spark: SparkSession, folder: str, y0: int = 1966, y1: int = 2021) -> DataFrame:
+    """Largest and smallest temperature, spread and line over a season range."""
     return limits.measure_limits(typed_games(spark, folder), clean_teams(spark, folder), y0, y1)
 
 
 def measure_limits_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest and smallest temperature, spread and line of every season."""
     return limits.measure_limits_by_season(typed_games(spark, folder), clean_teams(spark, folder))
 
 
@@ -179,84 +206,104 @@ def _season_games(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def home_away_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """League home, away and draw rates per phase and season."""
     return breakdowns.home_away_by_season(_season_games(spark, folder))
 
 
 def team_records_all_teams(spark: SparkSession, folder: str, y0: int = 1966, y1: int = 2021) -> DataFrame:
+    """Every franchise's record report, both phases, in one pass."""
     return breakdowns.team_records_all_teams(_season_games(spark, folder), team_names(spark, folder), y0, y1)
 
 
 def team_season_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Wins, losses, draws and points of every franchise in every regular season."""
     return breakdowns.team_season_records(regular_table(spark, folder))
 
 
 def top_scoring_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """The three highest-scoring franchises of each regular season, ties included."""
     return breakdowns.top_scoring_teams(team_season_records(spark, folder))
 
 
 def temperature_band_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Home, away and draw rates for every ten-degree temperature band."""
     return breakdowns.temperature_band_outcomes(typed_games(spark, folder))
 
 
 def temperature_band_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Home and away points and mean total points for every ten-degree band."""
     return breakdowns.temperature_band_scores(typed_games(spark, folder))
 
 
 def over_under_by_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Line above/below the final total for every five-point line band."""
     return breakdowns.over_under_by_band(typed_games(spark, folder))
 
 
 def spread_hits_by_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Favorite win counts and rate for every quoted spread value."""
     return breakdowns.spread_hits_by_spread(spread_table(spark, folder))
 
 
 def favorite_win_rate_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Favorite win counts and rate per season."""
     return breakdowns.favorite_win_rate_by_season(spread_table(spark, folder))
 
 
 def favorite_cover_rate_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Favorite cover, push and underdog-cover counts per season."""
     return breakdowns.favorite_cover_rate_by_season(spread_table(spark, folder))
 
 
 def scoring_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Points per game at home and away per season and phase."""
     return breakdowns.scoring_by_season(typed_games(spark, folder))
 
 
 def season_phase_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, played games and quoted spreads and lines per season and play-off flag."""
     return breakdowns.season_phase_summary(typed_games(spark, folder))
 
 
 def head_to_head_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Won-lost-drawn record of every pair of franchises."""
     return breakdowns.head_to_head_records(spread_table(spark, folder))
 
 
 def division_home_away(spark: SparkSession, folder: str) -> DataFrame:
+    """Regular-season rates by the home team's conference and division."""
     regular = typed_games(spark, folder).where("schedule_playoff = 'FALSE'")
     return breakdowns.division_home_away(joins.with_team_ids(regular, clean_teams(spark, folder), extra=True))
 
 
 def neutral_site_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Home, away and draw rates per phase, split by the neutral-site flag."""
     return breakdowns.neutral_site_outcomes(game_scores(spark, folder))
 
 
 def playoff_round_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Home, away and draw rates for each play-off round name."""
     return breakdowns.playoff_round_outcomes(playoff_table(spark, folder))
 
 
 def weekly_home_away(spark: SparkSession, folder: str) -> DataFrame:
+    """Home, away and draw rates for each regular-season week."""
     return breakdowns.weekly_home_away(regular_table(spark, folder))
 
 
 def game_classification(spark: SparkSession, folder: str) -> DataFrame:
+    """Each joined game's winning side and whether the favorite won."""
     return breakdowns.game_classification(spread_table(spark, folder))
 
 
 def team_game_log(spark: SparkSession, folder: str, team: str | None = None) -> DataFrame:
+    """One franchise's played games across phases, seen from its side."""
     team = team if team is not None else _first_franchise(spark, folder)
     return breakdowns.team_game_log(_season_games(spark, folder), team)
 
 
 def biggest_upsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per season, the five games the favorite lost with the widest spread, ties included."""
     return breakdowns.biggest_upsets(spread_table(spark, folder))
 
 
@@ -264,38 +311,47 @@ def biggest_upsets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_game_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores-file rows delivered more than once, with their number of copies."""
     return quality.duplicate_game_rows(game_scores(spark, folder))
 
 
 def column_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs, blanks, untypable values and distinct values of each scores-file column."""
     return quality.column_quality_profile(game_scores(spark, folder))
 
 
 def unknown_team_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Team names of the scores file that match no team-list name."""
     return quality.unknown_team_names(game_scores(spark, folder), team_names(spark, folder))
 
 
 def franchise_name_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Game rows using each historical team name, with first and last season."""
     return quality.franchise_name_usage(typed_games(spark, folder), team_names(spark, folder))
 
 
 def approx_points_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of total points per season."""
     return approximate.approx_points_quantiles(typed_games(spark, folder))
 
 
 def approx_distinct_matchups(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate number of distinct home-away franchise pairings per season."""
     return approximate.approx_distinct_matchups(spread_table(spark, folder))
 
 
 def heavy_home_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Home team names hosting at least 5% of all rows, with their row counts."""
     return approximate.heavy_home_names(game_scores(spark, folder))
 
 
 def dedupe_game_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """One copy of every distinct scores-file row, written as a table."""
     return store_table(spark, quality.dedupe_game_rows(game_scores(spark, folder)), "games-deduplicated")
 
 
 def validate_game_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows with unusable values and the reasons, written as a quarantine table."""
     return store_table(
         spark, quality.validate_game_rows(game_scores(spark, folder), team_names(spark, folder)), "games-quarantine"
     )
@@ -332,6 +388,7 @@ def refresh_from_archives(spark: SparkSession, folder: str, database: str = WARE
 
 
 def describe_tables(spark: SparkSession, folder: str, database: str = WAREHOUSE_DATABASE) -> DataFrame:
+    """Columns, types and partition roles of the rebuilt warehouse tables."""
     rebuild_warehouse(spark, folder, database)
     return warehouse.describe_tables(spark, database)
 
@@ -366,6 +423,7 @@ def write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_bucketed(spark: SparkSession, folder: str, buckets: int = 2, database: str = "statline_tables") -> DataFrame:
+    """The regular-season table with season partitions split into week buckets."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{fresh_folder(spark, 'tables')}'")
     return warehouse.write_bucketed(
         spark, regular_table(spark, folder), f"{database}.regular_season_bucketed", ["schedule_season"], "schedule_week", buckets
@@ -385,14 +443,17 @@ def replace_seasons(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_table(spark: SparkSession, folder: str, fraction: float = 0.001, seed: int = 42) -> DataFrame:
+    """A reproducible sample of the scores file (0.1% by default; 1.0 for all rows)."""
     return warehouse.sample_rows(game_scores(spark, folder), fraction, seed)
 
 
 def sort_teams_locally(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned team list ordered within each task by conference, division, name."""
     return warehouse.sort_teams_locally(clean_teams(spark, folder))
 
 
 def teams_in_division(spark: SparkSession, folder: str, conference: str = "AFC", division: str = "AFC West") -> DataFrame:
+    """Team names of one conference and division, read from the partitioned teams table."""
     path = fresh_folder(spark, "teams")
     warehouse.write_parquet(spark, clean_teams(spark, folder), path, ["team_conference", "team_division"])
     return warehouse.teams_in_division(spark, path, conference, division)
@@ -412,6 +473,7 @@ def list_saved_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Every report family over the default grid, appended to the histories."""
     return batch.report_batch(
         spark, typed_games(spark, folder), clean_teams(spark, folder), team_names(spark, folder), history_root(spark)
     )
@@ -421,6 +483,7 @@ def report_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def digest_column(spark: SparkSession, folder: str) -> DataFrame:
+    """SHA-256 fingerprints of the account names, as hex and as decimal-byte text."""
     accounts = load_table(spark, folder, "accounts")
     return accounts.select("user", sha256_hex("user").alias("digest_hex"), sha256_decimal("user").alias("digest_decimal"))
 
@@ -457,35 +520,44 @@ def admin_accounts(spark: SparkSession, url: str, table: str) -> DataFrame:
 
 
 def archive_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Members and sizes of every downloaded archive; unreadable archives flagged."""
     return archive_source.archive_members(load_table(spark, folder, "archives"))
 
 
 def read_zipped_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores rows of all archives; archives adding none are written to a problems table."""
+    """Scores rows of all archives, stored as a table; archives adding none are
+    written to a problems table. Each archive is opened once."""
     from pyspark import StorageLevel
 
     texts = archive_source.member_texts(load_table(spark, folder, "archives")).persist(StorageLevel.MEMORY_AND_DISK)
-    archive_source.archive_problems(texts).write.mode("overwrite").parquet(fresh_folder(spark, "archive-problems"))
-    return archive_source.parse_member_lines(texts)
+    try:
+        archive_source.archive_problems(texts).write.mode("overwrite").parquet(fresh_folder(spark, "archive-problems"))
+        return store_table(spark, archive_source.parse_member_lines(texts), "archive-rows")
+    finally:
+        texts.unpersist()
 
 
 # ---------------------------------------------------------------- ratings and models
 
 
 def team_strength_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Maximum-likelihood strength rating per franchise and the home advantage."""
     return ratings.strength_ratings(spark, spread_table(spark, folder))
 
 
 def elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Elo rating of every franchise at the end of each season."""
     return ratings.elo_ratings(_season_games(spark, folder))
 
 
 def home_win_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out predictions of a home-win model (spread, line, weather, teams)."""
     games = joins.with_team_ids(typed_games(spark, folder), clean_teams(spark, folder), how="left")
     return models.home_win_model(games)
 
 
 def total_points_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out predictions of a total-points model (line, spread, temperature)."""
     return models.total_points_model(typed_games(spark, folder))
 
 
