@@ -106,3 +106,15 @@ def test_teams_sorted_within_files(spark, small_dir, scratch):
     for f in [r.f for r in files.select("f").distinct().collect()]:
         names = [r.name for r in files.where(F.col("f") == f).collect()]
         assert names == sorted(names)
+
+
+def test_bucket_count_does_not_change_rows(spark, small_dir, scratch):
+    spark.sql(f"CREATE DATABASE wh_buckets LOCATION '{scratch}/db'")
+    regular = joins.build_regular_season(
+        prepare.type_games(game_scores(spark, small_dir)), prepare.clean_teams(team_names(spark, small_dir))
+    )
+    two = warehouse.write_bucketed(spark, regular, "wh_buckets.r", ["schedule_season"], "schedule_week", 2).collect()
+    three = warehouse.write_bucketed(spark, regular, "wh_buckets.r", ["schedule_season"], "schedule_week", 3).collect()
+    assert sorted(two, key=repr) == sorted(three, key=repr) == sorted(regular.collect(), key=repr)
+    detail = {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED wh_buckets.r").collect()}
+    assert "3 buckets" in detail.get("Num Buckets", "") or detail.get("Num Buckets") == "3"
