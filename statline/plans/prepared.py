@@ -21,6 +21,11 @@ from statline.tables import table_path
 
 READY_MARK = "_READY"
 
+# Prepared copies already opened in this process, by (application id, folder). A copy
+# never changes once published (a changed input gets a new folder), so its file
+# listing can be reused instead of being repeated for every job.
+_OPENED: dict[tuple[str, int, str], DataFrame] = {}
+
 
 def _hadoop(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -78,4 +83,7 @@ def typed_games_table(spark: SparkSession, folder: str) -> DataFrame:
         write_parquet(spark, prepare.type_games(spark.read.parquet(source)), os.path.join(location, attempt), ["schedule_season"])
         _write_mark(spark, mark, attempt)
     path = os.path.join(location, _read_mark(spark, mark))
-    return spark.read.schema(TYPED_GAMES_SCHEMA).parquet(path).select(*TYPED_GAMES_SCHEMA.fieldNames())
+    key = (spark.sparkContext.applicationId, id(spark), path)
+    if key not in _OPENED:
+        _OPENED[key] = spark.read.schema(TYPED_GAMES_SCHEMA).parquet(path).select(*TYPED_GAMES_SCHEMA.fieldNames())
+    return _OPENED[key]

@@ -11,6 +11,25 @@ from pyspark.sql import functions as F
 # Largest dimension (in rows) that is shipped to every task by broadcast.
 BROADCAST_ROW_LIMIT = 1_000_000
 
+# Row counts of dimensions already checked, by plan and input files (path, size,
+# modification time): a changed input file gives a new key and is counted again.
+_COUNTED: dict[tuple, int] = {}
+
+
+def _input_key(df: DataFrame) -> tuple | None:
+    spark = df.sparkSession
+    files = df.inputFiles()
+    if not files:
+        return None
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stats = []
+    for f in sorted(files):
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        st = p.getFileSystem(conf).getFileStatus(p)
+        stats.append((f, st.getLen(), st.getModificationTime()))
+    return (spark.sparkContext.applicationId, df.semanticHash(), tuple(stats))
+
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for a broadcast join only if it holds at most ``limit`` rows.
@@ -21,7 +40,13 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     a plan are left to AQE instead, which broadcasts them from their measured shuffle
     size without computing them twice.
     """
-    n = df.limit(limit + 1).count()
+    key = _input_key(df)
+    if key is not None and key in _COUNTED:
+        n = _COUNTED[key]
+    else:
+        n = df.limit(limit + 1).count()
+        if key is not None:
+            _COUNTED[key] = n
     return F.broadcast(df) if n <= limit else df
 
 
