@@ -17,18 +17,25 @@ _COUNTED: dict[tuple, int] = {}
 
 
 def _input_key(df: DataFrame) -> tuple | None:
+    """Key of a dimension's content: its plan and its input files' sizes and times.
+
+    None (count again) when the input files cannot be listed or examined.
+    """
     spark = df.sparkSession
-    files = df.inputFiles()
-    if not files:
+    try:
+        files = df.inputFiles()
+        if not files:
+            return None
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        stats = []
+        for f in sorted(files):
+            p = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f))
+            st = p.getFileSystem(conf).getFileStatus(p)
+            stats.append((f, st.getLen(), st.getModificationTime()))
+        return (spark.sparkContext.applicationId, df.semanticHash(), tuple(stats))
+    except Exception:
         return None
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    stats = []
-    for f in sorted(files):
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        st = p.getFileSystem(conf).getFileStatus(p)
-        stats.append((f, st.getLen(), st.getModificationTime()))
-    return (spark.sparkContext.applicationId, df.semanticHash(), tuple(stats))
 
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

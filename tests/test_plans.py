@@ -50,3 +50,17 @@ def test_grouped_analysis_single_exchange(spark, small_dir):
     plan = plan_text(breakdowns.temperature_band_outcomes(typed))
     assert len(re.findall(r"Exchange \(\d+\)", plan)) == 1
     assert "HashAggregate" in plan and "partial_count" in plan
+
+
+def test_dimension_check_handles_partition_paths(spark, small_dir, scratch):
+    from statline.plans import warehouse
+    from statline.session import _input_key, small_side
+
+    teams = prepare.clean_teams(team_names(spark, small_dir))
+    path = f"{scratch}/teams"
+    warehouse.write_parquet(spark, teams, path, ["team_conference", "team_division"])
+    stored = spark.read.parquet(path)
+    assert _input_key(stored) is not None
+    assert "BroadcastExchange" in plan_text(stored.join(small_side(stored.select("name")), "name"))
+    joined = joins.with_team_ids(jobs.typed_games(spark, small_dir), stored)
+    assert joined.count() == joins.build_spread(jobs.typed_games(spark, small_dir), teams).count()
