@@ -86,3 +86,28 @@ def test_tables(spark, data_dir):
         for r in spark.read.parquet(f"{folder}/account_changes.parquet").collect()
     ]
     assert run(spark, base, changes) == sequential(base, changes)
+
+
+def test_hot_user_spread_over_buckets(spark):
+    import random
+
+    # Made-up change stream: one user holds most of the changes.
+    rnd = random.Random(5)
+    changes = []
+    for i in range(1500):
+        user = "hot" if rnd.random() < 0.8 else rnd.choice(["a", "b", "HOT"])
+        changes.append((i, rnd.choice(["insert", "update", "delete"]), user, rnd.choice(["p", "q", None]), rnd.choice([True, None])))
+    base = [("hot", "p0", False), ("a", "pa", True)]
+    assert run(spark, base, changes, bucket_size=64) == sequential(base, changes)
+
+
+def test_plan_windows_by_user_and_bucket(spark):
+    b = spark.createDataFrame([("ann", "p", True)], "user string, password string, admin boolean")
+    c = spark.createDataFrame(
+        [(1, "insert", "bob", "p", True, datetime(2020, 1, 1))],
+        "change_id bigint, op string, user string, password string, admin boolean, changed_at timestamp",
+    )
+    snap, _ = apply_account_changes(b, c)
+    plan = snap._sc._jvm.PythonSQLUtils.explainString(snap._jdf.queryExecution(), "formatted")
+    assert "Window" in plan
+    assert "[key#" in plan and "bucket#" in plan
