@@ -44,15 +44,16 @@ def home_win_model(games: DataFrame) -> DataFrame:
 
     ``games`` are typed games with franchise ids (left-joined, so unknown teams count
     as their own category). Trains on played games outside the held-out share and
-    returns the held-out games with the predicted probability and class.
+    returns every played game with the predicted probability and class, flagged
+    ``held_out`` when the model did not see it.
     """
     data = _numeric_features(games.where(played()).where(F.col("schedule_season").isNotNull())).withColumn(
         "label", home_won().cast("double")
     )
     data = data.fillna({"home_team_id": "?", "away_team_id": "?"})
     key = ["schedule_date", "team_home", "team_away", "score_home", "score_away"]
-    test_flag = held_out(data, key)
-    train, test = data.where(~test_flag), data.where(test_flag)
+    data = data.withColumn("held_out", held_out(data, key))
+    train = data.where(~F.col("held_out"))
     pipeline = Pipeline(
         stages=[
             Imputer(inputCols=["line", "temperature"], outputCols=["line_f", "temperature_f"]),
@@ -63,21 +64,23 @@ def home_win_model(games: DataFrame) -> DataFrame:
         ]
     )
     model = pipeline.fit(train)
-    return model.transform(test).select(
+    return model.transform(data).select(
         "schedule_season",
         "home_team_id",
         "away_team_id",
         F.col("label").cast("int").alias("home_won"),
         vector_to_array("probability")[1].alias("p_home_win"),
         F.col("prediction").cast("int").alias("predicted"),
+        "held_out",
     )
 
 
 def total_points_model(typed_games: DataFrame) -> DataFrame:
     """Predict a game's total points from its over/under line, spread and temperature.
 
-    Linear regression on played games outside the held-out share; returns the held-out
-    games with actual and predicted totals.
+    Linear regression on played games outside the held-out share; returns every
+    played game with a line, its actual and predicted total, flagged ``held_out``
+    when the model did not see it.
     """
     data = typed_games.where(played() & F.col("over_under_line").isNotNull()).select(
         "schedule_season",
@@ -92,8 +95,10 @@ def total_points_model(typed_games: DataFrame) -> DataFrame:
         F.col("weather_temperature").isNull().cast("double").alias("indoor"),
         total_points().cast("double").alias("label"),
     )
-    test_flag = held_out(data, ["schedule_date", "team_home", "team_away", "score_home", "score_away"])
-    train, test = data.where(~test_flag), data.where(test_flag)
+    data = data.withColumn(
+        "held_out", held_out(data, ["schedule_date", "team_home", "team_away", "score_home", "score_away"])
+    )
+    train = data.where(~F.col("held_out"))
     pipeline = Pipeline(
         stages=[
             Imputer(inputCols=["temperature"], outputCols=["temperature_f"]),
@@ -102,9 +107,10 @@ def total_points_model(typed_games: DataFrame) -> DataFrame:
         ]
     )
     model = pipeline.fit(train)
-    return model.transform(test).select(
+    return model.transform(data).select(
         "schedule_season",
         "line",
         F.col("label").cast("int").alias("total_points"),
         F.col("prediction").alias("predicted_points"),
+        "held_out",
     )

@@ -65,7 +65,10 @@ def test_elo_ratings(spark, small_dir):
 
 def test_home_win_model_beats_majority(spark, data_dir):
     typed, teams = inputs(spark, os.path.join(data_dir, "sf0.01"))
-    pred = models.home_win_model(joins.with_team_ids(typed, teams, how="left")).toPandas()
+    games = joins.with_team_ids(typed, teams, how="left")
+    every = models.home_win_model(games).toPandas()
+    assert len(every) == games.where("score_home >= 0 AND score_away >= 0 AND schedule_season IS NOT NULL").count()
+    pred = every[every.held_out]
     accuracy = (pred.home_won == pred.predicted).mean()
     majority = max(pred.home_won.mean(), 1 - pred.home_won.mean())
     assert len(pred) > 1000
@@ -74,7 +77,9 @@ def test_home_win_model_beats_majority(spark, data_dir):
 
 def test_total_points_model_beats_mean(spark, data_dir):
     typed, _ = inputs(spark, os.path.join(data_dir, "sf0.01"))
-    pred = models.total_points_model(typed).toPandas()
+    every = models.total_points_model(typed).toPandas()
+    pred = every[every.held_out]
+    assert 0.1 < len(pred) / len(every) < 0.3
     mse = ((pred.total_points - pred.predicted_points) ** 2).mean()
     baseline = ((pred.total_points - pred.total_points.mean()) ** 2).mean()
     assert mse < baseline
