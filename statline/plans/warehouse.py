@@ -4,9 +4,13 @@ descriptions, properties and samples)."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Upper bound of rows per output file; keeps files of a large partition value apart.
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -230,6 +234,8 @@ def rebuild_warehouse(
             (joins.build_playoffs(typed, clean), f"{database}.playoff_season_home_away", PARTITIONS["spread"], None),
         ]
     )
+    for t in describe_tables(spark, database).collect():
+        log.info("%s.%s %s %s%s", database, t.table_name, t.column_name, t.data_type, " (partition)" if t.is_partition else "")
     return table_row_counts(spark, database)
 
 
