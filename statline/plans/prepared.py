@@ -3,8 +3,9 @@
 Typing the scores file parses six text columns per row. Reports therefore read a
 materialised, season-partitioned Parquet copy of the typed rows (the warehouse's
 ``seasons_data``) instead of re-parsing the raw text. The copy lives in the shared
-work folder under a fingerprint of the input files (paths, sizes, modification
-times), so a changed input gets a new copy and an unchanged one is reused.
+work folder (``spark.checkpoint.dir``) under a fingerprint of the input files (paths,
+sizes, modification times), so a changed input gets a new copy and an unchanged one
+is reused, also by later sessions.
 """
 
 from __future__ import annotations
@@ -76,7 +77,10 @@ def typed_games_table(spark: SparkSession, folder: str) -> DataFrame:
     from statline.plans.warehouse import write_parquet
 
     source = table_path(folder, "game_scores")
-    location = os.path.join(shared_root(spark), "prepared", f"seasons_data-{fingerprint(spark, source)}")
+    # Copies are addressed by their input's fingerprint, so sessions can share them:
+    # they live under the configured shared folder itself, not a session's subfolder.
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared_root(spark)
+    location = os.path.join(root, "statline-prepared", f"seasons_data-{fingerprint(spark, source)}")
     mark = _hadoop(spark, os.path.join(location, READY_MARK))
     if not mark[0].exists(mark[1]):
         attempt = f"attempt-{uuid.uuid4().hex[:12]}"
