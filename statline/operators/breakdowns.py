@@ -305,6 +305,26 @@ def favorite_cover_rate_by_season(spread: DataFrame) -> DataFrame:
     )
 
 
+def total_vs_line_by_season(typed_games: DataFrame) -> DataFrame:
+    """Per season, how often the final total went over or under the over/under line
+    in betting usage (total above the line is an over), and pushes.
+
+    Over played games of all teams with a quoted line (>= 0).
+    """
+    line = F.col("over_under_line")
+    return (
+        typed_games.where(F.col("schedule_season").isNotNull() & played() & line_quoted())
+        .groupBy("schedule_season")
+        .agg(
+            F.count(F.lit(1)).alias("quoted_games"),
+            count_if(total_points() > line).alias("overs"),
+            count_if(total_points() < line).alias("unders"),
+            count_if(total_points() == line).alias("pushes"),
+        )
+        .withColumn("over_pct", pct(F.col("overs"), F.col("quoted_games")))
+    )
+
+
 def spread_hits_by_spread(spread: DataFrame, y0: int = DEFAULT_FIRST_SEASON, y1: int = DEFAULT_LAST_SEASON) -> DataFrame:
     """Favorite win counts and rate for every quoted spread value."""
     return _favorite_hits(
@@ -672,3 +692,13 @@ SELECT schedule_season, count(*) AS quoted_games, count(*) FILTER (WHERE margin
   count(*) FILTER (WHERE margin > 0) / count(*) * 100 AS cover_pct
 FROM m GROUP BY schedule_season
 """
+
+TOTAL_VS_LINE_BY_SEASON_SQL = INPUTS_SQL + f"""
+SELECT schedule_season, count(*) AS quoted_games,
+  count(*) FILTER (WHERE score_home + score_away > over_under_line) AS overs,
+  count(*) FILTER (WHERE score_home + score_away < over_under_line) AS unders,
+  count(*) FILTER (WHERE score_home + score_away = over_under_line) AS pushes,
+  count(*) FILTER (WHERE score_home + score_away > over_under_line) / count(*) * 100 AS over_pct
+FROM typed WHERE schedule_season IS NOT NULL AND {_PLAYED} AND over_under_line >= 0
+GROUP BY schedule_season
+"""

@@ -255,6 +255,11 @@ def favorite_cover_rate_by_season(spark: SparkSession, folder: str) -> DataFrame
     return breakdowns.favorite_cover_rate_by_season(spread_table(spark, folder))
 
 
+def total_vs_line_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Overs, unders and pushes against the over/under line per season (betting usage)."""
+    return breakdowns.total_vs_line_by_season(typed_games(spark, folder))
+
+
 def scoring_by_season(spark: SparkSession, folder: str) -> DataFrame:
     """Points per game at home and away per season and phase."""
     return breakdowns.scoring_by_season(typed_games(spark, folder))

@@ -39,6 +39,7 @@ CASES = [
     (jobs.spread_hits_by_spread, breakdowns.SPREAD_HITS_BY_SPREAD_SQL),
     (jobs.favorite_win_rate_by_season, breakdowns.FAVORITE_WIN_RATE_BY_SEASON_SQL),
     (jobs.favorite_cover_rate_by_season, breakdowns.FAVORITE_COVER_RATE_BY_SEASON_SQL),
+    (jobs.total_vs_line_by_season, breakdowns.TOTAL_VS_LINE_BY_SEASON_SQL),
     (jobs.scoring_by_season, breakdowns.SCORING_BY_SEASON_SQL),
     (jobs.season_phase_summary, breakdowns.SEASON_PHASE_SUMMARY_SQL),
     (jobs.head_to_head_records, breakdowns.HEAD_TO_HEAD_RECORDS_SQL),
