@@ -32,7 +32,7 @@ def word_array(text: str) -> Column:
 
 
 def rarest_terms(items: DataFrame, docs: DataFrame, window: int) -> DataFrame:
-    """For each item, the offsets of the two rarest terms of every window.
+    """For each item, the offsets of the two rarest terms of every window, the rarest first.
 
     ``items`` has ``item_id, item`` (words); ``docs`` has ``words``. Frequencies are
     counted over all documents. Adds ``pairs``, one (offset, offset) per window.
@@ -59,15 +59,17 @@ def matches(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     match in proximity only).
     """
     items = items.where(F.size("item") > 0).distinct()
-    indexed = staged(rarest_terms(items, docs, window), "items")
-    lookups = indexed.select("item_id", "item", F.explode(F.array_distinct(F.flatten("pairs"))).alias("offset")).withColumn("term", F.get("item", F.col("offset")))
-    postings = docs.select("doc_id", "words", F.posexplode("words").alias("position", "term"))
+    rarest = staged(rarest_terms(items, docs, window), "items")
+    pair = F.explode(F.array_distinct("pairs"))
+    lookups = rarest.select("item_id", "item", pair.alias("pair")).select("item_id", "item", F.get("pair", F.lit(0)).alias("offset"), F.element_at("pair", -1).alias("next_offset"))
+    lookups = lookups.withColumn("term", F.get("item", F.col("offset"))).withColumn("next_term", F.get("item", F.col("next_offset")))
+    postings = docs.select("doc_id", "words", F.posexplode("words").alias("position", "posted")).alias("p")
     start = F.col("position") - F.col("offset")
+    # The second term's list, moved by its own offset, must hold the same place.
+    meet = (F.col("posted") == F.col("term")) & (F.get("words", start + F.col("next_offset")) == F.col("next_term"))
     in_place = F.transform("item", lambda word, i: F.coalesce(word == F.get("words", start + i), F.lit(False)))
-    met = postings.join(small_side(lookups), "term").select("doc_id", "item_id", "item", "offset", start.alias("start"), in_place.alias("equal"))
-    places = met.groupBy("doc_id", "item_id", "item", "start").agg(F.collect_set("offset").alias("offsets"), F.first("equal").alias("equal"))
-    both = F.exists("pairs", lambda pair: F.size(F.array_except(pair, "offsets")) == 0)
-    places = places.join(small_side(indexed), ["item_id", "item"]).where(both)
+    met = postings.join(small_side(lookups), meet).select("doc_id", "item_id", "item", start.alias("start"), in_place.alias("equal"))
+    places = met.groupBy("doc_id", "item_id", "item", "start").agg(F.first("equal").alias("equal"))
     length = F.least(F.size("item"), F.lit(window))
     full = F.filter(F.sequence(F.lit(0), F.size("item") - length), lambda i: F.forall(F.slice("equal", i + 1, length), lambda same: same))
     hits = F.array_distinct(F.flatten(F.transform(full, lambda i: F.sequence(F.col("start") + i, F.col("start") + i + length - 1))))
