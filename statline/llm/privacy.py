@@ -45,9 +45,10 @@ KINDS = {
     "number": rf"{_ALONE}\d{{3}}-\d{{2}}-\d{{4}}{_ENDS}",
     "account": rf"{_ALONE}[A-Z]{{2}}\d{{2}}[A-Z0-9]{{4}}\d{{7}}[A-Z0-9]{{0,16}}{_ENDS}",
     "given": rf"{_ALONE}(?=\p{{Lu}})(?:{_GIVEN}){_ENDS}",
-    "family": rf"{_ALONE}(?=\p{{Lu}})(?<=(?:{'|'.join(TITLES)}|{_GIVEN})\.? )\p{{Lu}}[\p{{L}}'’-]*\p{{Ll}}",
+    "family": rf"{_ALONE}(?=\p{{Lu}})(?:(?<=\. )(?<=(?:{'|'.join(TITLES)})\. )|(?<=\p{{L}} )(?<=(?:{'|'.join(TITLES)}|{_GIVEN}) ))\p{{Lu}}[\p{{L}}'’-]*\p{{Ll}}",
 }
-PATTERN = "|".join(f"(?:{p})" for p in KINDS.values())
+# No value begins inside a word; testing that first spares most places the rest.
+PATTERN = _ALONE + "(?:" + "|".join(f"(?:{p})" for p in KINDS.values()) + ")"
 
 _DIGITS, _LATIN = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 # Letters that stand for those of a value, by script.
@@ -129,18 +130,21 @@ def surrogates(values: DataFrame, secret: str) -> DataFrame:
 
 def replace(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
     """``docs`` with personal data replaced in ``text``; all columns stay."""
-    found = F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))
-    touched = staged(docs.select(F.col(text).alias("text"), found.alias("found")).where(F.size("found") > 0).withColumn("same", F.sha2("text", 256)).groupBy("same").agg(F.first("text").alias("text"), F.first("found").alias("found")), "found")
+    found, own, new = (f"{name}{'_' * max(map(len, docs.columns))}" for name in ("found", "own", "new"))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    searched = docs.withColumn(found, F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PATTERN), F.lit(0)))
+    searched = staged(searched.withColumn(own, F.when(F.size(found) > 0, F.sha2(text, 256))), "searched")
+    # Equal texts are changed once.
+    touched = searched.where(F.col(own).isNotNull()).groupBy(F.col(own).alias("same")).agg(F.first(text).alias("text"), F.first(found).alias("found"))
+    touched = staged(touched, "touched")
     mapping = surrogates(touched.select(F.explode("found").alias("value")), secret)
     placed = touched.select("same", F.posexplode("found").alias("place", "value")).join(mapping, "value")
     drawn = placed.groupBy("same").agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("drawn"))
     between = F.split("text", PATTERN, -1)
     joined = F.array_join(F.flatten(F.zip_with(between, "drawn", lambda part, new: F.array(part, F.coalesce(new["surrogate"], F.lit(""))))), "")
-    changed = touched.join(drawn, "same").select(F.col("same").alias("\0same"), joined.alias("\0text"))
-    marked = docs.withColumn("\0own", F.when(F.col(text).rlike(PATTERN), F.sha2(text, 256)))
-    untouched = marked.where(F.col("\0own").isNull()).drop("\0own")
-    renewed = marked.where(F.col("\0own").isNotNull()).join(changed, F.col("\0own") == F.col("\0same")).withColumn(text, F.col("\0text"))
-    return untouched.union(renewed.select(*[F.col(f"`{c}`") for c in docs.columns]))
+    changed = touched.join(drawn, "same").select("same", joined.alias(new))
+    renewed = searched.where(F.col(own).isNotNull()).join(changed, F.col(own) == F.col("same")).withColumn(text, F.col(new))
+    return searched.where(F.col(own).isNull()).select(*columns).union(renewed.select(*columns))
 
 
 def replace_documents(spark, folder: str, secret: str = "replace this key") -> DataFrame:
