@@ -76,17 +76,24 @@ def matches(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     return places.select("doc_id", "item_id", "start", F.size(F.filter("equal", lambda same: same)).alias("same"), hits.alias("hits"))
 
 
-def report(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """Per document: its words, those inside benchmark windows, and the items found.
+def hits(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+    """Document positions inside exact benchmark windows: ``doc_id, item, hit``.
 
-    ``docs`` has ``doc_id, text`` and ``items`` ``item_id, text``. ``items`` of the result
-    is the sorted array of item keys as text.
+    ``docs`` has ``doc_id, text`` and ``items`` ``item_id, text``.
     """
     read = docs.select("doc_id", word_array("text").alias("words"))
     found = matches(read, items.select("item_id", word_array("text").alias("item")), window).where(F.size("hits") > 0)
-    found = found.select("doc_id", F.col("item_id").cast("string").alias("item"), F.explode("hits").alias("hit"))
-    per_document = found.groupBy("doc_id").agg(F.count_distinct("hit").alias("n_hit"), F.array_sort(F.collect_set("item")).alias("items"))
-    return read.select("doc_id", F.size("words").cast("long").alias("n_words")).join(per_document, "doc_id", "left").select(
+    return found.select("doc_id", F.col("item_id").cast("string").alias("item"), F.explode("hits").alias("hit"))
+
+
+def report(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+    """Per document: its words, those inside benchmark windows, and the items found.
+
+    ``items`` of the result is the sorted array of item keys as text.
+    """
+    per_document = hits(docs, items, window).groupBy("doc_id").agg(F.count_distinct("hit").alias("n_hit"), F.array_sort(F.collect_set("item")).alias("items"))
+    counted = docs.select("doc_id", F.size(word_array("text")).cast("long").alias("n_words"))
+    return counted.join(per_document, "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
