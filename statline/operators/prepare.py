@@ -14,6 +14,10 @@ DIVISION_FIXES = [("Las Vegas Raiders", "AFC West"), ("St. Louis Rams", "NFC Wes
 MISSING_DIVISION = "Old"
 
 
+# Raise with every change of how the scores file is typed; stored typed copies carry it.
+TYPING_RULES = 2
+
+
 def clean_teams(
     raw: DataFrame,
     conference_fixes: dict[str, str] | None = None,

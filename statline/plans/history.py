@@ -1,8 +1,8 @@
 """Saved report histories: append-only JSON-lines folders, one per report kind.
 
 Each line is one JSON object with the ``TypeStat`` label and float measures, under
-the keys below. A history folder holds numbered epochs (``epoch=<n>``); readers see
-only the newest epoch, and purging starts a new, empty one. Nothing is deleted.
+the keys below. A history folder holds its lines below ``epoch=<n>``; the
+newest epoch is read and appended to, and purging empties all of them.
 """
 
 from __future__ import annotations
@@ -72,8 +72,6 @@ HISTORY_FOLDERS = list(HISTORY_KEYS)
 # Result columns that hold whole numbers; they are saved as floats and read back as bigint.
 COUNT_COLUMNS = {"total_games", "home_games", "away_games", "home_points", "away_points", "home_hits", "away_hits"}
 
-_CORRUPT = "_corrupt_record"
-
 
 def history_schema(folder: str) -> T.StructType:
     """Declared schema of a history in result-column names."""
@@ -88,35 +86,39 @@ def history_schema(folder: str) -> T.StructType:
     )
 
 
-def _json_schema(folder: str) -> T.StructType:
-    fields = [
-        T.StructField(key, T.StringType() if col == "type_stat" else T.DoubleType()) for col, key in HISTORY_KEYS[folder]
-    ]
-    return T.StructType(fields + [T.StructField(_CORRUPT, T.StringType())])
+def json_object(line_col: str = "line"):
+    """A line's keys and values if it is exactly one complete JSON object, else NULL."""
+    whole = F.regexp_like(F.coalesce(F.col(line_col), F.lit("")), F.lit(r"^\s*\{.*\}\s*$"))
+    return F.when(whole, F.try_variant_get(F.try_parse_json(F.col(line_col)), "$", "map<string,variant>"))
+
 
+def is_number(value):
+    """Whether a JSON value is a number."""
+    kind = F.schema_of_variant(value)
+    return kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
 
-def complete_json_object(line_col: str = "line"):
-    """True for a line that holds one JSON object (syntax only)."""
-    return F.regexp_like(F.coalesce(F.col(line_col), F.lit("")), F.lit(r"^\s*\{.*\}\s*$"))
+
+def json_number(value):
+    """A JSON value as a double; NULL if it is missing or not a number."""
+    return F.when(is_number(value), F.try_variant_get(value, "$", "double"))
 
 
 def parse_history_lines(lines: DataFrame, folder: str, line_col: str = "line") -> DataFrame:
     """Parse saved lines of one report kind with the declared schema.
 
     Empty lines and lines that are not one complete JSON object are skipped; a
-    missing key gives NULL and unknown keys are ignored.
+    missing key or a value that is not a number gives NULL; unknown keys are ignored.
     """
-    parsed = F.from_json(
-        F.col(line_col), _json_schema(folder), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-    )
-    out = lines.where(complete_json_object(line_col)).select(parsed.alias("j")).where(
-        F.col("j").isNotNull() & F.col(f"j.{_CORRUPT}").isNull()
-    )
+    out = lines.select(json_object(line_col).alias("j")).where(F.col("j").isNotNull())
     cols = []
     for col, key in HISTORY_KEYS[folder]:
-        value = F.col("j").getField(key)
+        value = F.col("j")[key]
+        if col == "type_stat":
+            value = F.try_variant_get(value, "$", "string")
+        else:
+            value = json_number(value)
         if col in COUNT_COLUMNS:
-            value = value.cast("bigint")
+            value = value.try_cast("bigint")
         cols.append(value.alias(col))
     return out.select(*cols)
 
@@ -215,15 +217,17 @@ def _line_counts(spark: SparkSession, root: str, folders: list[str]) -> dict[str
 
 
 def purge_results(spark: SparkSession, root: str, folders: list[str] | None = None) -> DataFrame:
-    """Empty histories by starting a new epoch in each; returns per folder the lines
-    removed from view and the lines left (0)."""
+    """Remove every line of the given histories (all six by default) from disk.
+
+    Each history is overwritten by an empty one. Returns per folder the lines removed
+    and the lines left (0).
+    """
     folders = HISTORY_FOLDERS if folders is None else folders
     before = _line_counts(spark, root, folders)
     for folder in folders:
-        base = history_path(root, folder)
-        epochs = _epochs(spark, base)
-        fs, p = _fs(spark, os.path.join(base, f"epoch={(epochs[-1] + 1) if epochs else 1}"))
-        fs.mkdirs(p)
+        path = history_path(root, folder)
+        for epoch in _epochs(spark, path):
+            spark.createDataFrame([], "value string").write.mode("overwrite").text(os.path.join(path, f"epoch={epoch}"))
     after = _line_counts(spark, root, folders)
     return spark.createDataFrame(
         [(f, int(before[f]), int(after[f])) for f in folders],

@@ -24,8 +24,13 @@ from statline.tables import game_scores, load_table, team_names
 
 
 def history_root(spark: SparkSession) -> str:
-    """Saved report histories of this session, kept apart from the warehouse."""
-    return os.path.join(shared_root(spark), "report-history")
+    """Where saved report histories stay across sessions.
+
+    ``spark.statline.history`` names the folder; without it, histories lie in the
+    configured shared folder itself, not in a session's own subfolder.
+    """
+    named = spark.conf.get("spark.statline.history", None)
+    return named or os.path.join(spark.conf.get("spark.checkpoint.dir", None) or shared_root(spark), "report-history")
 
 
 def typed_games(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,7 +80,7 @@ def typed_games_table(spark: SparkSession, folder: str) -> DataFrame:
     # Copies are addressed by their input's fingerprint, so sessions can share them:
     # they live under the configured shared folder itself, not a session's subfolder.
     root = spark.conf.get("spark.checkpoint.dir", None) or shared_root(spark)
-    location = os.path.join(root, "statline-prepared", f"seasons_data-{fingerprint(spark, source)}")
+    location = os.path.join(root, "statline-prepared", f"seasons_data-v{prepare.TYPING_RULES}-{fingerprint(spark, source)}")
     mark = _hadoop(spark, os.path.join(location, READY_MARK))
     if not mark[0].exists(mark[1]):
         attempt = f"attempt-{uuid.uuid4().hex[:12]}"

@@ -93,8 +93,10 @@ def write_bucketed(
     """Store ``df`` as a catalog table partitioned by ``partition_by``, each partition
     split into ``buckets`` buckets on ``bucket_col`` and sorted by it. Changing the
     bucket count rewrites the table."""
+    # One task per partition and bucket, unless a large one is split.
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by, bucket_col)
+        .write.mode("overwrite")
         .format("parquet")
         .partitionBy(*partition_by)
         .bucketBy(buckets, bucket_col)
@@ -178,22 +180,32 @@ def check_input(df: DataFrame, schema) -> DataFrame:
     return bound
 
 
-def _save(df: DataFrame, table: str, partition_by: list[str] | None, local_order: list[str] | None = None) -> None:
+def table_location(location: str, table: str) -> str:
+    """Folder of one warehouse table; later sessions can read it without a catalog."""
+    return f"{location.rstrip('/')}/{table}"
+
+
+def read_warehouse_table(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """One table of a rebuilt warehouse, read from its folder."""
+    return spark.read.parquet(table_location(location, table))
+
+
+def _save(df: DataFrame, table: str, partition_by: list[str] | None, local_order: list[str] | None, location: str) -> None:
     out = _rebalanced(df, partition_by)
     if local_order:
         out = out.sortWithinPartitions(*local_order)
     writer = out.write.mode("overwrite").format("parquet")
-    writer = writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    writer = writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(table)
+    writer.option("path", table_location(location, table.rpartition(".")[2])).saveAsTable(table)
 
 
-def _save_all(writes: list[tuple[DataFrame, str, list[str] | None, list[str] | None]]) -> None:
+def _save_all(writes: list[tuple[DataFrame, str, list[str] | None, list[str] | None]], location: str) -> None:
     from concurrent.futures import ThreadPoolExecutor
 
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        for f in [pool.submit(_save, *w) for w in writes]:
+        for f in [pool.submit(_save, *w, location) for w in writes]:
             f.result()
 
 
@@ -202,8 +214,9 @@ def rebuild_warehouse(
 ) -> DataFrame:
     """Drop and recreate ``database`` at ``location`` and fill its seven tables.
 
-    Inputs are checked first. Writes overwrite whole tables, so a rerun (or a rerun
-    after a failure part-way) gives identical tables. Returns each table's row count.
+    Inputs are checked first. Every table has its own folder below ``location`` and is
+    overwritten whole, so a rerun, also by another process or after a failure part-way,
+    gives identical tables. Returns each table's row count.
     """
     from statline.operators import joins, prepare
     from statline.schemas import RAW_GAMES_SCHEMA, RAW_TEAMS_SCHEMA
@@ -212,18 +225,19 @@ def rebuild_warehouse(
     games_in = check_input(raw_games, RAW_GAMES_SCHEMA)
 
     spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
-    spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
+    spark.sql(f"CREATE DATABASE {database}")
 
     # Tables of one step do not depend on each other; their writes run as concurrent
     # Spark jobs. Each step reads the tables the previous step wrote.
-    _save_all([(teams_in, f"{database}.raw_teams", None, None), (games_in, f"{database}.spread_scores", None, None)])
+    _save_all([(teams_in, f"{database}.raw_teams", None, None), (games_in, f"{database}.spread_scores", None, None)], location)
     raw_t = spark.table(f"{database}.raw_teams")
     raw_g = spark.table(f"{database}.spread_scores")
     _save_all(
         [
             (prepare.clean_teams(raw_t), f"{database}.teams", PARTITIONS["teams"], TEAM_LOCAL_ORDER),
             (prepare.type_games(raw_g), f"{database}.seasons_data", PARTITIONS["seasons_data"], None),
-        ]
+        ],
+        location,
     )
     typed = spark.table(f"{database}.seasons_data")
     clean = spark.table(f"{database}.teams")
@@ -232,7 +246,8 @@ def rebuild_warehouse(
             (joins.build_spread(typed, clean), f"{database}.spread", PARTITIONS["spread"], None),
             (joins.build_regular_season(typed, clean), f"{database}.regular_season_home_away", PARTITIONS["spread"], None),
             (joins.build_playoffs(typed, clean), f"{database}.playoff_season_home_away", PARTITIONS["spread"], None),
-        ]
+        ],
+        location,
     )
     for t in describe_tables(spark, database).collect():
         log.info("%s.%s %s %s%s", database, t.table_name, t.column_name, t.data_type, " (partition)" if t.is_partition else "")
@@ -255,6 +270,8 @@ def describe_tables(spark: SparkSession, database: str) -> DataFrame:
     """Every column of every table of ``database``: type, partition role and position."""
     rows = []
     for t in spark.catalog.listTables(database):
+        if t.isTemporary:  # views of the session are listed with every database
+            continue
         for pos, c in enumerate(spark.catalog.listColumns(f"{database}.{t.name}"), start=1):
             rows.append((t.name, c.name, c.dataType, bool(c.isPartition), pos))
     return spark.createDataFrame(

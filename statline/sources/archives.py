@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,16 +23,25 @@ SCORES_MEMBER = "game_scores.csv"
 GAMES_HEADER = ",".join(GAME_COLUMNS)
 
 
+# What reading damaged, encrypted or unknown zip data raises.
+DAMAGE = (zipfile.BadZipFile, zlib.error, OSError, EOFError, ValueError, NotImplementedError, RuntimeError)
+
+
 def _open(content: bytes | None) -> zipfile.ZipFile | None:
-    """The archive, or None when it cannot be read as a zip file (bad directory or CRC)."""
+    """The archive, or None when its directory cannot be read."""
     if content is None:
         return None
     try:
-        z = zipfile.ZipFile(io.BytesIO(bytes(content)))
-        if z.testzip() is not None:
-            return None
-        return z
-    except (zipfile.BadZipFile, OSError, EOFError, ValueError, NotImplementedError):
+        return zipfile.ZipFile(io.BytesIO(bytes(content)))
+    except DAMAGE:
+        return None
+
+
+def _read(z: zipfile.ZipFile, member: str | zipfile.ZipInfo) -> bytes | None:
+    """A member's bytes, or None when this member is damaged; others may still be intact."""
+    try:
+        return z.read(member)
+    except DAMAGE:
         return None
 
 
@@ -40,15 +50,16 @@ def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for name, content in zip(pdf["archive_name"], pdf["content"]):
             z = _open(content)
-            if z is None:
+            intact = [i for i in z.infolist() if _read(z, i) is not None] if z else []
+            if z is None or (z.infolist() and not intact):
                 rows.append((name, False, None, None))
             else:
-                rows.extend((name, True, i.filename, int(i.file_size)) for i in z.infolist())
+                rows.extend((name, True, i.filename, int(i.file_size)) for i in intact)
         yield pd.DataFrame(rows, columns=["archive_name", "readable", "member_name", "uncompressed_bytes"])
 
 
 def archive_members(archives: DataFrame) -> DataFrame:
-    """One row per member of a readable archive; one row with ``readable = false`` otherwise."""
+    """One row per intact member of an archive; one row with ``readable = false`` if nothing can be read."""
     return archives.select("archive_name", "content").mapInPandas(
         _members, "archive_name string, readable boolean, member_name string, uncompressed_bytes bigint"
     )
@@ -63,22 +74,24 @@ def _member_text(member: str):
                     status, text = "unreadable", None
                 elif member not in z.namelist():
                     status, text = "missing member", None
+                elif (data := _read(z, member)) is None:
+                    status, text = "damaged member", None
                 else:
-                    status, text = "ok", z.read(member).decode("utf-8", errors="replace")
+                    status, text = "ok", data.decode("utf-8", errors="replace")
                 yield pd.DataFrame({"archive_name": [name], "status": [status], "text": [text]})
 
     return run
 
 
 def member_texts(archives: DataFrame, member: str = SCORES_MEMBER) -> DataFrame:
-    """Per archive: status ('ok', 'unreadable', 'missing member') and the member's text."""
+    """Per archive: status ('ok', 'unreadable', 'missing member', 'damaged member') and the member's text."""
     return archives.select("archive_name", "content").mapInPandas(
         _member_text(member), "archive_name string, status string, text string"
     )
 
 
 def archive_problems(texts: DataFrame) -> DataFrame:
-    """Archives that add no rows: unreadable, or lacking the scores member."""
+    """Archives that add no rows: unreadable, or their scores member missing or damaged."""
     return texts.where(F.col("status") != "ok").select("archive_name", F.col("status").alias("problem"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from statline.operators.accounts import apply_account_changes
@@ -22,19 +23,31 @@ def write_initial_snapshot(accounts: DataFrame, root: str) -> None:
 
 
 def start_account_changes(
-    spark: SparkSession, landing_glob: str, root: str, checkpoint: str, max_files: int = 1
+    spark: SparkSession, landing_glob: str, root: str, checkpoint: str, max_files: int | None = None
 ) -> StreamingQuery:
-    """Apply each micro-batch of changes (landing in change_id order) to the snapshot.
+    """Apply changes to the snapshot as they land, in whatever order their files come.
 
-    Micro-batch ``b`` reads snapshot version ``b`` and writes version ``b + 1`` plus
-    its rejected changes. Versions are only written, never changed in place, so a
-    batch replayed after a restart recomputes the same version from the same input:
-    no change is applied twice.
+    Every micro-batch stores its changes. The accounts it touches are then computed
+    anew from the initial snapshot and all their changes so far, in ``change_id`` order,
+    and replace those of the last version; other accounts are carried over. Micro-batch
+    ``b`` reads version ``b`` and writes version ``b + 1``, with the rejected changes.
+    Outputs are only written, never changed in place, so a batch replayed after a restart
+    gives the same version again: no change is applied twice.
     """
+    name = F.lower(F.col("user"))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        base = spark.read.schema(ACCOUNTS_SCHEMA).parquet(snapshot_path(root, batch_id))
-        snapshot, rejected = apply_account_changes(base, batch)
+        batch.write.mode("overwrite").parquet(batch_path(root, "changes", batch_id))
+        so_far = [batch_path(root, "changes", b) for b in range(batch_id + 1)]
+        changes = spark.read.schema(ACCOUNT_CHANGES_SCHEMA).parquet(*so_far)
+        new = spark.read.schema(ACCOUNT_CHANGES_SCHEMA).parquet(so_far[-1])
+        touched = new.select(F.coalesce(name, F.lit("")).alias("touched")).distinct()
+        is_touched = F.coalesce(name, F.lit("")) == F.col("touched")
+        first, last = (spark.read.schema(ACCOUNTS_SCHEMA).parquet(snapshot_path(root, v)) for v in (0, batch_id))
+        renewed, rejected = apply_account_changes(
+            first.join(touched, is_touched, "left_semi"), changes.join(touched, is_touched, "left_semi")
+        )
+        snapshot = last.join(touched, is_touched, "left_anti").unionByName(renewed.select(*last.columns))
         snapshot.write.mode("overwrite").parquet(snapshot_path(root, batch_id + 1))
         rejected.write.mode("overwrite").parquet(batch_path(root, "rejected", batch_id))
 

@@ -66,7 +66,7 @@ def start_archives_to_games(spark: SparkSession, archives: DataFrame, root: str,
     )
 
 
-def start_archive_landing(spark: SparkSession, landing_glob: str, root: str, checkpoint: str, max_files: int = 1) -> StreamingQuery:
+def start_archive_landing(spark: SparkSession, landing_glob: str, root: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
     """Archives landing as Parquet rows of (archive_name, content)."""
     return start_archives_to_games(spark, read_landing(spark, landing_glob, ARCHIVES_SCHEMA, max_files), root, checkpoint)
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from statline.plans.history import is_number, json_object
 from statline.schemas import REPORT_LINES_SCHEMA
 from statline.streaming.common import batch_path, read_batches, read_landing
 
@@ -20,33 +21,20 @@ MEASURES_SCHEMA = T.StructType(
 )
 QUARANTINE_SCHEMA = REPORT_LINES_SCHEMA
 
-_NUMERIC = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
-
-
-def _is_number(v: Column) -> Column:
-    t = F.schema_of_variant(v)
-    return t.isin(*_NUMERIC) | t.startswith("DECIMAL")
-
-
 def parse_report_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid, invalid) lines. A line is valid when it is one complete JSON object
     with a string ``TypeStat``; its measures are every other numeric key, as doubles."""
     # A line that is not one JSON value (cut off, empty, repeated keys) parses to NULL;
     # a value that is not an object does not cast to a map.
-    obj = F.try_variant_get(F.try_parse_json(F.col("line")), "$", "map<string,variant>")
-    parsed = lines.select("folder", "file_name", "line", obj.alias("m"))
+    parsed = lines.select("folder", "file_name", "line", json_object().alias("m"))
     label = F.col("m")["TypeStat"]
-    ok = (
-        F.regexp_like(F.coalesce(F.col("line"), F.lit("")), F.lit(r"^\s*\{.*\}\s*$"))
-        & F.col("m").isNotNull()
-        & F.coalesce(F.schema_of_variant(label) == "STRING", F.lit(False))
-    )
+    ok = F.col("m").isNotNull() & F.coalesce(F.schema_of_variant(label) == "STRING", F.lit(False))
     valid = parsed.where(ok).select(
         "folder",
         "file_name",
         F.variant_get(label, "$", "string").alias("type_stat"),
         F.transform_values(
-            F.map_filter("m", lambda k, v: (k != "TypeStat") & _is_number(v)),
+            F.map_filter("m", lambda k, v: (k != "TypeStat") & is_number(v)),
             lambda k, v: F.variant_get(v, "$", "double"),
         ).alias("measures"),
     )
@@ -54,7 +42,7 @@ def parse_report_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, invalid
 
 
-def start_report_lines(spark: SparkSession, landing_glob: str, root: str, checkpoint: str, max_files: int = 1) -> StreamingQuery:
+def start_report_lines(spark: SparkSession, landing_glob: str, root: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
     """Parse arriving lines; valid ones go to the measures table, invalid ones to the
     quarantine table, both keyed by micro-batch so a replay rewrites its own output."""
 
