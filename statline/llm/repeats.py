@@ -33,7 +33,7 @@ from statline.session import fresh_folder
 
 U64 = np.uint64
 # Bytes of text in a chunk.
-CHUNK = 8 << 20
+CHUNK = 3 << 20
 
 
 def _chunks(docs: DataFrame, parts: int) -> DataFrame:
@@ -53,6 +53,12 @@ def _chunks(docs: DataFrame, parts: int) -> DataFrame:
     return docs.sparkSession.table(name)
 
 
+def _one_by_one(batch: pa.RecordBatch):
+    """The rows of a batch, with only one chunk's texts unpacked at a time."""
+    for i in range(batch.num_rows):
+        yield batch.slice(i, 1).to_pylist()[0]
+
+
 def _rolling(w: words.Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts of all windows of ``size`` words inside one row, and their hashes."""
     ends = np.repeat(w.first[1:], np.diff(w.first))
@@ -166,7 +172,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
     def probe(batches):
         for b in batches:
-            for row in b.to_pylist():
+            for row in _one_by_one(b):
                 chunk = _Chunk(row, block, parts)
                 anchors, probes = chunk.anchors(), (chunk.probes & U64(0xFFFFFFFF)).astype(np.uint32)
                 out = [(part, row["chunk"], (probes[x:y] & np.uint32(0xFFFF)).astype(np.uint16).tobytes(), np.diff(probes[x:y] >> np.uint32(16), prepend=np.uint32(0)).astype(np.uint16).tobytes(), np.packbits(anchors[x:y]).tobytes()) for part, x, y in _by_part(chunk.probes >> U64(32))]
@@ -182,7 +188,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
     def compare(batches):
         for b in batches:
-            for row in b.to_pylist():
+            for row in _one_by_one(b):
                 chunk = _Chunk(row, block, parts)
                 start, _, distinct, first = chunk.candidates(row["answers"] or [])
                 doc = chunk.keys[np.searchsorted(chunk.words.first, start[first], "right") - 1]
@@ -197,7 +203,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
     def remove(batches):
         for b in batches:
-            for row in b.to_pylist():
+            for row in _one_by_one(b):
                 chunk = _Chunk(row, block, parts)
                 start, of, distinct, first = chunk.candidates(row["answers"] or [])
                 again = _bits(row["repeats"] or [], distinct % U64(parts), len(distinct))[of] | (np.arange(len(start)) != first[of])
