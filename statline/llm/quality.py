@@ -133,7 +133,8 @@ def fit(texts: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "t
 
 
 def score_texts(texts: pa.Array, model: Model) -> np.ndarray:
-    value = ((measures(texts) - model.middle) / model.width) @ model.weights[:-1] + model.weights[-1]
+    # Summed row by row, so that equal texts get equal scores wherever they stand.
+    value = ((measures(texts) - model.middle) / model.width * model.weights[:-1]).sum(axis=1) + model.weights[-1]
     return 1 / (1 + np.exp(-np.clip(value, -30, 30)))
 
 
