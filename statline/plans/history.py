@@ -89,7 +89,10 @@ def history_schema(folder: str) -> T.StructType:
 def json_object(line_col: str = "line"):
     """A line's keys and values if it is exactly one complete JSON object, else NULL."""
     whole = F.regexp_like(F.coalesce(F.col(line_col), F.lit("")), F.lit(r"^\s*\{.*\}\s*$"))
-    return F.when(whole, F.try_variant_get(F.try_parse_json(F.col(line_col)), "$", "map<string,variant>"))
+    # As the only element of an array, an object cannot be followed by further text.
+    element = F.try_parse_json(F.concat(F.lit("["), F.col(line_col), F.lit("]")))
+    alone = F.try_variant_get(element, "$[1]", "variant").isNull()
+    return F.when(whole & alone, F.try_variant_get(element, "$[0]", "map<string,variant>"))
 
 
 def is_number(value):

@@ -1,4 +1,6 @@
-from statline.plans import history
+import os
+
+from statline.plans import history, jobs
 from statline.operators import joins, prepare, reports
 from statline.tables import game_scores, team_names
 
@@ -39,3 +41,28 @@ def test_bad_lines_skipped(spark):
     rows = history.parse_history_lines(lines, "homeaway/all").collect()
     assert len(rows) == 2
     assert rows[1].draw_pct is None and rows[1].total_games == 3
+
+
+def test_damaged_values_and_trailing_text(spark):
+    # Made-up history lines: a value that is not a number, and text after a cut-off object.
+    lines = spark.createDataFrame(
+        [('{"TypeStat":"A","Total Games":2.0,"Home":"n/a"}',), ('{"TypeStat":"B"} cut {"x":1}',)], "line string"
+    )
+    rows = history.parse_history_lines(lines, "homeaway/all").collect()
+    assert [(r.type_stat, r.total_games, r.home_pct) for r in rows] == [("A", 2, None)]
+
+
+def test_purge_leaves_no_line_on_disk(spark, scratch):
+    lines = spark.createDataFrame([("{}",)], "line string")
+    history.append_lines(spark, lines, scratch, "overunder")
+    history.purge_results(spark, scratch)
+    assert spark.read.option("recursiveFileLookup", True).text(os.path.join(scratch, "overunder")).count() == 0
+
+
+def test_histories_outlive_a_session(spark, small_dir, scratch):
+    later = spark.newSession()
+    for session in (spark, later):
+        session.conf.set("spark.statline.history", scratch)
+        jobs.report_over_under(session, small_dir)
+    assert history.list_results(later, jobs.history_root(later), "overunder").count() == 2
+    spark.conf.unset("spark.statline.history")

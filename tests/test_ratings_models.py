@@ -83,3 +83,23 @@ def test_total_points_model_beats_mean(spark, data_dir):
     mse = ((pred.total_points - pred.predicted_points) ** 2).mean()
     baseline = ((pred.total_points - pred.total_points.mean()) ** 2).mean()
     assert mse < baseline
+
+
+def test_elo_stays_plausible_when_games_repeat(spark, small_dir):
+    typed, teams = inputs(spark, small_dir)
+    games = joins.season_games(typed, teams)
+    many = games.crossJoin(spark.range(50)).drop("id")
+    found = [r.rating for r in ratings.elo_ratings(many).collect()]
+    assert 500 < min(found) and max(found) < 2500
+
+
+def test_elo_of_one_game(spark):
+    # One made-up game between new teams: the home side is expected to win with 0.571.
+    game = spark.createDataFrame(
+        [(2000, "1", "regular", "AAA", "BBB", 10, 3)],
+        "schedule_season int, schedule_week string, phase string, home_team_id string, away_team_id string, score_home int, score_away int",
+    )
+    got = {r.team_id: r.rating for r in ratings.elo_ratings(game).collect()}
+    expected = 1 / (1 + 10 ** (-50 / 400))
+    step = 20 * (1 - expected)
+    assert abs(got["AAA"] - 1500 - step) < 1e-9 and abs(got["BBB"] - 1500 + step) < 1e-9

@@ -69,3 +69,28 @@ def test_archive_table(spark, small_dir):
     members = archives.archive_members(df)
     with_member = {r.archive_name for r in members.where("member_name = 'game_scores.csv'").collect()}
     assert {r.archive_name for r in rows.select("archive_name").distinct().collect()} <= with_member
+
+
+def test_damaged_members(spark):
+    # Made-up archives with one damaged member each: another file's, and the scores file's.
+    text = HEADER + "\n9/1/2000,2000,1,FALSE,A,1,2,B\n"
+
+    def damaged(member):
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+            for name in ("game_scores.csv", "stadium_list.csv"):
+                z.writestr(name, text)
+            at = z.getinfo(member).header_offset + 30 + len(member)
+        data = bytearray(buf.getvalue())
+        data[at : at + 20] = b"\xff" * 20
+        return bytes(data)
+
+    df = spark.createDataFrame(
+        [("other.zip", damaged("stadium_list.csv")), ("scores.zip", damaged("game_scores.csv"))],
+        "archive_name string, content binary",
+    )
+    assert [r.archive_name for r in archives.read_zipped_csv(df).collect()] == ["other.zip"]
+    problems = archives.archive_problems(archives.member_texts(df)).collect()
+    assert [(r.archive_name, r.problem) for r in problems] == [("scores.zip", "damaged member")]
+    listed = {(r.archive_name, r.member_name) for r in archives.archive_members(df).collect()}
+    assert listed == {("other.zip", "game_scores.csv"), ("scores.zip", "stadium_list.csv")}

@@ -116,3 +116,20 @@ def test_report_line_rules(spark):
     assert len(rows) == 1 and rows[0].type_stat == "X"
     assert rows[0].measures == {"Total Games": 12.0, "N": 3.0}
     assert invalid.count() == 5
+
+
+def test_account_changes_in_any_file_order(spark, small_dir, scratch):
+    from pyspark.sql import functions as F
+
+    base = spark.read.parquet(os.path.join(small_dir, "accounts.parquet"))
+    changes = spark.read.parquet(os.path.join(small_dir, "account_changes.parquet"))
+    root, ckpt, landing = (os.path.join(scratch, x) for x in ("o", "c", "l"))
+    accounts.write_initial_snapshot(base, root)
+    for half in (0, 1):  # files hold changes at random; the stream restarts half-way
+        for part in range(3 * half, 3 * half + 3):
+            some = changes.where(F.pmod(F.xxhash64("change_id"), F.lit(6)) == part)
+            some.coalesce(1).write.parquet(os.path.join(landing, f"chunk-{part}"))
+        accounts.start_account_changes(spark, landing + "/*/*.parquet", root, ckpt).awaitTermination()
+    got = accounts.latest_snapshot(spark, root)
+    want, _ = account_ops.apply_account_changes(base, changes)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -118,3 +118,30 @@ def test_bucket_count_does_not_change_rows(spark, small_dir, scratch):
     assert sorted(two, key=repr) == sorted(three, key=repr) == sorted(regular.collect(), key=repr)
     detail = {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED wh_buckets.r").collect()}
     assert "3 buckets" in detail.get("Num Buckets", "") or detail.get("Num Buckets") == "3"
+
+
+def test_rebuild_twice_with_a_view_in_the_session(spark, small_dir, scratch):
+    from statline.tables import game_scores, team_names
+
+    spark.range(3).createOrReplaceTempView("unrelated")
+    teams, games = team_names(spark, small_dir), game_scores(spark, small_dir)
+    first = warehouse.rebuild_warehouse(spark, teams, games, "wh_again", scratch).collect()
+    # Another process has no catalog entry for the tables that already lie there.
+    assert warehouse.rebuild_warehouse(spark, teams, games, "wh_other", scratch).collect() == first
+    assert "unrelated" not in {r.table_name for r in warehouse.describe_tables(spark, "wh_other").collect()}
+    counts = {r.table_name: r.row_count for r in first}
+    assert warehouse.read_warehouse_table(spark, scratch, "spread").count() == counts["spread"]
+    spark.catalog.dropTempView("unrelated")
+
+
+def test_local_order_of_teams(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from statline.operators import prepare
+    from statline.tables import team_names
+
+    teams = prepare.clean_teams(team_names(spark, small_dir)).repartition(3)
+    rows = warehouse.sort_teams_locally(teams).withColumn("task", F.spark_partition_id()).collect()
+    for task in {r.task for r in rows}:
+        own = [(r.team_conference, r.team_division, r.name) for r in rows if r.task == task]
+        assert len(own) > 1 and own == sorted(own)
