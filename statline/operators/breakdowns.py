@@ -112,6 +112,64 @@ def neutral_site_outcomes(raw_games: DataFrame, y0: int = DEFAULT_FIRST_SEASON,
     )
 
 
+# Words that name a weather condition, in English, Spanish, German and French.
+WEATHER_WORDS = {
+    "rain": ("rain", "lluvia", "regen", "pluie"),
+    "snow": ("snow", "nieve", "schnee", "neige"),
+    "fog": ("fog", "niebla", "nebel", "brouillard"),
+    "wind": ("wind", "windy", "viento", "vent"),
+}
+
+
+def weather_condition_outcomes(raw_games: DataFrame, conditions: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """Home, away and draw rates by weather condition, over all played games.
+
+    A game counts under every condition that its weather details name in a word of
+    their own, and under ``none`` if they name none.
+    """
+    from statline.functions.parsing import int_text
+
+    words = F.regexp_extract_all(F.lower(F.coalesce("weather_detail", F.lit(""))), F.lit(r"\p{L}+"), F.lit(0))
+    named = F.array_compact(
+        F.array(
+            *[
+                F.when(F.arrays_overlap(words, F.array(*map(F.lit, listed))), F.lit(name))
+                for name, listed in (WEATHER_WORDS if conditions is None else conditions).items()
+            ]
+        )
+    )
+    games = raw_games.select(
+        int_text("score_home").alias("score_home"), int_text("score_away").alias("score_away"), named.alias("named")
+    ).where(played())
+    each = games.select("*", F.explode(F.when(F.size("named") > 0, F.col("named")).otherwise(F.array(F.lit("none")))).alias("condition"))
+    counted = each.groupBy("condition").agg(
+        F.count(F.lit(1)).alias("total_games"), count_if(home_won()).alias("home"), count_if(away_won()).alias("away"), count_if(drawn()).alias("draw")
+    )
+    return counted.select("condition", "total_games", *_rates())
+
+
+WEATHER_CONDITION_OUTCOMES_SQL = r"""
+WITH scored AS (
+  SELECT TRY_CAST(regexp_extract(score_home, '^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$', 1) AS INTEGER) AS home,
+    TRY_CAST(regexp_extract(score_away, '^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$', 1) AS INTEGER) AS away,
+    regexp_extract_all(lower(coalesce(weather_detail, '')), '\p{L}+') AS words
+  FROM game_scores
+), named AS (
+  SELECT home, away, list_filter([
+    CASE WHEN list_has_any(words, ['rain', 'lluvia', 'regen', 'pluie']) THEN 'rain' END,
+    CASE WHEN list_has_any(words, ['snow', 'nieve', 'schnee', 'neige']) THEN 'snow' END,
+    CASE WHEN list_has_any(words, ['fog', 'niebla', 'nebel', 'brouillard']) THEN 'fog' END,
+    CASE WHEN list_has_any(words, ['wind', 'windy', 'viento', 'vent']) THEN 'wind' END], lambda x: x IS NOT NULL) AS conditions
+  FROM scored WHERE home >= 0 AND away >= 0
+), each AS (
+  SELECT home, away, unnest(CASE WHEN len(conditions) > 0 THEN conditions ELSE ['none'] END) AS condition FROM named
+)
+SELECT condition, count(*) AS total_games, 100.0 * count(*) FILTER (WHERE home > away) / count(*) AS home_pct,
+  100.0 * count(*) FILTER (WHERE home < away) / count(*) AS away_pct, 100.0 * count(*) FILTER (WHERE home = away) / count(*) AS draw_pct
+FROM each GROUP BY condition
+"""
+
+
 def _sides(games: DataFrame, keys: list[str]) -> DataFrame:
     """One row per game and side: the franchise, its side and its points for and against."""
     side = F.explode(

@@ -201,6 +201,57 @@ def list_history_lines(lines: DataFrame, folder: str, folder_col: str = "folder"
     return parse_history_lines(lines.where(F.col(folder_col) == F.lit(folder)), folder, line_col).orderBy("type_stat")
 
 
+# Columns of the listing of all kinds, with the JSON keys that fill them.
+LISTED_KEYS = {
+    "total_games": ("Total Games", "TotalGames"),
+    "home_pct": ("Home",),
+    "away_pct": ("Away",),
+    "draw_pct": ("Draw",),
+    "home_games": ("HomeGames",),
+    "away_games": ("AwayGames",),
+    "home_points": ("HomeScores",),
+    "away_points": ("AwayScores",),
+    "mean_points": ("Mean",),
+    "home_hits": ("HomeHits",),
+    "away_hits": ("AwayHits",),
+    "hit_pct": ("Mean",),
+    "line_over_total_pct": ("Over",),
+    "line_under_total_pct": ("Under",),
+    "max_temp": ("MaxTemp",),
+    "min_temp": ("MinTemp",),
+    "widest_spread": ("MaxSpread",),
+    "narrowest_spread": ("MinSpread",),
+    "max_line": ("MaxOverUnder",),
+    "min_line": ("MinOverUnder",),
+}
+
+
+def list_all_histories(lines: DataFrame) -> DataFrame:
+    """Saved reports of every kind in one shape, ordered by kind and label.
+
+    ``lines`` has ``folder`` and ``line``. A saved mean is a hit rate in ``spreadhits``
+    and a number of points elsewhere.
+    """
+    parsed = lines.select("folder", json_object().alias("j")).where(F.col("j").isNotNull())
+    hits = F.coalesce(F.col("folder") == "spreadhits", F.lit(False))
+    columns = []
+    for name, keys in LISTED_KEYS.items():
+        value = F.coalesce(*[json_number(F.col("j")[key]) for key in keys])
+        if keys == ("Mean",):
+            value = F.when(hits if name == "hit_pct" else ~hits, value)
+        columns.append((value.try_cast("bigint") if name in COUNT_COLUMNS else value).alias(name))
+    label = F.try_variant_get(F.col("j")["TypeStat"], "$", "string").alias("type_stat")
+    return parsed.select("folder", label, *columns).orderBy("folder", "type_stat")
+
+
+def read_all_histories(spark: SparkSession, root: str) -> DataFrame:
+    """The stored histories of all kinds, as ``list_all_histories`` shows them."""
+    lines = spark.createDataFrame([], "folder string, line string")
+    for folder in HISTORY_FOLDERS:
+        lines = lines.union(read_history_lines(spark, root, folder).select(F.lit(folder), "line"))
+    return list_all_histories(lines)
+
+
 def _line_counts(spark: SparkSession, root: str, folders: list[str]) -> dict[str, int]:
     """Lines in the current epoch of each history, counted by Spark (one row per folder back)."""
     parts = []

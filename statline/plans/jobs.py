@@ -291,6 +291,11 @@ def neutral_site_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.neutral_site_outcomes(game_scores(spark, folder))
 
 
+def weather_condition_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Home, away and draw rates by the weather conditions named in the details."""
+    return breakdowns.weather_condition_outcomes(game_scores(spark, folder))
+
+
 def playoff_round_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Home, away and draw rates for each play-off round name."""
     return breakdowns.playoff_round_outcomes(playoff_table(spark, folder))
@@ -482,6 +487,11 @@ def list_saved_reports(spark: SparkSession, folder: str) -> DataFrame:
     return history.list_history_lines(load_table(spark, folder, "report_log"), "homeaway/all")
 
 
+def saved_report_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved reports of all six kinds (lines of the report log), ordered by kind and label."""
+    return history.list_all_histories(load_table(spark, folder, "report_log"))
+
+
 def report_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Every report family over the default grid, appended to the histories."""
     return batch.report_batch(

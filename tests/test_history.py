@@ -66,3 +66,20 @@ def test_histories_outlive_a_session(spark, small_dir, scratch):
         jobs.report_over_under(session, small_dir)
     assert history.list_results(later, jobs.history_root(later), "overunder").count() == 2
     spark.conf.unset("spark.statline.history")
+
+
+def test_all_kinds_in_one_shape(spark):
+    # Made-up history lines of three kinds and a broken one.
+    lines = spark.createDataFrame(
+        [
+            ("spreadhits", '{"TypeStat":"S","TotalGames":4.0,"Mean":50.0,"MaxSpread":-1}'),
+            ("temperaturescore", '{"TypeStat":"T","TotalGames":"4","Mean":41.5}'),
+            ("homeaway/all", '{"TypeStat":"H","Total Games":7.0,"Home":60}'),
+            ("homeaway/all", '{"TypeStat":'),
+        ],
+        "folder string, line string",
+    )
+    rows = history.list_all_histories(lines).collect()
+    assert [(r.type_stat, r.total_games, r.hit_pct, r.mean_points, r.home_pct, r.widest_spread) for r in rows] == [
+        ("H", 7, None, None, 60.0, None), ("S", 4, 50.0, None, None, -1.0), ("T", None, None, 41.5, None, None)
+    ]

@@ -26,6 +26,7 @@ CASES = [
     (jobs.report_temperature_scores, reports.TEMPERATURE_SCORES_SQL),
     (jobs.report_spread_hits, reports.SPREAD_HITS_SQL),
     (jobs.report_over_under, reports.OVER_UNDER_SQL),
+    (jobs.weather_condition_outcomes, breakdowns.WEATHER_CONDITION_OUTCOMES_SQL),
     (jobs.outcome_counts, reports.OUTCOME_COUNTS_SQL),
     (jobs.measure_limits, limits.MEASURE_LIMITS_SQL),
     (jobs.measure_limits_by_season, limits.MEASURE_LIMITS_BY_SEASON_SQL),
