@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from statline.session import shared_root
 from statline.functions.labels import band_label
 from statline.functions.predicates import (
     away_favorite_won,
@@ -257,7 +258,7 @@ def run_batch(spark: SparkSession, typed: DataFrame, teams: DataFrame, team_list
 
 def append_batch(spark: SparkSession, rows: DataFrame, root: str) -> None:
     """Append every batch row to the history of its folder (the six appends run as
-    concurrent Spark jobs over the same cached rows)."""
+    concurrent Spark jobs over the same stored rows)."""
     from concurrent.futures import ThreadPoolExecutor
 
     def append(item: tuple[str, list[tuple[str, str]]]) -> None:
@@ -276,9 +277,10 @@ def report_batch(
 ) -> DataFrame:
     """Run the grid, append all rows to their histories, and return the rows.
 
-    The rows (bounded by the grid size) are computed once and kept in memory for the
-    six history appends.
+    The rows (bounded by the grid size) are computed once, for the six history appends
+    and the caller.
     """
-    rows = run_batch(spark, typed, teams, team_list, grid).persist()
+    shared_root(spark)  # checkpoints need their folder
+    rows = run_batch(spark, typed, teams, team_list, grid).checkpoint()
     append_batch(spark, rows, root)
     return rows

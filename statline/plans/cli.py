@@ -20,7 +20,7 @@ def _inputs(spark: SparkSession, args) -> tuple[DataFrame, DataFrame]:
     from statline.sources import csv
 
     if args.format == "csv":
-        return csv.read_teams_csv(spark, args.teams), csv.read_games_csv(spark, args.games)
+        return csv.read_teams_csv(spark, args.teams), csv.read_games_csv(spark, args.games, multiline=not args.single_lines)
     return spark.read.parquet(args.teams), spark.read.parquet(args.games)
 
 
@@ -37,6 +37,7 @@ def parser() -> argparse.ArgumentParser:
         s.add_argument("--teams", required=True, help="team list file or folder")
         s.add_argument("--games", required=True, help="scores file or folder")
         s.add_argument("--format", choices=["csv", "parquet"], default="csv")
+        s.add_argument("--single-lines", action="store_true", help="no field holds a line break: large files are read by many tasks")
     rebuild = sub.choices["rebuild-warehouse"]
     rebuild.add_argument("--database", required=True)
     rebuild.add_argument("--location", required=True, help="folder of the warehouse database")

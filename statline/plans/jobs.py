@@ -525,14 +525,14 @@ ACCOUNT_COLUMN_TYPES = "user VARCHAR(255)"
 def export_accounts_jdbc(spark: SparkSession, folder: str, url: str = EMBEDDED_DB_URL, table: str = "ACCOUNTS") -> DataFrame:
     """Bulk-write the accounts into a database table (replacing it) and read it back."""
     jdbc.jdbc_write(load_table(spark, folder, "accounts"), url, table, column_types=ACCOUNT_COLUMN_TYPES)
-    return jdbc.jdbc_read(spark, url, table, predicates=jdbc.key_range_predicates("user", list("dhlptx")))
+    return jdbc.jdbc_read(spark, url, table, predicates=jdbc.key_range_predicates(spark, url, "user", list("dhlptx")))
 
 
 def admin_accounts(spark: SparkSession, url: str, table: str) -> DataFrame:
     """Administrators of a database accounts table, by user name, read in parallel key ranges."""
     from pyspark.sql import functions as F
 
-    accounts = jdbc.jdbc_read(spark, url, table, predicates=jdbc.key_range_predicates("user", list("dhlptx")))
+    accounts = jdbc.jdbc_read(spark, url, table, predicates=jdbc.key_range_predicates(spark, url, "user", list("dhlptx")))
     return accounts.where(F.col("admin")).select("user", "admin").orderBy("user")
 
 

@@ -94,3 +94,10 @@ def test_damaged_members(spark):
     assert [(r.archive_name, r.problem) for r in problems] == [("scores.zip", "damaged member")]
     listed = {(r.archive_name, r.member_name) for r in archives.archive_members(df).collect()}
     assert listed == {("other.zip", "game_scores.csv"), ("scores.zip", "stadium_list.csv")}
+
+
+def test_key_ranges_use_the_database_quoting(spark):
+    from statline.sources import jdbc
+
+    assert jdbc.key_range_predicates(spark, "jdbc:mysql://h/d", "user", ["m"])[1] == "`user` < 'm'"
+    assert jdbc.key_range_predicates(spark, "jdbc:derby:memory:x", "user", ["m"])[2] == "\"user\" >= 'm'"
