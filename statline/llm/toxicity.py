@@ -71,7 +71,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(texts: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", rows_per_class: int = 3500, fairness: float = 1.0) -> Model:
+def fit(texts: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", rows_per_class: int = 2500, fairness: float = 1.0) -> Model:
     """Fit on at most ``rows_per_class`` labelled rows of each class, with ``fairness`` as weight of the pairing term.
 
     Rows with a NULL label are left out. Without rows of both classes, all scores are the
