@@ -2,6 +2,7 @@ import hashlib
 import itertools
 import re
 
+import numpy as np
 import pytest
 from corpus import SCHEMA, documents
 from pyspark.sql import functions as F
@@ -36,6 +37,19 @@ def test_groups_equal_all_pairs(spark, seed):
     assert got == expected_groups(rows)
 
 
+def test_only_equal_related_entries_settle_an_entry():
+    rng = np.random.default_rng(3)
+    # Sets that share nothing: no two entries have the same related entry.
+    grams = np.sort(rng.integers(0, 1 << 63, (4000, 30)).astype(np.uint64), axis=1).ravel()
+    _, _, related = similarity._index(grams, np.arange(0, len(grams) + 1, 30), np.zeros(0, np.uint64), neighbourhoods=False)
+    related = related[related > 0]
+    assert len(np.unique(related)) == len(related) > 4000
+    # In one bucket they settle nothing, but would if only few of their bits were kept.
+    bucket = np.zeros(len(related), np.int64)
+    assert not similarity._settled(bucket, related).any()
+    assert similarity._settled(bucket, related & np.uint64(15) | np.uint64(16)).all()
+
+
 def test_repeats_equal_a_scan_in_order(spark):
     rows = documents(3)
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in repeats.remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()}
