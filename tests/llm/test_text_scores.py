@@ -80,3 +80,9 @@ def test_page_text(spark):
     got = {r.page_id: r.text for r in pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[0] == got[3] == "T & x\nOne bold text that runs on for a while\nTwo lines"
     assert (got[8], got[9], got[10]) == ("", "plain & simple", "only this")
+
+
+@pytest.mark.parametrize("icon", ["<svg/>", "<svg class='i' />", "<svg-icon name=x></svg-icon>", "<select-box>", "<svg><text>no</text></svg>", "<svg a='/'>no</svg>"])
+def test_icons_do_not_swallow_the_page(icon):
+    found = pages.blocks(f"<article><p>Before {icon}</p><p>After</p></article>")
+    assert [b[1] for b in found] == ["Before", "After"]
