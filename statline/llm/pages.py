@@ -41,19 +41,62 @@ _MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side|menu|nav\w*|breadcrumbs?|footer|masthead|header|comments?|replies|disqus|respond"
     r"|notices?|cookies?|consent|alert|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|widget|hidden|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
 
+# Marks of boxes that can hold more text than a short article.
+_BOXES = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|comments?|replies|disqus|respond|notices?|cookies?|consent|alert|popup|modal|overlay"
+    r"|newsletter|subscribe|signup|login|share|sharing|related|recommended|hidden)(?:$|[\s_-])", re.I)
+# Names that tell what an element has around or beside it.
+_LAYOUT = re.compile(r"(?:(?<=[\s_-])|^)(?:has|no|with)[_-]\S*", re.I)
+
+
+def _yielding(found: list[tuple[str, str, int, bool, int, int]], marks: list[tuple[int, bool]], articles: list[int], headlines: set[int]) -> set[int]:
+    """The marked elements that are not to be left out, as they hold the article.
+
+    That is the longest article or main element, if the text outside all marks is not
+    longer. Without one, an element with most of the page's running text holds it; a box
+    only if the page's headline is there too.
+    """
+    inside, written = [0] * len(marks), [0] * len(articles)
+    for _, text, links, kept, mark, article in found:
+        if kept:
+            value = max(0, len(text) - 2 * links)
+            inside[mark] += value
+            if mark == articles[article]:
+                written[article] += value
+    longest = max(range(1, len(articles)), key=written.__getitem__, default=0)
+    out = {0}
+    if longest and written[longest] and written[longest] >= inside[0] - written[longest] * (articles[longest] == 0):
+        mark = articles[longest]
+        while mark:
+            out.add(mark)
+            mark = marks[mark][0]
+        return out
+    total = sum(inside)
+    for mark in range(len(marks) - 1, 0, -1):  # inner elements come after outer ones
+        outer, box = marks[mark]
+        if 2 * inside[mark] > total and (mark in headlines or not box):
+            out.add(mark)
+            inside[outer] += inside[mark]
+            if mark in headlines:
+                headlines.add(outer)
+    return out
+
 
 def blocks(page: str) -> list[tuple[str, str, int, bool]]:
     """The text blocks of a page: container path, text, characters inside links, and whether it may be article text."""
-    out: list[tuple[str, str, int, bool]] = []
-    # Open elements: tag, path down to it, kept or left out.
-    stack: list[tuple[str, str, bool]] = [("", "", True)]
+    out: list[tuple[str, str, int, bool, int, int]] = []
+    # Open elements: tag, path down to it, kept or left out, innermost marked element and article.
+    stack: list[tuple[str, str, bool, int, int]] = [("", "", True, 0, 0)]
+    # Marked elements, each with the one around it and whether it is a box; the innermost
+    # marked element of each article, and of headlines.
+    marks, articles, headlines = [(0, False)], [0], set()
     text: list[str] = []
     at = links = inside = 0
 
     def close() -> None:
         nonlocal links
         if joined := " ".join(unescape("".join(text)).split()):
-            out.append((stack[-1][1], joined, links, stack[-1][2]))
+            out.append((stack[-1][1], joined, links, *stack[-1][2:]))
         text.clear()
         links = 0
 
@@ -91,15 +134,29 @@ def blocks(page: str) -> list[tuple[str, str, int, bool]]:
             if tag in VOID:
                 continue
             names = " ".join(value.strip("\"'") for _, value in _ATTRIBUTE.findall(m[4])) if m[4] else ""
-            _, path, kept = stack[-1]
+            _, path, kept, mark, article = stack[-1]
             # An article's own header holds its title.
-            kept = kept and tag not in LEFT_OUT and not (tag == "header" and "/article" not in path) and not (names and tag not in ("html", "body") and _MARKS.search(names))
+            kept = kept and tag not in LEFT_OUT and not (tag == "header" and "/article" not in path)
+            marked = names and tag not in ("html", "body") and _MARKS.search(names) and _MARKS.search(own := _LAYOUT.sub("", names))
+            if marked:
+                marks.append((mark, bool(_BOXES.search(own))))
+                mark = len(marks) - 1
+            if tag == "main" or tag == "article" and not marked:
+                articles.append(mark)
+                article = len(articles) - 1
+            elif tag == "h1":
+                headlines.add(mark)
             if tag in CONTAINERS:
                 path += "/" + ".".join([tag, *sorted(re.sub(r"\d+", "", names).split())])
-            stack.append((tag, path, kept))
+            stack.append((tag, path, kept, mark, article))
     text.append(page[at:])
     close()
-    return out
+    yielding = _yielding(out, marks, articles, headlines) if len(marks) > 1 else {0}
+    # Whether a marked element, with all around it, is part of the article's surroundings.
+    free = [True]
+    for mark, (outer, _) in enumerate(marks[1:], 1):
+        free.append(free[outer] and mark in yielding)
+    return [(path, joined, links, kept and free[mark]) for path, joined, links, kept, mark, _ in out]
 
 
 def best_container(found: list[tuple[str, str, int, bool]]) -> tuple[str, float]:

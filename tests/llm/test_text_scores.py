@@ -86,3 +86,16 @@ def test_page_text(spark):
 def test_icons_do_not_swallow_the_page(icon):
     found = pages.blocks(f"<article><p>Before {icon}</p><p>After</p></article>")
     assert [b[1] for b in found] == ["Before", "After"]
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<div class='content has-sidebar'><article><p>The article.</p></article></div>", "The article."),
+    ("<main class=no-sidebar><p>The article.</p></main>", "The article."),
+    ("<div class='sidebar-left'><article><p>The article.</p></article><div class=sidebar>Other things</div></div>", "The article."),
+    ("<div class='page header-fixed'><h1>Title</h1><p>The article.</p><div class=menu>Other</div></div>", "Title\nThe article."),
+    ("<article><p>Short.</p></article><div class=comments><p>A much longer comment of a reader</p></div>", "Short."),
+    ("<div><p>Short.</p></div><div class=cookies><p>A much longer notice about cookies</p></div>", "Short."),
+    ("<article></article><div class=ad>Buy this</div>", ""),
+])
+def test_marks_leave_the_article_in(page, text):
+    assert pages.main_text(pages.blocks(f"<html><body>{page}</body></html>"), None) == text
