@@ -1,7 +1,9 @@
 """Main text of web pages, found by consensus among the pages of a host.
 
-Each page scores its containers by how much running text they hold outside links, and
-votes for the best one's path of tags and classes, generalised by leaving out digits. The
+Each page scores its containers by how much running text they hold outside links. From
+the best one it climbs to the article around it, so that title, introduction and smaller
+sections come along, and votes for that path of tags and classes, generalised by leaving
+out digits. The
 path with the most votes on a host wins, and every page of the host is read again there.
 A page that lacks the winning path, or has no text in it, uses its own best container.
 
@@ -147,7 +149,7 @@ def blocks(page: str) -> list[tuple[str, str, int, bool]]:
             elif tag == "h1":
                 headlines.add(mark)
             if tag in CONTAINERS:
-                path += "/" + ".".join([tag, *sorted(re.sub(r"\d+", "", names).split())])
+                path += "/" + ".".join([tag, *sorted(re.sub(r"[\d/]+", "", names).split())])
             stack.append((tag, path, kept, mark, article))
     text.append(page[at:])
     close()
@@ -159,8 +161,28 @@ def blocks(page: str) -> list[tuple[str, str, int, bool]]:
     return [(path, joined, links, kept and free[mark]) for path, joined, links, kept, mark, _ in out]
 
 
+def whole_article(found: list[tuple[str, str, int, bool]], path: str) -> str:
+    """The path of the nearest article or main element around ``path``.
+
+    Without one, the highest container up to which each one adds more text than links.
+    """
+    parts = path.split("/")
+    for i in range(len(parts), 1, -1):
+        if parts[i - 1].split(".")[0] in ("article", "main"):
+            return "/".join(parts[:i])
+    best = path
+    while path:
+        path = path.rpartition("/")[0]
+        added = [(len(text), links) for at, text, links, kept in found if kept and (at + "/").startswith(path + "/") and not (at + "/").startswith(best + "/")]
+        if added:
+            if 2 * sum(links for _, links in added) >= sum(length for length, _ in added):
+                break
+            best = path
+    return best
+
+
 def best_container(found: list[tuple[str, str, int, bool]]) -> tuple[str, float]:
-    """The path whose own blocks hold the most running text, with that score."""
+    """The article around the path whose own blocks hold the most running text, with that path's score."""
     scores: dict[str, float] = defaultdict(float)
     for path, text, links, kept in found:
         if kept:
@@ -169,7 +191,8 @@ def best_container(found: list[tuple[str, str, int, bool]]) -> tuple[str, float]
             while path and value >= 1:
                 scores[path] += value
                 path, value = path.rpartition("/")[0], value * 0.6
-    return max(scores.items(), key=lambda s: (s[1], s[0]), default=("", 0.0))
+    path, score = max(scores.items(), key=lambda s: (s[1], s[0]), default=("", 0.0))
+    return whole_article(found, path), score
 
 
 def main_text(found: list[tuple[str, str, int, bool]], path: str | None) -> str:

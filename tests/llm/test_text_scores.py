@@ -99,3 +99,15 @@ def test_icons_do_not_swallow_the_page(icon):
 ])
 def test_marks_leave_the_article_in(page, text):
     assert pages.main_text(pages.blocks(f"<html><body>{page}</body></html>"), None) == text
+
+
+@pytest.mark.parametrize("page", [
+    "<article><h1>Title</h1><p>Intro</p><div class=body><p>{}</p></div><section><p>End</p></section></article><div>Other</div>",
+    "<main><h1>Title</h1><p>Intro</p><div class=body><p>{}</p></div><section><p>End</p></section></main>",
+    "<ul><li><a href=/>Another page of the site</a></ul><div><h1>Title</h1><p>Intro</p><div class=w-1/2><p>{}</p></div><div><p>End</p></div></div>",
+])
+def test_title_and_small_sections_belong_to_the_article(spark, page):
+    long = "A long text that runs on. " * 20
+    rows = [(i, f"http://h/{i}", f"<html><body>{page.format(long)}</body></html>") for i in range(3)]
+    got = pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in got} == {f"Title\nIntro\n{long.strip()}\nEnd"}
