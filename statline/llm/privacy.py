@@ -2,7 +2,7 @@
 
 Found are e-mail and network addresses, phone, card, account and social-security numbers,
 access keys, and names of people (known given names, and what follows them or a form of
-address). A keyed hash draws each surrogate, so the same value gets the same surrogate
+address; further mentions of such a family name in the document count too). A keyed hash draws each surrogate, so the same value gets the same surrogate
 in every document. Surrogates keep a value's length, punctuation, case and script; card
 numbers keep a valid check digit, given names their gender. A surrogate that another value
 has already, or that is a real value of the corpus, is drawn again, so distinct values
@@ -14,24 +14,36 @@ changed alike; all other columns are kept. An empty table gives an empty result.
 
 from __future__ import annotations
 
+import hashlib
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statline.llm.names import AMBIGUOUS, GIVEN_NAMES
 from statline.llm.staging import staged
 
-# Given names by script and gender; each is replaced by another of its own list.
-GIVEN_NAMES = (
-    ("Anna", "Barbara", "Catherine", "Charlotte", "Elizabeth", "Emily", "Hannah", "Jennifer", "Julia", "Margaret", "Patricia", "Sophie", "Susan", "Victoria"),
-    ("Andrew", "Benjamin", "Charles", "Christopher", "Daniel", "Edward", "George", "Matthew", "Michael", "Nicholas", "Richard", "Robert", "Thomas", "William"),
-    ("Анна", "Дарья", "Екатерина", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Светлана", "Татьяна"),
-    ("Александр", "Алексей", "Дмитрий", "Иван", "Михаил", "Николай", "Павел", "Пётр", "Сергей", "Юрий"),
-    ("Αικατερίνη", "Βασιλική", "Ελένη", "Μαρία", "Σοφία"),
-    ("Γεώργιος", "Δημήτριος", "Ιωάννης", "Κωνσταντίνος", "Νικόλαος"),
-)
 # Forms of address that a family name follows.
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "господин", "госпожа", "κύριος", "κυρία")
 
-_GIVEN = "|".join(name for names in GIVEN_NAMES for name in names)
+# Particles of family names, which alone are none.
+PARTICLES = ("Al", "Am", "Da", "De", "Del", "Den", "Der", "Des", "Di", "Die", "Do", "Dos", "Du", "El", "La", "Las", "Le", "Les", "Los", "The", "Van", "Vom", "Von", "Zu", "Zum", "Zur")
+
+
+def _any_of(words: set[str]) -> str:
+    """A pattern of all ``words`` that looks at each letter once."""
+    heads: dict[str, set[str]] = {}
+    for word in words - {""}:
+        heads.setdefault(word[0], set()).add(word[1:])
+    rest = "|".join(head + _any_of(tails) for head, tails in sorted(heads.items()))
+    return f"(?:{rest}){'?' * ('' in words)}" if rest else ""
+
+
+_NAMES = {name for names in GIVEN_NAMES for name in names}
+_GIVEN, _CLEAR, _UNCLEAR = _any_of(_NAMES), _any_of(_NAMES - AMBIGUOUS), _any_of(set(AMBIGUOUS))
+_TITLE = rf"(?:{'|'.join(TITLES)})\.?"
+# A capitalised word without the 's of a possessive.
+_NAME = r"\p{Lu}\p{L}*(?:['’-](?!s(?!\p{L}))\p{L}+)*(?<=\p{Ll})"
 _BYTE = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _ALONE, _ENDS = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 # Kinds of personal data and their patterns; where two match, the first counts.
@@ -44,11 +56,13 @@ KINDS = {
     "phone": rf"(?:\+\d{{1,3}}[ .-]?|(?<![\p{{L}}\p{{N}}+]))(?:\(\d{{2,4}}\)[ .-]?|\d{{2,4}}[ .-])\d{{3,4}}[ .-]\d{{3,4}}{_ENDS}",
     "number": rf"{_ALONE}\d{{3}}-\d{{2}}-\d{{4}}{_ENDS}",
     "account": rf"{_ALONE}[A-Z]{{2}}\d{{2}}[A-Z0-9]{{4}}\d{{7}}[A-Z0-9]{{0,16}}{_ENDS}",
-    "given": rf"{_ALONE}(?=\p{{Lu}})(?:{_GIVEN}){_ENDS}",
-    "family": rf"{_ALONE}(?=\p{{Lu}})(?:(?<=\. )(?<=(?:{'|'.join(TITLES)})\. )|(?<=\p{{L}} )(?<=(?:{'|'.join(TITLES)}|{_GIVEN}) ))\p{{Lu}}[\p{{L}}'’-]*\p{{Ll}}",
+    "given": rf"{_ALONE}(?=\p{{Lu}})(?:{_CLEAR}{_ENDS}|{_UNCLEAR}(?= {_NAME}))",
+    # Behind a form of address, a given name or both, perhaps with an initial.
+    "family": rf"{_ALONE}(?=\p{{Lu}})(?<=[\p{{L}}.] )(?<={_TITLE} |(?:{_GIVEN}|{_TITLE} \p{{Lu}}\p{{L}}{{1,20}})(?: \p{{Lu}}\.)? ){_NAME}",
 }
 # No value begins inside a word; testing that first spares most places the rest.
-PATTERN = _ALONE + "(?:" + "|".join(f"(?:{p})" for p in KINDS.values()) + ")"
+_BEGIN = _ALONE + "(?:" + "|".join(f"(?:{p})" for p in KINDS.values())
+PATTERN = _BEGIN + ")"
 
 _DIGITS, _LATIN = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 # Letters that stand for those of a value, by script.
@@ -62,8 +76,9 @@ def _pick(letters: str, number: Column) -> Column:
 def kind_of(value: Column) -> Column:
     """The kind of a found value, judged by its own form."""
     kinds = F.lit("family")
-    for kind in reversed([k for k in KINDS if k != "family"]):
-        kinds = F.when(value.rlike(f"^(?:{KINDS[kind]})$"), F.lit(kind)).otherwise(kinds)
+    for kind, pattern in reversed((KINDS | {"given": _GIVEN}).items()):
+        if kind != "family":
+            kinds = F.when(value.rlike(f"^(?:{pattern})$"), F.lit(kind)).otherwise(kinds)
     return kinds
 
 
@@ -93,28 +108,41 @@ def surrogate(secret: str, attempt: int) -> Column:
     card = F.concat(F.substring(alike(F.lit(1)), F.lit(1), F.char_length(value) - 1), check.cast("string"))
     address = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (byte(i) % 254 + 1).cast("string")), ".")
     hexadecimal = F.substring(drawn, F.lit(1), F.char_length(value))
-    # A shift of its whole list, the same for all its names, keeps given names distinct.
-    given = value
-    for names in GIVEN_NAMES:
-        listed = F.array(*map(F.lit, names))
-        shift = F.conv(F.substring(F.sha2(F.concat_ws("\0", F.lit(secret), F.lit(names[0])), 256), 1, 4), 16, 10).cast("int") % (len(names) - 1) + 1
-        place = F.array_position(listed, value).cast("int")
-        given = F.when(place > 0, F.get(listed, (place - 1 + shift) % len(names))).otherwise(given)
     domain = F.concat(F.lit("@mail"), byte(F.lit(62)).cast("string"), F.lit(".example."), F.get(F.array(*map(F.lit, ("com", "org", "net"))), byte(F.lit(63)) % 3))
     local = F.array_join(F.transform(F.sequence(F.lit(0), kept("^[^@]*") - 1), like), "")
     return (
         F.when(kind == "email", F.concat(local, domain)).when(kind == "address", address)
         .when(kind == "secret", F.when(value == F.lower(value), hexadecimal).otherwise(F.upper(hexadecimal)))
-        .when(kind == "card", card).when(kind == "given", given)
+        .when(kind == "card", card)
         .when(kind == "phone", alike(kept(r"^\+\d{1,3}(?=\D)"))).when(kind == "key", alike(F.lit(4))).when(kind == "account", alike(F.lit(2)))
         .otherwise(alike(F.lit(0)))
     )
 
 
+def given_surrogates(secret: str) -> dict[str, str]:
+    """Another name of its own list for each given name.
+
+    A shift of the whole list, the same for all its names, keeps them distinct.
+    """
+    out = {}
+    for names in GIVEN_NAMES:
+        shift = int(hashlib.sha256(f"{secret}\0{names[0]}".encode()).hexdigest()[:4], 16) % (len(names) - 1) + 1
+        out.update(zip(names, names[shift:] + names[:shift]))
+    return out
+
+
+def further_mentions(found: Column) -> Column:
+    """A pattern of the names among the found values that the general one misses elsewhere; '' if there are none."""
+    names = F.filter(F.array_distinct(found), lambda v: v.rlike(f"^{_NAME}$") & ~v.rlike(f"^{_CLEAR}$") & ~v.isin(*PARTICLES))
+    # Longer names first, as one may begin with another.
+    return F.array_join(F.array_sort(names, lambda a, b: F.char_length(b) - F.char_length(a)), "|")
+
+
 def surrogates(values: DataFrame, secret: str) -> DataFrame:
     """A surrogate for every ``value``: distinct, and none of them a value itself."""
     values = staged(values.select("value").distinct().withColumn("kind", kind_of(F.col("value"))), "values")
-    done = values.where("kind = 'given'").withColumn("surrogate", surrogate(secret, 0))
+    given = values.sparkSession.range(1).select(F.explode(F.from_json(F.lit(json.dumps(given_surrogates(secret))), "map<string,string>")).alias("value", "surrogate"))
+    done = values.where("kind = 'given'").join(F.broadcast(given), "value").select("value", "kind", "surrogate")
     left, attempt = values.where("kind <> 'given'"), 0
     while True:
         drawn = staged(left.withColumn("surrogate", surrogate(secret, attempt)), "drawn")
@@ -136,11 +164,13 @@ def replace(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
     searched = staged(searched.withColumn(own, F.when(F.size(found) > 0, F.sha2(text, 256))), "searched")
     # Equal texts are changed once.
     touched = searched.where(F.col(own).isNotNull()).groupBy(F.col(own).alias("same")).agg(F.first(text).alias("text"), F.first(found).alias("found"))
-    touched = staged(touched, "touched")
+    touched = touched.withColumn("names", further_mentions(F.col("found")))
+    pattern = F.when(F.col("names") == "", F.lit(PATTERN)).otherwise(F.concat(F.lit(_BEGIN + "|(?:"), "names", F.lit(f"){_ENDS})")))
+    touched = staged(touched.withColumn("found", F.when(F.col("names") == "", F.col("found")).otherwise(F.regexp_extract_all("text", pattern, F.lit(0)))), "touched")
     mapping = surrogates(touched.select(F.explode("found").alias("value")), secret)
     placed = touched.select("same", F.posexplode("found").alias("place", "value")).join(mapping, "value")
     drawn = placed.groupBy("same").agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("drawn"))
-    between = F.split("text", PATTERN, -1)
+    between = F.split("text", pattern, -1)
     joined = F.array_join(F.flatten(F.zip_with(between, "drawn", lambda part, new: F.array(part, F.coalesce(new["surrogate"], F.lit(""))))), "")
     changed = touched.join(drawn, "same").select("same", joined.alias(new))
     renewed = searched.where(F.col(own).isNotNull()).join(changed, F.col(own) == F.col("same")).withColumn(text, F.col(new))
