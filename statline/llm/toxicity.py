@@ -34,6 +34,8 @@ IDENTITY_TERMS = (
 )
 # Lengths, in bytes, of the word beginnings used beside whole words.
 BEGINNINGS = (4, 5, 6)
+# Texts that score this or more are called toxic.
+TOXIC = 0.3
 
 
 @dataclass(frozen=True)
@@ -184,4 +186,4 @@ def score_documents(spark, folder: str) -> DataFrame:
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     held_out = sampling.fold("doc_id", 4) == 2
     scored = score(docs, fit(docs, labels.where(~held_out)), output="score")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
