@@ -9,7 +9,8 @@ island is left or nothing improves.
 
 A NULL or empty text is one end token. A document longer than a sequence is cut into full
 sequences, and only its first piece may be shorter; these full pieces need no packing.
-Repeated rows are packed once each if their keys differ. An empty table gives no pieces.
+Repeated rows are packed once each, and so are documents whose key is NULL: pieces are told
+apart by an identity of their own. An empty table gives no pieces.
 """
 
 from __future__ import annotations
@@ -87,7 +88,10 @@ class Encoder:
 
 
 def cut(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", capacity: int = 1024) -> DataFrame:
-    """The pieces of every document: number, first token, length and CRC-32 of the ids."""
+    """The pieces of every document: number, first token, length and CRC-32 of the ids.
+
+    ``piece_id`` tells the pieces of all documents apart; store them before they are packed.
+    """
 
     def rows(batches):
         encode = Encoder(tokenizer, SPECIAL)
@@ -104,7 +108,7 @@ def cut(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text"
             yield pa.RecordBatch.from_arrays([b.column(key).take(pa.array(of)), *columns], names=[key, "piece", "start", "length", "ids_crc32"])
 
     docs = docs.select(key, text)
-    return docs.mapInArrow(rows, f"`{key}` {docs.schema[key].dataType.simpleString()}, {PIECES}")
+    return docs.mapInArrow(rows, f"`{key}` {docs.schema[key].dataType.simpleString()}, {PIECES}").withColumn("piece_id", F.monotonically_increasing_id())
 
 
 def best_fit(sizes: list[int], items: list[int], capacity: int, bins: list[list[int]] | None = None) -> list[list[int]]:
@@ -173,8 +177,8 @@ def pack(pieces: DataFrame, key: str = "doc_id", capacity: int = 1024, island: i
     ``island`` is the number of pieces evolved together. Each era's islands are drawn
     by a hash of the piece, so no source or length gathers in one of them.
     """
-    identity = [key, "piece"]
-    at = pieces.where(F.col("length") == capacity).select(*identity, F.concat_ws(":", F.lit("full"), F.xxhash64(*identity), *identity).alias("sequence"), F.lit(0).cast("long").alias("offset"))
+    identity = [key, "piece", "piece_id"]
+    at = pieces.where(F.col("length") == capacity).select("piece_id", F.concat_ws(":", F.lit("full"), "piece_id").alias("sequence"), F.lit(0).cast("long").alias("offset"))
     loose = pieces.where(F.col("length") < capacity).select(*identity, "length")
     count = loose.count()
     schema = T.StructType([*loose.schema.fields, T.StructField("sequence", T.StringType()), T.StructField("offset", T.LongType()), T.StructField("final", T.BooleanType())])
@@ -183,7 +187,7 @@ def pack(pieces: DataFrame, key: str = "doc_id", capacity: int = 1024, island: i
         last = era == eras - 1 or islands <= 1
 
         def settle(group: tuple, table: pa.Table) -> pa.Table:
-            table = table.sort_by([(key, "ascending"), ("piece", "ascending")])
+            table = table.sort_by([(name, "ascending") for name in identity])
             sizes = table.column("length").to_pylist()
             sequence, offset, final = ([None] * len(sizes) for _ in range(3))
             for i, b in enumerate(evolve(sizes, capacity, seed=era)):
@@ -195,9 +199,10 @@ def pack(pieces: DataFrame, key: str = "doc_id", capacity: int = 1024, island: i
                     final[x] = last or used >= 0.998 * capacity
             return table.select([*identity, "length"]).append_column("sequence", pa.array(sequence, pa.string())).append_column("offset", pa.array(offset, pa.int64())).append_column("final", pa.array(final, pa.bool_()))
 
-        drawn = F.pmod(F.xxhash64(*identity, F.lit(era)), F.lit(max(1, islands))).alias("island")
+        # Without a key, only the identity spreads the pieces.
+        drawn = F.pmod(F.xxhash64(key, "piece", F.when(F.col(key).isNull(), F.col("piece_id")), F.lit(era)), F.lit(max(1, islands))).alias("island")
         done = staged(loose.withColumn("island", drawn).groupBy("island").applyInArrow(settle, schema), "packed")
-        at = at.union(done.where("final").select(*identity, "sequence", "offset"))
+        at = at.union(done.where("final").select("piece_id", "sequence", "offset"))
         if last:
             break
         loose = done.where(~F.col("final")).select(*identity, "length")
@@ -205,7 +210,7 @@ def pack(pieces: DataFrame, key: str = "doc_id", capacity: int = 1024, island: i
         if not left:
             break
         count = left
-    return pieces.join(at, identity).withColumn("sequence_id", F.xxhash64("sequence")).drop("sequence")
+    return pieces.join(at, "piece_id").withColumn("sequence_id", F.xxhash64("sequence")).drop("sequence", "piece_id")
 
 
 def pack_documents(spark, folder: str) -> DataFrame:
