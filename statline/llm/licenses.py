@@ -48,12 +48,12 @@ _TOKEN = re.compile(r"[ \t]*(\(|\)|[A-Za-z0-9][A-Za-z0-9.+-]*)")
 _RANK = {"or": 1, "and": 2, "with": 3}
 
 
-def parse_expression(text: str) -> list[str]:
-    """The longest licence expression at the start of ``text``, in postfix order.
+def parse_expression(text: str, at: int = 0) -> list[str]:
+    """The longest licence expression that begins at place ``at`` of ``text``, in postfix order.
 
     WITH binds closest, then AND, then OR. Empty if there is none.
     """
-    tokens, at, depth, operand = [], 0, 0, True
+    tokens, depth, operand = [], 0, True
     complete = 0
     while m := _TOKEN.match(text, at):
         token = m[1].lower()
@@ -129,7 +129,7 @@ def scan_text(text: str, automaton: ahocorasick.Automaton) -> tuple[int, int | N
             tags += 1
     expressions = []
     if tags:
-        expressions = [e for m in re.finditer(r"(?i)spdx[^a-z0-9]+license[^a-z0-9]+identifier[ \t]*[:=]?", text) if (e := parse_expression(text[m.end() : m.end() + 2000]))]
+        expressions = [e for m in re.finditer(r"(?i)spdx[^a-z0-9]+license[^a-z0-9]+identifier[ \t]*[:=]?", text) if (e := parse_expression(text, m.end()))]
         labels |= {t for e in expressions for t in e if t not in _RANK}
     labels |= base
     score = 1.0 if expressions else 0.9 if base else 0.6 if labels else 0.0

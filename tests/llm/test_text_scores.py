@@ -73,6 +73,12 @@ def test_expression_parser(text, postfix):
     assert licenses.parse_expression(text) == postfix
 
 
+def test_long_expressions_are_read_to_their_end(spark):
+    text = "SPDX-License-Identifier: " + "MIT AND " * 400 + "GPL-3.0-only"
+    row = licenses.scan(spark.createDataFrame([(1, text)], SCHEMA)).first()
+    assert row.labels == "gpl-3.0-only,mit" and row.accepted is False
+
+
 def test_page_text(spark):
     article = "<div class='post-{}'><h1>T &amp; x</h1><p>One  <b>bold</b>\ntext that runs on for a while<p>Two<br>lines<div class=comments><p>me too</div></div>"
     page = "<html><head><title>no</title></head><body><nav><a href=/>Home</a></nav>" + article + "<aside>side</aside><script>'</p>'</script><footer>end</footer></body></html>"
