@@ -33,6 +33,8 @@ U64 = np.uint64
 BITS = 1 << 29
 # Hashes that a task gathers before it sends them.
 GATHERED = 1_000_000
+# Up to this many repeated lines are sent to all tasks; more are joined to the documents.
+SENT = 200_000
 WHITE = b" \t\n\v\f\r"
 
 
@@ -127,22 +129,29 @@ def remove_repeats(docs: DataFrame, long: int = 40, found: int = 5, bits: int =
     """Each document's text without repeated lines: ``doc_id, n_lines, n_dropped, kept``."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     suspects = staged(suspected(docs, long, bits).distinct(), "suspected-lines")
-    repeated = suspects.groupBy("digest").agg(F.count("*").alias("n"), F.max("doc_id").alias("last")).where(F.col("n") >= found)
-    # Stored first, so that Spark knows its size and broadcasts it only if it is small.
-    drops = staged(suspects.join(repeated, "digest").where("doc_id <> last").groupBy("doc_id").agg(F.collect_list("digest").alias("drop")), "dropped-lines")
+    repeated = staged(suspects.groupBy("digest").agg(F.count("*").alias("n"), F.max("doc_id").alias("last")).where(F.col("n") >= found), "repeated-lines")
+    if repeated.count() <= SENT:
+        known = {bytes(r.digest): r["last"] for r in repeated.collect()}
+        docs = docs.withColumn("drop", F.lit(None).cast("array<binary>"))
+    else:
+        known = {}
+        drops = suspects.join(repeated, "digest").where("doc_id <> last").groupBy("doc_id").agg(F.collect_list("digest").alias("drop"))
+        docs = docs.join(drops, "doc_id", "left")
+    sent = docs.sparkSession.sparkContext.broadcast(known)
 
     def rows(batches):
+        last = sent.value
         for b in words.slices(batches):
             kept, all_lines, dropped = [], [], []
-            for text, drop in zip(b.column("text").cast(pa.binary()).to_pylist(), b.column("drop").to_pylist()):
+            for key, text, drop in zip(b.column("doc_id").to_pylist(), b.column("text").cast(pa.binary()).to_pylist(), b.column("drop").to_pylist()):
                 lines, drop = (text or b"").split(b"\n"), set(drop or ())
-                stay = [line for line, d in zip(lines, digests(text, long)) if d not in drop] if drop else lines
+                stay = [line for line, d in zip(lines, digests(text, long)) if key is None or (d not in drop and last.get(d, key) == key)]
                 kept.append(b"\n".join(stay).decode())
                 all_lines.append(len(lines))
                 dropped.append(len(lines) - len(stay))
             yield pa.record_batch([b.column("doc_id"), pa.array(all_lines, pa.int64()), pa.array(dropped, pa.int64()), pa.array(kept, pa.string())], ["doc_id", "n_lines", "n_dropped", "kept"])
 
-    return docs.join(drops, "doc_id", "left").mapInArrow(rows, "doc_id long, n_lines long, n_dropped long, kept string")
+    return docs.select("doc_id", "text", "drop").mapInArrow(rows, "doc_id long, n_lines long, n_dropped long, kept string")
 
 
 def deduplicate_documents(spark, folder: str) -> DataFrame:

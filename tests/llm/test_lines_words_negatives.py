@@ -25,7 +25,7 @@ def expected_lines(rows, long, found):
     return sorted(out, key=repr)
 
 
-def test_lines_equal_a_count_of_all(spark):
+def test_lines_equal_a_count_of_all(spark, monkeypatch):
     rng = random.Random(3)
     common = [f"Line {i} É" + "x" * rng.randrange(4, 14) for i in range(12)]
     rows = [(0, None), (1, ""), (2, "\n\n"), (None, "\n".join(common))]
@@ -38,6 +38,8 @@ def test_lines_equal_a_count_of_all(spark):
     assert sorted(map(tuple, lines.remove_repeats(docs, long=15).collect()), key=repr) == want
     # A filter that is far too small sends more lines to the count, with the same result.
     assert sorted(map(tuple, lines.remove_repeats(docs, long=15, bits=64 * 8).collect()), key=repr) == want
+    monkeypatch.setattr(lines, "SENT", 0)  # joined instead of sent
+    assert sorted(map(tuple, lines.remove_repeats(docs, long=15).collect()), key=repr) == want
 
 
 def test_repeated_rows_are_one_document(spark):
