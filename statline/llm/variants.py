@@ -34,7 +34,7 @@ from statline.llm.staging import staged
 U64 = np.uint64
 LETTERS = "A-Za-zÀ-ÿ"
 # Number of parts, by the number of places in which vectors may differ.
-PARTS = {1: 5, 2: 8}
+PARTS = {1: 4, 2: 7}
 # Distinct words that a task counts before it sends them.
 COUNTED = 300_000
 # How many times as frequent a word's form must be.
@@ -84,38 +84,45 @@ def signatures(letters: list[str], differ: int) -> np.ndarray:
 def _near_letters(vectors: DataFrame) -> DataFrame:
     """Pairs of letter vectors that may differ as near words do: ``few, many``, in order of size."""
 
-    def rows(batches):
-        for b in batches:
-            letters = b.column("letters").to_pylist()
-            size = np.array([len(x) for x in letters]).astype(U64)
-            equal, next_to = signatures(letters, 2), signatures(letters, 1)
-            # A vector meets those of its own size, of the next size and of the size before.
-            for signed, at, role in ((equal, size, 0), (next_to, size + U64(1), 1), (next_to, size, 2)):
-                signed = words.mix(signed ^ words.mix(at * U64(2) + U64(role > 0))[:, None])
-                yield pa.record_batch([pa.array(signed.ravel().view(np.int64)), b.column("letters").take(pa.array(np.repeat(np.arange(len(letters)), signed.shape[1]))), pa.array(np.full(signed.size, role, np.int8))], ["signature", "letters", "role"])
-
-    signed = staged(vectors.mapInArrow(rows, "signature long, letters string, role byte"), "signatures")
-    few = signed.where("role < 2").select("signature", F.col("letters").alias("few"))
-    many = signed.where("role <> 1").select("signature", F.col("letters").alias("many"))
-    in_order = (F.char_length("few") < F.char_length("many")) | (F.col("few") < F.col("many"))
-    return few.join(many, "signature").where(in_order & (F.levenshtein("few", "many", 2) >= 0)).select("few", "many").distinct()
+    def signed(differ: int, larger: int) -> DataFrame:
+        """Signatures with the size of the vector, or with that of the ``larger`` ones it meets."""
+
+        def rows(batches):
+            for b in batches:
+                letters = b.column("letters").to_pylist()
+                size = np.array([len(x) + larger for x in letters]).astype(U64)
+                own = words.mix(signatures(letters, differ) ^ words.mix(size)[:, None])
+                repeated = b.column("letters").take(pa.array(np.repeat(np.arange(len(letters)), own.shape[1])))
+                yield pa.record_batch([pa.array(own.ravel().view(np.int64)), repeated], ["signature", "letters"])
+
+        return vectors.mapInArrow(rows, "signature long, letters string")
+
+    def meet(few: DataFrame, many: DataFrame, condition) -> DataFrame:
+        pairs = few.withColumnRenamed("letters", "few").join(many.withColumnRenamed("letters", "many"), "signature")
+        return pairs.where(condition & (F.levenshtein("few", "many", 2) >= 0)).select("few", "many")
+
+    equal = signed(2, 0)
+    replaced = meet(equal, equal, F.col("few") < F.col("many"))
+    inserted = meet(signed(1, 1), signed(1, 0), F.char_length("few") < F.char_length("many"))
+    return replaced.union(inserted).distinct()
 
 
 def near_words(counted: DataFrame) -> DataFrame:
-    """Every pair of near words, both ways: ``word, n, other, other_n``."""
-    spelt = staged(counted.select("word", "n", F.array_join(F.array_sort(F.split("word", "")), "").alias("letters")), "words")
+    """Every pair of near words, both ways: ``word, other``."""
+    spelt = staged(counted.select("word", F.array_join(F.array_sort(F.split("word", "")), "").alias("letters")), "words")
     pairs = staged(_near_letters(spelt.select("letters").distinct()), "letter-pairs")
-    size = F.char_length("few")
-    half = F.floor(size / 2).cast("int")
 
-    def halves(side: str, word: str, n: str) -> DataFrame:
-        own = pairs.join(spelt.select(F.col("letters").alias(side), F.col("word").alias(word), F.col("n").alias(n)), side)
-        both = F.array(F.struct(F.lit(0), F.left(word, half)), F.struct(F.lit(1), F.right(word, size - half)))
-        return own.select(F.explode(both).alias("half"), "few", "many", word, n).select(F.xxhash64("half", "few", "many").alias("key"), word, n)
+    def halves(word: str, size, letters: str):
+        """Keys of both halves of a word, cut as in its near word of ``size`` letters."""
+        half = F.floor(size / 2).cast("int")
+        cut = F.array(F.struct(F.lit(0), F.left(word, half)), F.struct(F.lit(1), F.right(word, size - half)))
+        return F.transform(cut, lambda x: F.xxhash64(x, size, letters))
 
-    one, other = halves("few", "word", "n"), halves("many", "other", "other_n")
-    near = staged(one.join(other, "key").where(F.levenshtein("word", "other", 1) == 1).drop("key").distinct(), "near-words")
-    return near.union(near.select("other", "other_n", "word", "n"))
+    one = pairs.join(spelt, pairs.few == spelt.letters).select(F.explode(halves("word", F.char_length("few"), "many")).alias("key"), "word")
+    size = F.char_length("word")
+    other = spelt.select(F.explode(F.concat(halves("word", size, "letters"), halves("word", size - 1, "letters"))).alias("key"), F.col("word").alias("other"))
+    near = staged(one.join(other, "key").where(F.levenshtein("word", "other", 1) == 1).select("word", "other").distinct(), "near-words")
+    return near.union(near.select("other", "word"))
 
 
 def group(docs: DataFrame) -> DataFrame:
@@ -126,7 +133,8 @@ def group(docs: DataFrame) -> DataFrame:
     """
     counted = staged(count_words(docs), "counted-words")
     best = F.min(F.struct((-F.col("other_n")).alias("n"), F.col("other").alias("form")))
-    near = near_words(counted).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
+    near = near_words(counted).join(counted.select(F.col("word").alias("other"), F.col("n").alias("other_n")), "other")
+    near = near.groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     formed = F.when(-F.col("best.n") >= F.col("n") * RATIO, F.col("best"))
     found = counted.join(near, "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), formed.alias("best"))
     found = staged(found.select("word", F.col("best.form").alias("form"), "n", "n_near", (-F.col("best.n")).alias("form_n")), "forms")
