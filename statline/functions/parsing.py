@@ -12,9 +12,9 @@ from pyspark.sql import types as T
 
 from statline.schemas import MEASURE_TYPE
 
-# Optional sign and digits, optionally followed by a point and more digits,
+# Optional sign and digits, optionally followed by a point and any number of digits,
 # with surrounding white space allowed. Group 1 is the integer part.
-INTEGER_TEXT = r"^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$"
+INTEGER_TEXT = r"^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$"
 
 
 def _col(c: str | Column) -> Column:
@@ -22,7 +22,7 @@ def _col(c: str | Column) -> Column:
 
 
 def int_text(c: str | Column) -> Column:
-    """Integer part of a numeric text ('24.7' -> 24, ' 7 ' -> 7).
+    """Integer part of a numeric text ('24.7' and '24.' -> 24, ' 7 ' -> 7).
 
     Anything else (empty, exponent form, junk, values beyond 32 bits) is NULL.
     """

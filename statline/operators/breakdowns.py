@@ -150,8 +150,8 @@ def weather_condition_outcomes(raw_games: DataFrame, conditions: dict[str, tuple
 
 WEATHER_CONDITION_OUTCOMES_SQL = r"""
 WITH scored AS (
-  SELECT TRY_CAST(regexp_extract(score_home, '^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$', 1) AS INTEGER) AS home,
-    TRY_CAST(regexp_extract(score_away, '^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$', 1) AS INTEGER) AS away,
+  SELECT TRY_CAST(regexp_extract(score_home, '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$', 1) AS INTEGER) AS home,
+    TRY_CAST(regexp_extract(score_away, '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$', 1) AS INTEGER) AS away,
     regexp_extract_all(lower(coalesce(weather_detail, '')), '\p{L}+') AS words
   FROM game_scores
 ), named AS (
@@ -728,9 +728,9 @@ NEUTRAL_SITE_OUTCOMES_SQL = INPUTS_SQL + f"""
 SELECT phase, stadium_neutral, {_RATES}
 FROM (SELECT CASE schedule_playoff WHEN 'FALSE' THEN 'regular' WHEN 'TRUE' THEN 'playoff' END AS phase,
         stadium_neutral,
-        TRY_CAST(regexp_extract(schedule_season, '^\\s*([+-]?[0-9]+)(\\.[0-9]+)?\\s*$', 1) AS INTEGER) AS schedule_season,
-        TRY_CAST(regexp_extract(score_home, '^\\s*([+-]?[0-9]+)(\\.[0-9]+)?\\s*$', 1) AS INTEGER) AS score_home,
-        TRY_CAST(regexp_extract(score_away, '^\\s*([+-]?[0-9]+)(\\.[0-9]+)?\\s*$', 1) AS INTEGER) AS score_away
+        TRY_CAST(regexp_extract(schedule_season, '^\\s*([+-]?[0-9]+)(\\.[0-9]*)?\\s*$', 1) AS INTEGER) AS schedule_season,
+        TRY_CAST(regexp_extract(score_home, '^\\s*([+-]?[0-9]+)(\\.[0-9]*)?\\s*$', 1) AS INTEGER) AS score_home,
+        TRY_CAST(regexp_extract(score_away, '^\\s*([+-]?[0-9]+)(\\.[0-9]*)?\\s*$', 1) AS INTEGER) AS score_away
       FROM game_scores) g
 WHERE phase IS NOT NULL AND schedule_season BETWEEN 1966 AND 2021 AND {_PLAYED}
 GROUP BY phase, stadium_neutral

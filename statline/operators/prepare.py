@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statline.functions.parsing import decimal_text, empty_if_null, int_text
@@ -15,7 +15,7 @@ MISSING_DIVISION = "Old"
 
 
 # Raise with every change of how the scores file is typed; stored typed copies carry it.
-TYPING_RULES = 2
+TYPING_RULES = 3
 
 
 def clean_teams(
@@ -52,10 +52,11 @@ def clean_teams(
     )
 
 
-def type_games(raw: DataFrame) -> DataFrame:
+def type_games(raw: DataFrame, *others: str | Column) -> DataFrame:
     """Keep twelve columns of the scores file; season and scores become integers,
-    spread, line and temperature decimal(5,1). No row is dropped."""
+    spread, line and temperature decimal(5,1). No row is dropped. ``others`` are copied."""
     return raw.select(
+        *others,
         "schedule_date",
         int_text("schedule_season").alias("schedule_season"),
         "schedule_week",
@@ -76,10 +77,10 @@ def type_games(raw: DataFrame) -> DataFrame:
 INPUTS_SQL = r"""
 WITH typed AS (
   SELECT schedule_date,
-    TRY_CAST(regexp_extract(schedule_season, '^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$', 1) AS INTEGER) AS schedule_season,
+    TRY_CAST(regexp_extract(schedule_season, '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$', 1) AS INTEGER) AS schedule_season,
     schedule_week, schedule_playoff, team_home,
-    TRY_CAST(regexp_extract(score_home, '^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$', 1) AS INTEGER) AS score_home,
-    TRY_CAST(regexp_extract(score_away, '^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$', 1) AS INTEGER) AS score_away,
+    TRY_CAST(regexp_extract(score_home, '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$', 1) AS INTEGER) AS score_home,
+    TRY_CAST(regexp_extract(score_away, '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$', 1) AS INTEGER) AS score_away,
     team_away, team_favorite_id,
     TRY_CAST(trim(spread_favorite) AS DECIMAL(5,1)) AS spread_favorite,
     TRY_CAST(trim(over_under_line) AS DECIMAL(5,1)) AS over_under_line,
@@ -106,7 +107,7 @@ spread AS (
 ),
 regular AS (
   SELECT home_team_id, score_home, score_away, away_team_id,
-    TRY_CAST(regexp_extract(schedule_week, '^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$', 1) AS INTEGER) AS schedule_week,
+    TRY_CAST(regexp_extract(schedule_week, '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$', 1) AS INTEGER) AS schedule_week,
     schedule_season
   FROM joined WHERE schedule_playoff = 'FALSE'
 ),

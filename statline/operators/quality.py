@@ -155,7 +155,7 @@ _ALL = ", ".join(GAME_COLUMNS)
 DUPLICATE_GAME_ROWS_SQL = f"SELECT {_ALL}, count(*) AS copies FROM game_scores GROUP BY ALL HAVING count(*) > 1"
 DEDUPE_GAME_ROWS_SQL = f"SELECT DISTINCT {_ALL} FROM game_scores"
 
-_INT_RE = r"'^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$'"
+_INT_RE = r"'^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$'"
 
 
 def _profile_sql() -> str:

@@ -1,35 +1,23 @@
 """Every report family over a parameter grid in one job, appended to the histories.
 
-Each family makes one pass over its games: a game row is expanded to the (at most
-a few) grid bands that contain its value plus one population row, and a single
-grouped aggregation yields every band's measures and the population extremes.
+The games are summed once per season and value; all reports of the grid are then
+answered from these totals.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statline.functions.labels import band_label, home_away_label
+from statline.functions.predicates import band_limits
+from statline.operators import summaries
+from statline.plans.history import HISTORY_KEYS, current_epoch_path, to_history_json
 from statline.session import shared_root
-from statline.functions.labels import band_label
-from statline.functions.predicates import (
-    away_favorite_won,
-    away_won,
-    count_if,
-    drawn,
-    favorite_quoted,
-    home_favorite_won,
-    home_won,
-    line_quoted,
-    pct,
-    played,
-    season_between,
-    total_points,
-)
-from statline.operators import breakdowns
-from statline.plans.history import HISTORY_KEYS, to_history_json, current_epoch_path
+
+PHASES = ("regular", "playoff")
 
 
 @dataclass
@@ -46,214 +34,37 @@ class Grid:
     )
 
 
-def _measures(cols: list[str]) -> Column:
-    pairs = []
-    for c in cols:
-        pairs += [F.lit(c), F.col(c).cast("double")]
-    return F.create_map(*pairs)
-
-
-def _row(folder: str, type_stat: Column, cols: list[str]) -> list[Column]:
-    return [F.lit(folder).alias("folder"), type_stat.alias("type_stat"), _measures(cols).alias("measures")]
-
-
-def _bands(spark: SparkSession, value: Column, lo0: float, step: float, width: float, count: int) -> Column:
-    """Indexes i of the bands [lo0 + i*step, lo0 + i*step + width] holding ``value``,
-    plus -1 (the population row)."""
-    v = value.cast("double")
-    eps = 1e-9
-    i_min = F.greatest(F.ceil((v - lo0 - width) / step - eps), F.lit(0)).cast("int")
-    i_max = F.least(F.floor((v - lo0) / step + eps), F.lit(count - 1)).cast("int")
-    inside = F.when(v.isNotNull() & (i_min <= i_max), F.sequence(i_min, i_max)).otherwise(F.array().cast("array<int>"))
-    return F.explode(F.concat(inside, F.array(F.lit(-1))))
-
-
-def _labels(spark: SparkSession, prefix: str, y0: int, y1: int, limits: list[tuple[float, float]]) -> DataFrame:
-    """Band index -> report label; one row per grid band, so its size is the grid's
-    and it is broadcast without a check."""
-    rows = [(i, band_label(prefix, y0, y1, hi, lo)) for i, (hi, lo) in enumerate(limits)]
-    return F.broadcast(spark.createDataFrame(rows, "band int, type_stat string"))
-
-
-def _dec(x: float) -> Column:
-    from decimal import Decimal
-
-    return F.lit(Decimal(repr(float(x))))
-
-
-def _banded(
-    spark: SparkSession,
-    df: DataFrame,
-    value: str,
-    spec: tuple[float, float, float, int],
-    reflect: bool,
-    aggs: list[Column],
-    extremes: list[Column],
-) -> tuple[DataFrame, list[tuple[float, float]]]:
-    """Rows expanded to their bands (plus the population row, band -1) and aggregated
-    per band. Band ``i`` holds values in [lo0 + i*step, lo0 + i*step + width], or the
-    negated interval when ``reflect`` is set; membership is re-checked exactly in
-    decimal arithmetic."""
-    lo0, step, width, count = spec
-    v = -F.col(value) if reflect else F.col(value)
-    expanded = df.select("*", _bands(spark, v, lo0, step, width, count).alias("band"))
-    lo = _dec(lo0) + F.col("band").cast("decimal(12,0)") * _dec(step)
-    member = (v >= lo) & (v <= lo + _dec(width))
-    expanded = expanded.where((F.col("band") == -1) | member)
-    limits = []
-    for i in range(count):
-        lo_i, hi_i = lo0 + i * step, lo0 + i * step + width
-        limits.append((-hi_i, -lo_i) if reflect else (lo_i, hi_i))
-    grouped = expanded.groupBy("band").agg(*aggs, *extremes)
-    return grouped, limits
-
-
-def _population_extremes(grouped: DataFrame, names: list[str]) -> DataFrame:
-    w = Window.partitionBy()
-    out = grouped
-    for n in names:
-        out = out.withColumn(n, F.max(F.when(F.col("band") == -1, F.col(n))).over(w))
-    return out.where(F.col("band") >= 0)
-
-
-def run_batch(spark: SparkSession, typed: DataFrame, teams: DataFrame, team_list: DataFrame, grid: Grid | None = None) -> DataFrame:
-    """All report rows of the grid: folder, type_stat and a map of measures."""
-    from statline.operators import joins
-
-    grid = grid or Grid()
+def requests(spark: SparkSession, team_list: DataFrame, grid: Grid) -> DataFrame:
+    """The reports of the grid, as ``summaries.answer`` takes them."""
     y0, y1 = grid.y0, grid.y1
-    in_range = season_between(y0, y1)
-    parts: list[DataFrame] = []
-
+    rows: list[tuple] = []
     if "homeaway" in grid.families:
-        g = joins.season_games(typed, teams).where(in_range)
-        rates = breakdowns.home_away_rates_by(g, ["phase"])
-        label = F.concat(F.lit(f"GenHAD{y0}{y1}"), F.col("phase"))
-        parts.append(rates.select(*_row("homeaway/all", label, ["total_games", "home_pct", "away_pct", "draw_pct"])))
-
-    if "teams" in grid.families:
-        rec = breakdowns.team_records_all_teams(joins.season_games(typed, teams), team_list, y0, y1)
-        label = F.concat(F.col("team_id"), F.lit(f"HAD{y0}{y1}"), F.col("phase"))
-        parts.append(
-            rec.select(*_row("homeaway/teams", label, ["home_pct", "home_games", "away_pct", "away_games", "draw_pct"]))
-        )
-
-    if "temperature" in grid.families:
-        pop = typed.where(in_range)
-        grouped, limits = _banded(
-            spark,
-            pop,
-            "weather_temperature",
-            grid.temperature,
-            False,
-            [
-                count_if(played()).alias("total_games"),
-                count_if(home_won()).alias("home"),
-                count_if(away_won()).alias("away"),
-                count_if(drawn()).alias("draw"),
-                F.sum("score_home").alias("home_points"),
-                F.sum("score_away").alias("away_points"),
-            ],
-            [
-                F.max("weather_temperature").cast("double").alias("max_temp"),
-                F.min("weather_temperature").cast("double").alias("min_temp"),
-            ],
-        )
-        t = _population_extremes(grouped, ["max_temp", "min_temp"]).where(
-            (F.col("total_games") > 0) & F.col("max_temp").isNotNull()
-        )
-        t = t.select(
-            "band",
-            "total_games",
-            pct(F.col("home"), F.col("total_games")).alias("home_pct"),
-            pct(F.col("away"), F.col("total_games")).alias("away_pct"),
-            pct(F.col("draw"), F.col("total_games")).alias("draw_pct"),
-            F.coalesce("home_points", F.lit(0)).cast("bigint").alias("home_points"),
-            F.coalesce("away_points", F.lit(0)).cast("bigint").alias("away_points"),
-            "max_temp",
-            "min_temp",
-        ).withColumn("mean_points", (F.col("home_points") + F.col("away_points")) / F.col("total_games"))
-        for prefix, folder, cols in [
-            ("TEMP", "temperature", ["total_games", "home_pct", "away_pct", "draw_pct", "max_temp", "min_temp"]),
-            (
-                "TEMPSCORE",
-                "temperaturescore",
-                ["total_games", "home_points", "away_points", "mean_points", "max_temp", "min_temp"],
-            ),
-        ]:
-            labels = _labels(spark, prefix, y0, y1, [(hi, lo) for lo, hi in limits])
-            parts.append(t.join(labels, "band").select(*_row(folder, F.col("type_stat"), cols)))
-
-    if "spreadhits" in grid.families:
-        pop = joins.build_spread(typed, teams).where(in_range)
-        grouped, limits = _banded(
-            spark,
-            pop,
-            "spread_favorite",
-            grid.spread,
-            True,
-            [
-                count_if(played() & favorite_quoted()).alias("total_games"),
-                count_if(home_favorite_won()).alias("home_hits"),
-                count_if(away_favorite_won()).alias("away_hits"),
-            ],
-            [
-                F.min("spread_favorite").cast("double").alias("widest_spread"),
-                F.max("spread_favorite").cast("double").alias("narrowest_spread"),
-            ],
-        )
-        s = _population_extremes(grouped, ["widest_spread", "narrowest_spread"]).where(
-            (F.col("total_games") > 0) & F.col("widest_spread").isNotNull()
-        )
-        s = s.withColumn("hit_pct", pct(F.col("home_hits") + F.col("away_hits"), F.col("total_games")))
-        # Spread limits are entered as positive points k+step and k, then negated.
-        spread_limits = []
-        lo0, step, width, count = grid.spread
+        rows += [("homeaway/all", home_away_label(y0, y1, phase), f"league {phase}", y0, y1, 0.0, 0.0) for phase in PHASES]
+    banded = {
+        "temperature": (grid.temperature, "temperature", [("temperature", "TEMP"), ("temperaturescore", "TEMPSCORE")]),
+        "spreadhits": (grid.spread, "spread", [("spreadhits", "SPREADHITS")]),
+        "overunder": (grid.line, "line", [("overunder", "OVERUNDER")]),
+    }
+    for family in set(grid.families) & set(banded):
+        (low, step, width, count), subject, reports = banded[family]
         for i in range(count):
-            k = lo0 + i * step
-            spread_limits.append((max(-(k + width), -k), min(-(k + width), -k)))
-        labels = _labels(spark, "SPREADHITS", y0, y1, spread_limits)
-        cols = ["total_games", "home_hits", "away_hits", "hit_pct", "widest_spread", "narrowest_spread"]
-        parts.append(s.join(labels, "band").select(*_row("spreadhits", F.col("type_stat"), cols)))
+            ends = [float(low + i * step), float(low + i * step + width)]
+            # Spread limits are given as positive points and stored with a minus sign.
+            hi, lo = band_limits(*[-x for x in ends] if subject == "spread" else ends)
+            rows += [(folder, band_label(prefix, y0, y1, hi, lo), subject, y0, y1, lo, hi) for folder, prefix in reports]
+    found = spark.createDataFrame(rows, summaries.REQUESTS.replace(summaries.LIMIT_TYPE, "double"))
+    if "teams" in grid.families:
+        teams = team_list.select(F.upper(F.trim("team_id")).alias("team")).distinct()
+        each = teams.select("team", F.explode(F.array(*map(F.lit, PHASES))).alias("phase"))
+        label = F.concat("team", F.lit(f"HAD{y0}{y1}"), "phase")
+        found = found.union(each.select(F.lit("homeaway/teams"), label, F.concat("team", F.lit(" "), "phase"), F.lit(y0), F.lit(y1), F.lit(0.0), F.lit(0.0)))
+    return found.select(*[F.col(c).cast(t) for c, t in (x.split() for x in summaries.REQUESTS.split(", "))])
 
-    if "overunder" in grid.families:
-        pop = typed.where(in_range)
-        line = F.col("over_under_line")
-        grouped, limits = _banded(
-            spark,
-            pop,
-            "over_under_line",
-            grid.line,
-            False,
-            [
-                count_if(played() & line_quoted()).alias("total_games"),
-                count_if(line > total_points()).alias("above"),
-                count_if(line < total_points()).alias("below"),
-            ],
-            [
-                F.max("over_under_line").cast("double").alias("max_line"),
-                F.min("over_under_line").cast("double").alias("min_line"),
-            ],
-        )
-        o = _population_extremes(grouped, ["max_line", "min_line"]).where(
-            (F.col("total_games") > 0) & F.col("max_line").isNotNull()
-        )
-        o = o.select(
-            "band",
-            "total_games",
-            pct(F.col("above"), F.col("total_games")).alias("line_over_total_pct"),
-            pct(F.col("below"), F.col("total_games")).alias("line_under_total_pct"),
-            "max_line",
-            "min_line",
-        )
-        labels = _labels(spark, "OVERUNDER", y0, y1, [(hi, lo) for lo, hi in limits])
-        cols = ["total_games", "line_over_total_pct", "line_under_total_pct", "max_line", "min_line"]
-        parts.append(o.join(labels, "band").select(*_row("overunder", F.col("type_stat"), cols)))
 
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def run_batch(spark: SparkSession, sources: summaries.Sources, team_list: DataFrame, grid: Grid | None = None) -> DataFrame:
+    """All report rows of the grid: folder, type_stat and a map of measures."""
+    shared_root(spark)  # checkpoints need their folder
+    return summaries.answer(summaries.totals(sources).checkpoint(), requests(spark, team_list, grid or Grid()))
 
 
 def append_batch(spark: SparkSession, rows: DataFrame, root: str) -> None:
@@ -273,14 +84,13 @@ def append_batch(spark: SparkSession, rows: DataFrame, root: str) -> None:
 
 
 def report_batch(
-    spark: SparkSession, typed: DataFrame, teams: DataFrame, team_list: DataFrame, root: str, grid: Grid | None = None
+    spark: SparkSession, sources: summaries.Sources, team_list: DataFrame, root: str, grid: Grid | None = None
 ) -> DataFrame:
     """Run the grid, append all rows to their histories, and return the rows.
 
     The rows (bounded by the grid size) are computed once, for the six history appends
     and the caller.
     """
-    shared_root(spark)  # checkpoints need their folder
-    rows = run_batch(spark, typed, teams, team_list, grid).checkpoint()
+    rows = run_batch(spark, sources, team_list, grid).checkpoint()
     append_batch(spark, rows, root)
     return rows

@@ -65,6 +65,7 @@ def main(argv: list[str] | None = None) -> int:
             print(json.dumps(row.asDict()))
     else:
         from statline.operators import prepare
+        from statline.operators.summaries import Sources
         from statline.plans.batch import Grid, report_batch
 
         grid = Grid(
@@ -74,8 +75,7 @@ def main(argv: list[str] | None = None) -> int:
             spread=args.spread_bands,
             line=args.line_bands,
         )
-        rows = report_batch(
-            spark, prepare.type_games(games), prepare.clean_teams(teams), teams, args.history, grid
-        )
+        sources = Sources.joined(prepare.type_games(games), prepare.clean_teams(teams))
+        rows = report_batch(spark, sources, teams, args.history, grid)
         print(json.dumps({"rows_appended": rows.count()}))
     return 0

@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statline.functions.digest import sha256_decimal, sha256_hex
 from statline.operators import accounts as account_ops
-from statline.operators import approximate, breakdowns, joins, limits, models, prepare, quality, ratings, reports
+from statline.functions.predicates import phase_of
+from statline.operators import (
+    approximate, betting, breakdowns, conditions, joins, limits, models, names, prepare, quality, ratings, reports, summaries,
+)
 from statline.operators.prepare import INPUTS_SQL as _INPUTS
-from statline.plans import batch, history, warehouse
+from statline.plans import batch, history, stored_accounts, warehouse
 from statline.session import fresh_folder, shared_root
 from statline.sources import archives as archive_source
 from statline.sources import jdbc
+from statline.streaming.report_lines import number_runs, parse_report_lines
 from statline.tables import game_scores, load_table, team_names
 
 
@@ -240,6 +244,11 @@ def temperature_band_scores(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.temperature_band_scores(typed_games(spark, folder))
 
 
+def wind_chill_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Home and away points and mean total points for every ten-degree band of wind chill."""
+    return conditions.wind_chill_scores(game_scores(spark, folder))
+
+
 def over_under_by_band(spark: SparkSession, folder: str) -> DataFrame:
     """Line above/below the final total for every five-point line band."""
     return breakdowns.over_under_by_band(typed_games(spark, folder))
@@ -360,6 +369,14 @@ def heavy_home_names(spark: SparkSession, folder: str) -> DataFrame:
     return approximate.heavy_home_names(game_scores(spark, folder))
 
 
+def repair_team_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The scores file with names that were only written differently put right; the
+    replaced names are written to a table with their numbers of rows."""
+    repaired, replaced = names.repair_team_names(game_scores(spark, folder), team_names(spark, folder))
+    store_table(spark, replaced, "repaired-names")
+    return repaired
+
+
 def dedupe_game_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One copy of every distinct scores-file row, written as a table."""
     return store_table(spark, quality.dedupe_game_rows(game_scores(spark, folder)), "games-deduplicated")
@@ -494,9 +511,41 @@ def saved_report_histories(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Every report family over the default grid, appended to the histories."""
-    return batch.report_batch(
-        spark, typed_games(spark, folder), clean_teams(spark, folder), team_names(spark, folder), history_root(spark)
-    )
+    return batch.report_batch(spark, _report_sources(spark, folder), team_names(spark, folder), history_root(spark))
+
+
+def _report_sources(spark: SparkSession, folder: str) -> summaries.Sources:
+    return summaries.Sources.joined(typed_games(spark, folder), clean_teams(spark, folder))
+
+
+def refresh_and_report(spark: SparkSession, folder: str, database: str = WAREHOUSE_DATABASE) -> DataFrame:
+    """From new downloads to saved reports: rebuild the warehouse from the archives, answer
+    the default grid from its stored tables, and append every row to the lasting histories.
+
+    Archives that gave no rows are written to a problems table.
+    """
+    refresh_from_archives(spark, folder, database)
+    return batch.report_batch(spark, warehouse.report_sources(spark, database), spark.table(f"{database}.raw_teams"), history_root(spark))
+
+
+def refresh_saved_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Every report that was ever saved, run once on today's games and appended to its history.
+
+    The games are read once, for totals that are stored and answer any seasons and band.
+    Labels that no report writes are listed in a table of skipped labels.
+    """
+    valid, _ = parse_report_lines(load_table(spark, folder, "report_log"))
+    requests, skipped = summaries.read_labels(valid)
+    store_table(spark, skipped, "skipped-labels")
+    totals = store_table(spark, summaries.totals(_report_sources(spark, folder)), "report-totals")
+    rows = summaries.answer(totals, store_table(spark, requests, "requested-reports")).checkpoint()
+    batch.append_batch(spark, rows, history_root(spark))
+    return rows
+
+
+def saved_report_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """When each saved report was appended, and which run of its label it was."""
+    return number_runs(load_table(spark, folder, "report_runs"))
 
 
 # ---------------------------------------------------------------- accounts
@@ -517,25 +566,56 @@ def apply_account_changes(spark: SparkSession, folder: str) -> DataFrame:
     return store_table(spark, snapshot, "accounts-snapshot")
 
 
+def update_stored_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the accounts in pieces by user and apply one batch of changes to them,
+    rewriting only the pieces that it changes; rejected changes are written to a table."""
+    path = fresh_folder(spark, "stored-accounts")
+    stored_accounts.store_accounts(load_table(spark, folder, "accounts"), path)
+    pieces, rejected = stored_accounts.update_stored_accounts(spark, path, load_table(spark, folder, "account_changes"))
+    store_table(spark, rejected, "account-changes-rejected")
+    return pieces
+
+
 # Embedded in-memory database: visible only to this JVM, no server.
 EMBEDDED_DB_URL = "jdbc:derby:memory:statline;create=true"
 ACCOUNT_COLUMN_TYPES = "user VARCHAR(255)"
+# Parallel reads of a database accounts table.
+ACCOUNT_PARTS = 16
 
 
 def export_accounts_jdbc(spark: SparkSession, folder: str, url: str = EMBEDDED_DB_URL, table: str = "ACCOUNTS") -> DataFrame:
     """Bulk-write the accounts into a database table (replacing it) and read it back."""
     jdbc.jdbc_write(load_table(spark, folder, "accounts"), url, table, column_types=ACCOUNT_COLUMN_TYPES)
-    return jdbc.jdbc_read(spark, url, table, predicates=jdbc.key_range_predicates(spark, url, "user", list("dhlptx")))
+    return _database_accounts(spark, url, table, jdbc.balanced_bounds(spark, url, table, "user", ACCOUNT_PARTS))
+
+
+def _database_accounts(spark: SparkSession, url: str, table: str, bounds: list[str]) -> DataFrame:
+    """A database accounts table, read in parallel ranges of users."""
+    return jdbc.jdbc_read(spark, url, table, predicates=jdbc.key_range_predicates(spark, url, "user", bounds))
 
 
 def admin_accounts(spark: SparkSession, url: str, table: str) -> DataFrame:
     """Administrators of a database accounts table, by user name, read in parallel key ranges."""
     from pyspark.sql import functions as F
 
-    accounts = jdbc.jdbc_read(spark, url, table, predicates=jdbc.key_range_predicates(spark, url, "user", list("dhlptx")))
+    accounts = _database_accounts(spark, url, table, jdbc.balanced_bounds(spark, url, table, "user", ACCOUNT_PARTS))
     return accounts.where(F.col("admin")).select("user", "admin").orderBy("user")
 
 
+def import_accounts(spark: SparkSession, url: str, table: str, parts: int = ACCOUNT_PARTS, database: str = "statline_tables") -> DataFrame:
+    """Copy a database accounts table into the warehouse, in ranges of users of similar size.
+
+    Returns the ranges with their first and last user and their number of accounts.
+    """
+    from pyspark.sql import functions as F
+
+    bounds = jdbc.balanced_bounds(spark, url, table, "user", parts)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{fresh_folder(spark, 'tables')}'")
+    copied = warehouse.overwrite_table(spark, _database_accounts(spark, url, table, bounds), f"{database}.accounts")
+    part = sum((F.when(F.col("user") >= b, 1).otherwise(0) for b in bounds), F.lit(1))
+    return copied.groupBy(part.alias("part")).agg(F.min("user").alias("first_user"), F.max("user").alias("last_user"), F.count("*").alias("accounts"))
+
+
 # ---------------------------------------------------------------- downloads
 
 
@@ -570,6 +650,32 @@ def elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.elo_ratings(_season_games(spark, folder))
 
 
+def elo_betting_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What bets against the spread would have won or lost per season, by the Elo ratings of the time."""
+    return betting.elo_betting_backtest(_phase_games(spark, folder))
+
+
+def home_win_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Weights of spread, temperature, neutral venues and play-offs in home wins, with standard errors."""
+    return betting.home_win_factors(game_scores(spark, folder), team_names(spark, folder))
+
+
+def resettle_bets(spark: SparkSession, folder: str) -> DataFrame:
+    """Bets to settle again because a game's score was corrected after its first result."""
+    return betting.resettle_bets(load_table(spark, folder, "game_deliveries"), team_names(spark, folder))
+
+
+def rest_advantage(spark: SparkSession, folder: str) -> DataFrame:
+    """Home, away and draw rates by which side had more days since its last game."""
+    return conditions.rest_advantage(_phase_games(spark, folder))
+
+
+def _phase_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed games of both season tables with franchise ids, ``phase`` and all their columns."""
+    games = typed_games(spark, folder).withColumn("phase", phase_of()).where("phase is not null")
+    return joins.with_team_ids(games, clean_teams(spark, folder))
+
+
 def home_win_model(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out predictions of a home-win model (spread, line, weather, teams)."""
     games = joins.with_team_ids(typed_games(spark, folder), clean_teams(spark, folder), how="left")

@@ -9,6 +9,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statline.operators.summaries import Sources
+
 log = logging.getLogger(__name__)
 
 # Upper bound of rows per output file; keeps files of a large partition value apart.
@@ -254,6 +256,14 @@ def rebuild_warehouse(
     return table_row_counts(spark, database)
 
 
+def report_sources(spark: SparkSession, database: str) -> Sources:
+    """What the saved reports read, taken from the stored tables: no report joins teams again."""
+    phases = {"regular": "regular_season_home_away", "playoff": "playoff_season_home_away"}
+    columns = ["home_team_id", "score_home", "score_away", "away_team_id", "schedule_season"]
+    regular, playoff = (spark.table(f"{database}.{t}").select(F.lit(p).alias("phase"), *columns) for p, t in phases.items())
+    return Sources(regular.unionByName(playoff), spark.table(f"{database}.spread"), spark.table(f"{database}.seasons_data"))
+
+
 def table_row_counts(spark: SparkSession, database: str) -> DataFrame:
     """Rows of each warehouse table, counted in one job."""
     parts = [spark.table(f"{database}.{t}").select(F.lit(t).alias("table_name")) for t in WAREHOUSE_TABLES]

@@ -9,7 +9,7 @@ def test_integer_rule(spark):
     values = ["", "x", " 7 ", "24.7", "1e2", "-3", "+5", "99999999999", None, "n/a", "12."]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(int_text("v")).collect()]
-    assert got == [None, None, 7, 24, None, -3, 5, None, None, None, None]
+    assert got == [None, None, 7, 24, None, -3, 5, None, None, None, 12]
 
 
 def test_decimal_rule(spark):

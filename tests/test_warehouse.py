@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from statline.operators import joins, prepare
 from statline.plans import batch, jobs, warehouse
 from statline.operators import reports
+from statline.operators.summaries import Sources
 from statline.tables import game_scores, team_names
 
 
@@ -62,7 +63,7 @@ def test_sample_is_reproducible(spark, small_dir):
 def test_batch_rows_equal_single_reports(spark, small_dir):
     typed = prepare.type_games(game_scores(spark, small_dir))
     teams = prepare.clean_teams(team_names(spark, small_dir))
-    rows = {(r.folder, r.type_stat): r.measures for r in batch.run_batch(spark, typed, teams, team_names(spark, small_dir)).collect()}
+    rows = {(r.folder, r.type_stat): r.measures for r in batch.run_batch(spark, Sources.joined(typed, teams), team_names(spark, small_dir)).collect()}
     checks = [
         ("temperature", reports.temperature_outcomes(typed, 49, 40)),
         ("temperaturescore", reports.temperature_scores(typed, 89, 80)),
