@@ -15,7 +15,8 @@ from statline.functions.labels import band_label, home_away_label
 from statline.functions.predicates import band_limits
 from statline.operators import summaries
 from statline.plans.history import HISTORY_KEYS, current_epoch_path, to_history_json
-from statline.session import shared_root
+from statline.plans.warehouse import write_parquet
+from statline.session import fresh_folder
 
 PHASES = ("regular", "playoff")
 
@@ -63,8 +64,8 @@ def requests(spark: SparkSession, team_list: DataFrame, grid: Grid) -> DataFrame
 
 def run_batch(spark: SparkSession, sources: summaries.Sources, team_list: DataFrame, grid: Grid | None = None) -> DataFrame:
     """All report rows of the grid: folder, type_stat and a map of measures."""
-    shared_root(spark)  # checkpoints need their folder
-    return summaries.answer(summaries.totals(sources).checkpoint(), requests(spark, team_list, grid or Grid()))
+    totals = write_parquet(spark, summaries.totals(sources), fresh_folder(spark, "report-totals"))
+    return summaries.answer(totals, requests(spark, team_list, grid or Grid()))
 
 
 def append_batch(spark: SparkSession, rows: DataFrame, root: str) -> None:
@@ -91,6 +92,6 @@ def report_batch(
     The rows (bounded by the grid size) are computed once, for the six history appends
     and the caller.
     """
-    rows = run_batch(spark, sources, team_list, grid).checkpoint()
+    rows = write_parquet(spark, run_batch(spark, sources, team_list, grid), fresh_folder(spark, "report-batch"))
     append_batch(spark, rows, root)
     return rows

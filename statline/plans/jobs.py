@@ -538,7 +538,7 @@ def refresh_saved_reports(spark: SparkSession, folder: str) -> DataFrame:
     requests, skipped = summaries.read_labels(valid)
     store_table(spark, skipped, "skipped-labels")
     totals = store_table(spark, summaries.totals(_report_sources(spark, folder)), "report-totals")
-    rows = summaries.answer(totals, store_table(spark, requests, "requested-reports")).checkpoint()
+    rows = store_table(spark, summaries.answer(totals, store_table(spark, requests, "requested-reports")), "report-batch")
     batch.append_batch(spark, rows, history_root(spark))
     return rows
 
