@@ -90,9 +90,9 @@ def surrogate(secret: str, attempt: int) -> Column:
     places = F.sequence(F.lit(0), F.char_length(value) - 1)
     at = lambda i: F.substring(value, i + 1, F.lit(1))
 
-    def like(i: Column) -> Column:
-        """A character of the same class, case and script."""
-        c, out = at(i), at(i)
+    def like(i: Column, c: Column | None = None) -> Column:
+        """A character of the same class, case and script as ``c``, or as that at this place."""
+        c = out = at(i) if c is None else c
         for script, letters in reversed(_ALPHABETS):
             lower = _pick(letters, byte(i))
             out = F.when(c.rlike(script), F.when(c == F.lower(c), lower).otherwise(F.upper(lower))).otherwise(out)
@@ -110,13 +110,16 @@ def surrogate(secret: str, attempt: int) -> Column:
     hexadecimal = F.substring(drawn, F.lit(1), F.char_length(value))
     domain = F.concat(F.lit("@mail"), byte(F.lit(62)).cast("string"), F.lit(".example."), F.get(F.array(*map(F.lit, ("com", "org", "net"))), byte(F.lit(63)) % 3))
     local = F.array_join(F.transform(F.sequence(F.lit(0), kept("^[^@]*") - 1), like), "")
-    return (
+    # Short forms run out of surrogates; after a few attempts they get longer.
+    more = F.transform(F.sequence(F.lit(1), F.lit(attempt - 2)), lambda i: like(i + F.char_length(value), F.right(value, F.lit(1)))) if attempt > 2 else F.array()
+    same = (
         F.when(kind == "email", F.concat(local, domain)).when(kind == "address", address)
         .when(kind == "secret", F.when(value == F.lower(value), hexadecimal).otherwise(F.upper(hexadecimal)))
         .when(kind == "card", card)
         .when(kind == "phone", alike(kept(r"^\+\d{1,3}(?=\D)"))).when(kind == "key", alike(F.lit(4))).when(kind == "account", alike(F.lit(2)))
         .otherwise(alike(F.lit(0)))
     )
+    return F.when(kind.isin("family", "phone", "key", "account"), F.concat(same, F.array_join(more, ""))).otherwise(same)
 
 
 def given_surrogates(secret: str) -> dict[str, str]:

@@ -5,8 +5,7 @@ counted over all blocks, are refined around the place where a query's count from
 reaches k, until they give its k-th highest score exactly. Then only candidates of at
 least that score are kept, and ties at it go to the smaller key.
 
-Components x become floor(256 * x), so scores are integers; larger ones than 2**14 count
-as 2**14. Vectors that are NULL or hold a NULL or a non-finite component take no part, nor
+Components x become floor(256 * x), so scores are integers; they must fit in 63 bits. Vectors that are NULL or hold a NULL or a non-finite component take no part, nor
 do those whose length differs from the most frequent one. A query never finds itself. Fewer
 than k candidates are all returned. Rows that share a key count once. Empty tables give no
 rows.
@@ -25,8 +24,8 @@ from statline.llm.staging import staged
 BLOCK = 2048
 # Bins of a histogram.
 BINS = 256
-# The largest component, as an integer, either way.
-LARGEST = 1 << 22
+# Inner products below this are exact in double precision.
+EXACT = 1 << 52
 NEVER = -(1 << 62)
 
 
@@ -35,7 +34,7 @@ def _blocks(vectors: DataFrame, side: str) -> DataFrame:
 
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by("key")
-        values = np.array(group.column("vector").to_pylist(), np.int32)
+        values = np.array(group.column("vector").to_pylist(), np.int64)
         return pa.table({side: group.column(side)[:1], f"{side}_keys": [group.column("key").to_numpy().tobytes()], f"{side}_values": [values.tobytes()]})
 
     packed = vectors.select("key", "vector", side).groupBy(side)
@@ -51,18 +50,18 @@ def _limited(pairs: DataFrame, limits: DataFrame) -> DataFrame:
     return pairs.join(limits.groupBy("query").applyInArrow(lambda group: pack(group), "query int, low binary"), "query")
 
 
-def _scored(batches):
+def _scored(batches, kind: type):
     """For each pair of blocks: query keys, candidate keys, scores and limits; a vector never meets itself."""
     for batch in batches:
         for row in batch.to_pylist():
             queries, candidates = (np.frombuffer(row[f"{side}_keys"], np.int64) for side in ("query", "candidate"))
-            q, c = (np.frombuffer(row[f"{side}_values"], np.int32).reshape(len(keys), -1).astype(float) for side, keys in (("query", queries), ("candidate", candidates)))
+            q, c = (np.frombuffer(row[f"{side}_values"], np.int64).reshape(len(keys), -1).astype(kind) for side, keys in (("query", queries), ("candidate", candidates)))
             scores = (q @ c.T).astype(np.int64)
             scores[queries[:, None] == candidates[None, :]] = NEVER
             yield queries, candidates, scores, np.frombuffer(row["low"], np.int64)[:, None]
 
 
-def _refine(pairs: DataFrame, limits: DataFrame, width: int, k: int) -> DataFrame:
+def _refine(pairs: DataFrame, limits: DataFrame, width: int, k: int, kind: type) -> DataFrame:
     """Raise each query's limit to the bin of this width that holds its k-th score.
 
     A block sends only its highest bins, down to its own k-th score: lower ones cannot
@@ -70,7 +69,7 @@ def _refine(pairs: DataFrame, limits: DataFrame, width: int, k: int) -> DataFram
     """
 
     def count(batches):
-        for queries, _, scores, low in _scored(batches):
+        for queries, _, scores, low in _scored(batches, kind):
             # Scores above the refined range are already known to be fewer than k.
             bins = np.where(scores >= low, np.minimum((scores - low) // width, BINS), -1) + 1
             row = np.arange(len(queries))[:, None] * (BINS + 2)
@@ -89,13 +88,16 @@ def _refine(pairs: DataFrame, limits: DataFrame, width: int, k: int) -> DataFram
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The ``k`` best candidates of every row that meets ``is_query``: ``query_id, rank, vec_id, score``."""
     usable = F.col(vector).isNotNull() & F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    whole = F.transform(vector, lambda x: F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), F.floor(x.cast("double") * 256))).cast("int"))
+    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * 256).cast("long"))
     rows = vectors.where(usable & F.col(key).isNotNull()).select(F.col(key).cast("long").alias("key"), whole.alias("vector"), is_query.alias("asks"))
-    norm = F.aggregate("vector", F.lit(0).cast("long"), lambda total, x: total + x.cast("long") * x)
+    norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     sizes = rows.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("all"), F.count_if("asks").alias("asking"), F.max(norm).alias("norm"))
     most = sizes.orderBy(F.desc("all"), "size").first()
     if most is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    # No score is further from zero than this; rounding may have lowered the sum of squares.
+    norm = int(most["norm"] * (1 + 1e-9)) + 1
+    kind = np.float64 if norm < EXACT else np.int64
     n_queries, n_candidates = max(1, -(-most["asking"] // BLOCK)), max(16, -(-most["all"] // BLOCK))
     rows = rows.where(F.size("vector") == most["size"]).groupBy("key").agg(F.min("vector").alias("vector"), F.max("asks").alias("asks"))
     rows = staged(rows.withColumns({side: F.pmod(F.xxhash64("key"), F.lit(n)).cast("int") for side, n in (("query", n_queries), ("candidate", n_candidates))}), "vectors")
@@ -104,14 +106,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id",
     candidates = _blocks(rows, "candidate").withColumn("query", F.explode(F.sequence(F.lit(0), F.lit(n_queries - 1))))
     pairs = staged(queries.join(candidates, ["query", "candidate"]), "blocks")
 
-    limits = rows.where("asks").select("query", "key", F.lit(-most["norm"]).cast("long").alias("low"))
-    width = 2 * most["norm"] + 1
+    limits = rows.where("asks").select("query", "key", F.lit(-norm).cast("long").alias("low"))
+    width = 2 * norm + 1
     while width > 1:
         width = -(-width // BINS)
-        limits = staged(_refine(pairs, limits, width, k), "limits")
+        limits = staged(_refine(pairs, limits, width, k, kind), "limits")
 
     def best(batches):
-        for queries, candidates, scores, low in _scored(batches):
+        for queries, candidates, scores, low in _scored(batches, kind):
             # Keys are in ascending order, so a stable sort puts ties in theirs.
             q, c = np.nonzero((scores >= low) & (scores > NEVER))
             order = np.lexsort((c, -scores[q, c], q))
