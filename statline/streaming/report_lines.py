@@ -60,16 +60,6 @@ def number_runs(runs: DataFrame) -> DataFrame:
     return numbered.select("run_id", *label, (F.col("earlier") + F.col("within")).alias("run"), "saved_at", "measures")
 
 
-SAVED_REPORT_RUNS_SQL = """
-WITH valid AS (
-  SELECT *, line->>'$.TypeStat' AS type_stat FROM report_runs
-  WHERE json_valid(line) AND json_type(line) = 'OBJECT' AND json_type(line, '$.TypeStat') = 'VARCHAR'
-)
-SELECT run_id, folder, type_stat, row_number() OVER (PARTITION BY folder, type_stat ORDER BY saved_at NULLS FIRST, run_id) AS run, saved_at
-FROM valid
-"""
-
-
 def start_report_lines(spark: SparkSession, landing_glob: str, root: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
     """Parse arriving lines; valid ones go to the measures table, invalid ones to the
     quarantine table, both keyed by micro-batch so a replay rewrites its own output."""

@@ -8,11 +8,14 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from statline.operators import accounts, approximate, breakdowns, joins, limits, prepare, quality, reports
+from statline.operators import accounts, approximate, betting, breakdowns, conditions, joins, limits, names, prepare, quality, reports
 from statline.plans import jobs
 
 CASES = [
     (jobs.type_games, prepare.TYPE_GAMES_SQL),
+    (jobs.repair_team_names, names.REPAIR_TEAM_NAMES_SQL),
+    (jobs.resettle_bets, betting.RESETTLE_BETS_SQL),
+    (jobs.wind_chill_scores, conditions.WIND_CHILL_SCORES_SQL),
     (jobs.clean_teams_table, prepare.CLEAN_TEAMS_SQL),
     (jobs.build_spread, joins.BUILD_SPREAD_SQL),
     (jobs.build_regular_season, joins.BUILD_REGULAR_SEASON_SQL),
