@@ -32,22 +32,24 @@ def word_array(text: str) -> Column:
 
 
 def rarest_terms(items: DataFrame, docs: DataFrame, window: int) -> DataFrame:
-    """For each item, the offsets of the two rarest terms of every window, the rarest first.
+    """For each item, the two rarest terms of every window with their offsets, the rarest first.
 
-    ``items`` has ``item_id, item`` (words); ``docs`` has ``words``. Frequencies are
-    counted over all documents. Adds ``pairs``, one (offset, offset) per window.
+    ``items`` has ``item_id, same_item, item`` (words); ``docs`` has ``words``. Frequencies
+    are counted over all documents. Adds ``pairs``, one pair of (offset, term) per window,
+    and the item's length; the words themselves stay behind.
     """
     terms = items.select(F.explode("item").alias("term")).distinct()
     seen = docs.select(F.explode("words").alias("term")).join(small_side(terms), "term").groupBy("term").count()
-    placed = items.select("item_id", "item", F.posexplode("item").alias("offset", "term"))
-    ranked = placed.join(seen, "term", "left").groupBy("item_id", "item").agg(
-        F.array_sort(F.collect_set(F.struct("offset", F.coalesce("count", F.lit(0)).alias("count")))).alias("ranked"))
-    length = F.least(F.size("item"), F.lit(window))
+    placed = items.select("item_id", "same_item", F.posexplode("item").alias("offset", "term"))
+    ranked = placed.join(seen, "term", "left").groupBy("item_id", "same_item").agg(
+        F.array_sort(F.collect_list(F.struct("offset", F.coalesce("count", F.lit(0)).alias("count"), "term"))).alias("ranked"))
+    length = F.least(F.size("ranked"), F.lit(window))
+    by_count = lambda x: F.struct(x["count"].alias("count"), x["offset"].alias("offset"), x["term"].alias("term"))
     windows = F.transform(
-        F.sequence(F.lit(1), F.size("item") - length + 1),
-        lambda start: F.slice(F.array_sort(F.transform(F.slice("ranked", start, length), lambda x: F.struct(x["count"].alias("count"), x["offset"].alias("offset")))), 1, 2)["offset"],
+        F.sequence(F.lit(1), F.size("ranked") - length + 1),
+        lambda start: F.transform(F.slice(F.array_sort(F.transform(F.slice("ranked", start, length), by_count)), 1, 2), lambda x: F.struct(x["offset"].alias("offset"), x["term"].alias("term"))),
     )
-    return ranked.select("item_id", "item", windows.alias("pairs"))
+    return ranked.select("item_id", "same_item", F.size("ranked").alias("n_item"), windows.alias("pairs"))
 
 
 def matches(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
@@ -58,18 +60,24 @@ def matches(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     ``hits`` (positions in the document inside exactly matching windows; empty for a
     match in proximity only).
     """
-    items = items.where(F.size("item") > 0).distinct()
-    rarest = staged(rarest_terms(items, docs, window), "items")
-    pair = F.explode(F.array_distinct("pairs"))
-    lookups = rarest.select("item_id", "item", pair.alias("pair")).select("item_id", "item", F.get("pair", F.lit(0)).alias("offset"), F.element_at("pair", -1).alias("next_offset"))
-    lookups = lookups.withColumn("term", F.get("item", F.col("offset"))).withColumn("next_term", F.get("item", F.col("next_offset")))
+    # A key may have several texts; a digest tells them apart.
+    items = staged(items.where(F.size("item") > 0).withColumn("same_item", F.sha2(F.array_join("item", " "), 256)).distinct(), "items")
+    rarest = staged(rarest_terms(items, docs, window), "rarest")
+    first, second = F.get("pair", F.lit(0)), F.element_at("pair", -1)
+    lookups = rarest.select("item_id", "same_item", "n_item", F.explode(F.array_distinct("pairs")).alias("pair")).select(
+        "item_id", "same_item", "n_item", first["offset"].alias("offset"), first["term"].alias("term"), second["offset"].alias("next_offset"), second["term"].alias("next_term"))
     postings = docs.select("doc_id", "words", F.posexplode("words").alias("position", "posted")).alias("p")
     start = F.col("position") - F.col("offset")
     # The second term's list, moved by its own offset, must hold the same place.
     meet = (F.col("posted") == F.col("term")) & (F.get("words", start + F.col("next_offset")) == F.col("next_term"))
-    in_place = F.transform("item", lambda word, i: F.coalesce(word == F.get("words", start + i), F.lit(False)))
-    met = postings.join(small_side(lookups), meet).select("doc_id", "item_id", "item", start.alias("start"), in_place.alias("equal"))
-    places = met.groupBy("doc_id", "item_id", "item", "start").agg(F.first("equal").alias("equal"))
+    # The document's words from there on, cut where the document begins or ends.
+    there = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("n_item") + F.least(start, F.lit(0)))
+    met = postings.join(small_side(lookups), meet).select("doc_id", "item_id", "same_item", start.alias("start"), there.alias("there"))
+    # Many windows of an item can meet at one place, which is compared once.
+    places = met.groupBy("doc_id", "item_id", "same_item", "start").agg(F.first("there").alias("there"))
+    ahead = F.least("start", F.lit(0))
+    in_place = F.transform("item", lambda word, i: F.coalesce(word == F.when(i + ahead >= 0, F.get("there", i + ahead)), F.lit(False)))
+    places = places.join(items.select("same_item", "item").distinct(), "same_item").select("doc_id", "item_id", "item", "start", in_place.alias("equal"))
     length = F.least(F.size("item"), F.lit(window))
     full = F.filter(F.sequence(F.lit(0), F.size("item") - length), lambda i: F.forall(F.slice("equal", i + 1, length), lambda same: same))
     hits = F.array_distinct(F.flatten(F.transform(full, lambda i: F.sequence(F.col("start") + i, F.col("start") + i + length - 1))))

@@ -119,9 +119,11 @@ def scan_text(text: str, automaton: ahocorasick.Automaton) -> tuple[int, int | N
     """Places of the base phrases, the first and last, base labels, all labels, score, expressions and their acceptance."""
     plain = _plain(text)
     starts, base, labels, tags = [], set(), set(), 0
+    seen = at = 0  # words that end before place ``at``
     for end, phrase in automaton.iter(plain):
+        seen, at = seen + plain.count(" ", at, end), end
         if phrase in PHRASES:
-            starts.append(plain.count(" ", 0, end - len(phrase)) - 1)
+            starts.append(seen - phrase.count(" ") - 1)
             base.add(PHRASES[phrase])
         elif phrase in NOTICES:
             labels.add(NOTICES[phrase])

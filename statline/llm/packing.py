@@ -178,10 +178,10 @@ def pack(pieces: DataFrame, key: str = "doc_id", capacity: int = 1024, island: i
     by a hash of the piece, so no source or length gathers in one of them.
     """
     identity = [key, "piece", "piece_id"]
-    at = pieces.where(F.col("length") == capacity).select("piece_id", F.concat_ws(":", F.lit("full"), "piece_id").alias("sequence"), F.lit(0).cast("long").alias("offset"))
+    at = pieces.where(F.col("length") == capacity).select("piece_id", (-1 - F.col("piece_id")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     loose = pieces.where(F.col("length") < capacity).select(*identity, "length")
     count = loose.count()
-    schema = T.StructType([*loose.schema.fields, T.StructField("sequence", T.StringType()), T.StructField("offset", T.LongType()), T.StructField("final", T.BooleanType())])
+    schema = T.StructType([*loose.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType()), T.StructField("final", T.BooleanType())])
     for era in range(eras):
         islands = -(-count // island)
         last = era == eras - 1 or islands <= 1
@@ -193,16 +193,17 @@ def pack(pieces: DataFrame, key: str = "doc_id", capacity: int = 1024, island: i
             for i, b in enumerate(evolve(sizes, capacity, seed=era)):
                 used = 0
                 for x in b:
-                    sequence[x], offset[x] = f"{era}:{group[0].as_py()}:{i}", used
+                    # An island has far fewer than 2**24 pieces, so the numbers of two never meet.
+                    sequence[x], offset[x] = ((group[0].as_py() * eras + era) << 24) + i, used
                     used += sizes[x]
                 for x in b:
                     final[x] = last or used >= 0.998 * capacity
-            return table.select([*identity, "length"]).append_column("sequence", pa.array(sequence, pa.string())).append_column("offset", pa.array(offset, pa.int64())).append_column("final", pa.array(final, pa.bool_()))
+            return table.select([*identity, "length"]).append_column("sequence_id", pa.array(sequence, pa.int64())).append_column("offset", pa.array(offset, pa.int64())).append_column("final", pa.array(final, pa.bool_()))
 
         # Without a key, only the identity spreads the pieces.
         drawn = F.pmod(F.xxhash64(key, "piece", F.when(F.col(key).isNull(), F.col("piece_id")), F.lit(era)), F.lit(max(1, islands))).alias("island")
         done = staged(loose.withColumn("island", drawn).groupBy("island").applyInArrow(settle, schema), "packed")
-        at = at.union(done.where("final").select("piece_id", "sequence", "offset"))
+        at = at.union(done.where("final").select("piece_id", "sequence_id", "offset"))
         if last:
             break
         loose = done.where(~F.col("final")).select(*identity, "length")
@@ -210,7 +211,7 @@ def pack(pieces: DataFrame, key: str = "doc_id", capacity: int = 1024, island: i
         if not left:
             break
         count = left
-    return pieces.join(at, "piece_id").withColumn("sequence_id", F.xxhash64("sequence")).drop("sequence", "piece_id")
+    return pieces.join(at, "piece_id").drop("piece_id")
 
 
 def pack_documents(spark, folder: str) -> DataFrame:

@@ -8,7 +8,8 @@ path with the most votes on a host wins, and every page of the host is read agai
 A page that lacks the winning path, or has no text in it, uses its own best container.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
-comments are left out wherever they stand. Character references are decoded, white space
+comments are left out wherever they stand. Sections of an article whose names only resemble
+such marks stay. Character references are decoded, white space
 in a block becomes one space, and blocks are joined by a line break. Unclosed and misnested
 tags are repaired as browsers do for paragraphs and list items. NULL and empty pages
 give an empty text; pages without a host vote together. Repeated rows each give a row.
@@ -29,9 +30,10 @@ from statline.llm.staging import staged
 from statline.session import small_side
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
     r"|<(script|style|noscript|template|iframe|svg|textarea|select)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
+    # A tag without an end stops at the next one.
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*+)((?:\"[^\"]*\"|'[^']*'|[^<>])*+)>?|<[!?/][^<>]*+>?", re.S | re.I)
 _ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 CONTAINERS = frozenset("html body main article section div aside nav header footer form figure table td blockquote ul ol dl".split())
@@ -47,6 +49,14 @@ _MARKS = re.compile(
 _BOXES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|comments?|replies|disqus|respond|notices?|cookies?|consent|alert|popup|modal|overlay"
     r"|newsletter|subscribe|signup|login|share|sharing|related|recommended|hidden)(?:$|[\s_-])", re.I)
+# Inside an article only whole names are marks: "share-buttons", but not "side-effects".
+_SURE = "ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|sidebar|breadcrumbs?|comments?|replies|disqus|respond|notices?|cookies?|consent|alert|popup|modal|overlay|newsletter|subscribe|signup|hidden"
+# These can also be an article's subject; then they hold more text than links, and no form.
+_UNSURE = "side|menu|nav|navigation|footer|masthead|header|login|share|sharing|social|related|recommended|widgets?|complementary|contentinfo|search"
+_WITH = "site|page|main|top|bottom|left|right|box|block|section|list|area|wrap|wrapper|container|inner|outer|bar|slot|unit|posts?|articles?|entry|links?|buttons?|icons?|form|items?|content|user|reader|js|[0-9]+"
+_WHOLE = re.compile(rf"(?<!\S)(?:(?:{_WITH})[_-]+)*+(?:({_SURE})|{_UNSURE})(?![^\s_-])(?:[_-]+(?:({_SURE})|{_UNSURE}|{_WITH})(?![^\s_-]))*+(?!\S)", re.I)
+# More open elements than this are not nested further, as in browsers.
+DEEPEST = 512
 # Names that tell what an element has around or beside it.
 _LAYOUT = re.compile(r"(?:(?<=[\s_-])|^)(?:has|no|with)[_-]\S*", re.I)
 
@@ -92,6 +102,8 @@ def blocks(page: str) -> list[tuple[str, str, int, bool]]:
     # Marked elements, each with the one around it and whether it is a box; the innermost
     # marked element of each article, and of headlines.
     marks, articles, headlines = [(0, False)], [0], set()
+    # Marked elements that may be sections of the article; those that hold a form.
+    unsure, forms = set(), set()
     text: list[str] = []
     at = links = inside = 0
 
@@ -135,14 +147,23 @@ def blocks(page: str) -> list[tuple[str, str, int, bool]]:
                 pop(("li",) if tag == "li" else ("dt", "dd") if tag[0] == "d" else ("td", "th", tag), frozenset(("ul", "ol", "dl", "table")))
             if tag in VOID:
                 continue
+            if len(stack) > DEEPEST:
+                stack.pop()
             names = " ".join(value.strip("\"'") for _, value in _ATTRIBUTE.findall(m[4])) if m[4] else ""
             _, path, kept, mark, article = stack[-1]
             # An article's own header holds its title.
             kept = kept and tag not in LEFT_OUT and not (tag == "header" and "/article" not in path)
             marked = names and tag not in ("html", "body") and _MARKS.search(names) and _MARKS.search(own := _LAYOUT.sub("", names))
+            if marked and article:
+                whole = list(_WHOLE.finditer(own))
+                marked = bool(whole)
             if marked:
+                if article and not any(m[1] or m[2] for m in whole):
+                    unsure.add(len(marks))
                 marks.append((mark, bool(_BOXES.search(own))))
                 mark = len(marks) - 1
+            if tag == "form":
+                forms.add(mark)
             if tag == "main" or tag == "article" and not marked:
                 articles.append(mark)
                 article = len(articles) - 1
@@ -154,6 +175,11 @@ def blocks(page: str) -> list[tuple[str, str, int, bool]]:
     text.append(page[at:])
     close()
     yielding = _yielding(out, marks, articles, headlines) if len(marks) > 1 else {0}
+    if unsure:
+        prose: dict[int, int] = defaultdict(int)
+        for _, joined, links, _, mark, _ in out:
+            prose[mark] += len(joined) - 2 * links
+        yielding |= {mark for mark in unsure - forms if prose[mark] > 0}
     # Whether a marked element, with all around it, is part of the article's surroundings.
     free = [True]
     for mark, (outer, _) in enumerate(marks[1:], 1):

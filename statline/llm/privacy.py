@@ -1,6 +1,6 @@
 """Replace personal data in texts by surrogates of the same kind and format.
 
-Found are e-mail and network addresses, phone, card, account and social-security numbers,
+Found are e-mail and network addresses (IPv4 and IPv6), phone, card, account and social-security numbers,
 access keys, and names of people (known given names, and what follows them or a form of
 address; further mentions of such a family name in the document count too). A keyed hash draws each surrogate, so the same value gets the same surrogate
 in every document. Surrogates keep a value's length, punctuation, case and script; card
@@ -41,24 +41,31 @@ def _any_of(words: set[str]) -> str:
 
 _NAMES = {name for names in GIVEN_NAMES for name in names}
 _GIVEN, _CLEAR, _UNCLEAR = _any_of(_NAMES), _any_of(_NAMES - AMBIGUOUS), _any_of(set(AMBIGUOUS))
+# Names written in capitals only, as in forms and headlines.
+_CAPITALS = _any_of({name.upper() for name in _NAMES - AMBIGUOUS})
 _TITLE = rf"(?:{'|'.join(TITLES)})\.?"
 # A capitalised word without the 's of a possessive.
 _NAME = r"\p{Lu}\p{L}*(?:['’-](?!s(?!\p{L}))\p{L}+)*(?<=\p{Ll})"
 _BYTE = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+_HEX = "[0-9A-Fa-f]{1,4}"
 _ALONE, _ENDS = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 # Kinds of personal data and their patterns; where two match, the first counts.
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "address": rf"(?<![\p{{L}}\p{{N}}.]){_BYTE}(?:\.{_BYTE}){{3}}(?![\p{{L}}\p{{N}}]|\.\d)",
+    # Compressed forms count only in the ranges in use, as code has double colons too.
+    "host": rf"{_ALONE}(?:(?:{_HEX}:){{7}}{_HEX}|(?=[23][0-9A-Fa-f]{{3}}:|[Ff][CDEcde][0-9A-Fa-f]{{2}}:)(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![\p{{L}}\p{{N}}:])",
     "secret": rf"{_ALONE}(?:[0-9a-f]{{32,64}}|[0-9A-F]{{32,64}}){_ENDS}",
     "key": r"(?<![A-Z0-9])(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Z0-9])",
-    "card": rf"{_ALONE}(?:\d{{13,19}}|\d{{4}}(?:-\d{{4}}){{3}}|\d{{4}}(?: \d{{4}}){{3}}){_ENDS}",
-    "phone": rf"(?:\+\d{{1,3}}[ .-]?|(?<![\p{{L}}\p{{N}}+]))(?:\(\d{{2,4}}\)[ .-]?|\d{{2,4}}[ .-])\d{{3,4}}[ .-]\d{{3,4}}{_ENDS}",
+    "card": rf"{_ALONE}(?:\d{{13,19}}|\d{{4}}(?:-\d{{4}}){{3}}|\d{{4}}(?: \d{{4}}){{3}}|3[47]\d\d[ -]\d{{6}}[ -]\d{{5}}){_ENDS}",
+    "phone": rf"(?:(?:\+\d{{1,3}}[ .-]?|(?<![\p{{L}}\p{{N}}+]))(?:\(\d{{2,4}}\)[ .-]?|\d{{2,4}}[ .-])\d{{3,4}}[ .-]\d{{3,4}}"
+    rf"|\+\d{{1,3}}(?:[ .()-]{{0,2}}\d){{6,12}}|(?<![\p{{L}}\p{{N}}+.,-])[2-9]\d{{9}}){_ENDS}",
     "number": rf"{_ALONE}\d{{3}}-\d{{2}}-\d{{4}}{_ENDS}",
-    "account": rf"{_ALONE}[A-Z]{{2}}\d{{2}}[A-Z0-9]{{4}}\d{{7}}[A-Z0-9]{{0,16}}{_ENDS}",
-    "given": rf"{_ALONE}(?=\p{{Lu}})(?:{_CLEAR}{_ENDS}|{_UNCLEAR}(?= {_NAME}))",
+    "account": rf"{_ALONE}[A-Z]{{2}}\d{{2}}(?:[A-Z0-9]{{4}}\d{{7}}[A-Z0-9]{{0,16}}| [A-Z0-9]{{4}}(?: \d{{4}}){{2,6}}(?: [A-Z0-9]{{1,4}})?){_ENDS}",
+    "given": rf"{_ALONE}(?=\p{{Lu}})(?:{_CLEAR}{_ENDS}|{_UNCLEAR}(?= {_NAME})|(?=\p{{Lu}}{{2}}){_CAPITALS}(?= \p{{Lu}}{{2}}))",
     # Behind a form of address, a given name or both, perhaps with an initial.
-    "family": rf"{_ALONE}(?=\p{{Lu}})(?<=[\p{{L}}.] )(?<={_TITLE} |(?:{_GIVEN}|{_TITLE} \p{{Lu}}\p{{L}}{{1,20}})(?: \p{{Lu}}\.)? ){_NAME}",
+    "family": rf"{_ALONE}(?=\p{{Lu}})(?<=[\p{{L}}.] )(?<={_TITLE} |(?:{_GIVEN}|{_TITLE} \p{{Lu}}\p{{L}}{{1,20}})(?: \p{{Lu}}\.)? ){_NAME}"
+    rf"|{_ALONE}(?=\p{{Lu}}{{2}})(?<=\p{{Lu}}{{2}} )(?<={_CAPITALS} )\p{{Lu}}{{2,}}(?:['’-]\p{{Lu}}+)*{_ENDS}",
 }
 # No value begins inside a word; testing that first spares most places the rest.
 _BEGIN = _ALONE + "(?:" + "|".join(f"(?:{p})" for p in KINDS.values())
@@ -69,6 +76,10 @@ _DIGITS, _LATIN = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 _ALPHABETS = ((r"\p{IsCyrillic}", "абвгдежзиклмнопрстуфхэюя"), (r"\p{IsGreek}", "αβγδεζηθικλμνξοπρστυφχω"), (r"\p{L}", _LATIN))
 
 
+# Family names are drawn from vowels and consonants by turns, so that they can be spoken.
+_VOWELS = "аеиоуэюяαεηιουωaeiou"
+
+
 def _pick(letters: str, number: Column) -> Column:
     return F.substring(F.lit(letters), number % len(letters) + 1, F.lit(1))
 
@@ -76,7 +87,7 @@ def _pick(letters: str, number: Column) -> Column:
 def kind_of(value: Column) -> Column:
     """The kind of a found value, judged by its own form."""
     kinds = F.lit("family")
-    for kind, pattern in reversed((KINDS | {"given": _GIVEN}).items()):
+    for kind, pattern in reversed((KINDS | {"given": f"{_GIVEN}|{_CAPITALS}"}).items()):
         if kind != "family":
             kinds = F.when(value.rlike(f"^(?:{pattern})$"), F.lit(kind)).otherwise(kinds)
     return kinds
@@ -94,7 +105,9 @@ def surrogate(secret: str, attempt: int) -> Column:
         """A character of the same class, case and script as ``c``, or as that at this place."""
         c = out = at(i) if c is None else c
         for script, letters in reversed(_ALPHABETS):
-            lower = _pick(letters, byte(i))
+            vowels = "".join(c for c in letters if c in _VOWELS)
+            spoken = F.when(i % 2 == 1, _pick(vowels, byte(i))).otherwise(_pick("".join(c for c in letters if c not in vowels), byte(i)))
+            lower = F.when(kind == "family", spoken).otherwise(_pick(letters, byte(i)))
             out = F.when(c.rlike(script), F.when(c == F.lower(c), lower).otherwise(F.upper(lower))).otherwise(out)
         return F.when(c.rlike("[0-9]"), _pick(_DIGITS, byte(i))).otherwise(out)
 
@@ -107,13 +120,15 @@ def surrogate(secret: str, attempt: int) -> Column:
     check = (10 - F.aggregate(doubled, F.lit(0), lambda total, d: total + d) % 10) % 10
     card = F.concat(F.substring(alike(F.lit(1)), F.lit(1), F.char_length(value) - 1), check.cast("string"))
     address = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (byte(i) % 254 + 1).cast("string")), ".")
+    # The range 2001:db8 is set aside for examples.
+    host = F.array_join(F.array(F.lit("2001:db8"), *(F.substring(drawn, 4 * i + 1, 4) for i in range(6))), ":")
     hexadecimal = F.substring(drawn, F.lit(1), F.char_length(value))
     domain = F.concat(F.lit("@mail"), byte(F.lit(62)).cast("string"), F.lit(".example."), F.get(F.array(*map(F.lit, ("com", "org", "net"))), byte(F.lit(63)) % 3))
     local = F.array_join(F.transform(F.sequence(F.lit(0), kept("^[^@]*") - 1), like), "")
     # Short forms run out of surrogates; after a few attempts they get longer.
     more = F.transform(F.sequence(F.lit(1), F.lit(attempt - 2)), lambda i: like(i + F.char_length(value), F.right(value, F.lit(1)))) if attempt > 2 else F.array()
     same = (
-        F.when(kind == "email", F.concat(local, domain)).when(kind == "address", address)
+        F.when(kind == "email", F.concat(local, F.array_join(more, ""), domain)).when(kind == "host", host).when(kind == "address", address)
         .when(kind == "secret", F.when(value == F.lower(value), hexadecimal).otherwise(F.upper(hexadecimal)))
         .when(kind == "card", card)
         .when(kind == "phone", alike(kept(r"^\+\d{1,3}(?=\D)"))).when(kind == "key", alike(F.lit(4))).when(kind == "account", alike(F.lit(2)))
@@ -130,7 +145,9 @@ def given_surrogates(secret: str) -> dict[str, str]:
     out = {}
     for names in GIVEN_NAMES:
         shift = int(hashlib.sha256(f"{secret}\0{names[0]}".encode()).hexdigest()[:4], 16) % (len(names) - 1) + 1
-        out.update(zip(names, names[shift:] + names[:shift]))
+        others = names[shift:] + names[:shift]
+        out.update(zip(names, others))
+        out.update(zip((n.upper() for n in names), (n.upper() for n in others)))
     return out
 
 

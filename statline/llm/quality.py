@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statline.llm import sampling, words
+from statline.llm.staging import staged
 
 _BYTES = np.arange(256)
 # Kinds of bytes whose share of a text is measured.
@@ -104,10 +105,14 @@ def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
 def fit(texts: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", rows_per_set: int = 8000) -> Model:
     """Fit on at most ``rows_per_set`` trusted positives and as many unlabelled rows.
 
-    Only positive labels are used. Without any, every text scores 0.5.
+    Only positive labels are used. Without any, every text scores 0.5. Where too few rows
+    lack a label, labelled ones join them as further text whose labels are not looked at.
     """
     trusted = sampling.smallest_hashes(labels.where(F.col(label) == 1).select(key).distinct(), key, rows_per_set)
-    others = sampling.smallest_hashes(texts.join(labels.select(key).distinct(), key, "left_anti"), key, rows_per_set)
+    known = labels.select(key).distinct()
+    others = staged(sampling.smallest_hashes(texts.join(known, key, "left_anti"), key, rows_per_set), "unlabelled")
+    if lacking := rows_per_set - others.count():
+        others = others.union(sampling.smallest_hashes(texts.join(known, key, "left_semi"), key, lacking))
     chosen = trusted.withColumn("trusted", F.lit(1)).union(others.withColumn("trusted", F.lit(0)))
     sample = texts.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key).select(key, "trusted", "text")
 
@@ -117,7 +122,7 @@ def fit(texts: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "t
             yield pa.record_batch([b.column(key), b.column("trusted"), pa.array(list(m), pa.list_(pa.float64()))], [key, "trusted", "measures"])
 
     schema = T.StructType([sample.schema[key], T.StructField("trusted", T.IntegerType()), T.StructField("measures", T.ArrayType(T.DoubleType()))])
-    got = sample.mapInArrow(rows, schema).toArrow().sort_by(key)
+    got = sample.mapInArrow(rows, schema).toArrow().sort_by([(key, "ascending"), ("trusted", "ascending")])
     width = measures(pa.array([""])).shape[1]
     x = np.array(got.column("measures").to_pylist(), float).reshape(-1, width)
     positive = got.column("trusted").to_numpy() == 1

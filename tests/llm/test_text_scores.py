@@ -1,9 +1,11 @@
 import random
+import re
+import time
 
 import pytest
 from corpus import SCHEMA, sentence
 
-from statline.llm import licenses, pages, quality, toxicity
+from statline.llm import licenses, packing, pages, privacy, quality, toxicity
 
 
 @pytest.fixture(scope="module")
@@ -117,3 +119,89 @@ def test_title_and_small_sections_belong_to_the_article(spark, page):
     rows = [(i, f"http://h/{i}", f"<html><body>{page.format(long)}</body></html>") for i in range(3)]
     got = pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.text for r in got} == {f"Title\nIntro\n{long.strip()}\nEnd"}
+
+
+@pytest.mark.parametrize("section", [
+    "<section id=search><h2>Search</h2><p>How it works.</p></section>",
+    "<section id=side-effects><h2>Side effects</h2><p>None known.</p></section>",
+    "<p class=social-history>Lives alone.</p>",
+])
+def test_sections_named_like_marks_stay(section):
+    page = f"<html><body><article><h1>Title</h1><p>The article.</p>{section}<div class=share-buttons><a href=/>Share</a></div><div class=user-comments>Nice</div><div id=search><form>Find</form>it</div></article></body></html>"
+    words = re.sub("<[^>]*>", "\n", section).split("\n")
+    assert pages.main_text(pages.blocks(page), None).split("\n") == ["Title", "The article.", *filter(None, words)]
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<!", "<div>", "<h1>", "<p class='", '<svg a="'])
+def test_broken_pages_take_no_longer(broken):
+    begun = time.process_time()
+    pages.blocks("<p>Text</p>" + broken * 100_000)
+    assert time.process_time() - begun < 20
+
+
+def test_a_tag_without_end_stops_at_the_next_one():
+    assert [b[1] for b in pages.blocks("<article><p>One <b class=x<i>two</i></p><p>three</article")] == ["One two", "three"]
+
+
+def test_licence_places_equal_brute_force(spark):
+    rng = random.Random(8)
+    parts = [w for p in licenses.PHRASES for w in p.split()] + ["GNU", "ccby", "é", "by"]
+    rows = [(i, "".join(rng.choice(parts) + rng.choice([" ", "-", "\n", ", "]) for _ in range(rng.randrange(400)))) for i in range(60)]
+    rows += [(i + 100, (p + " ") * 3) for i, p in enumerate(licenses.PHRASES)]
+    got = {r.doc_id: r for r in licenses.scan(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for key, text in rows:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        places = [(i, label) for p, label in licenses.PHRASES.items() for i in range(len(words)) if words[i : i + len(p.split())] == p.split()]
+        starts = [i for i, _ in places]
+        want = (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places})))
+        assert (got[key].n_words, got[key].n_base, got[key].first_word, got[key].last_word, got[key].base_labels) == want
+
+
+def test_very_many_notices_take_no_longer():
+    begun = time.process_time()
+    assert licenses.scan_text("cc by " * 200_000, licenses._automaton())[:3] == (200_000, 0, 399_998)
+    assert time.process_time() - begun < 20
+
+
+def test_quality_when_every_text_is_labelled(spark):
+    rng = random.Random(9)
+    rows = [(i, " ".join(sentence(rng, 60)) + "." if i % 3 else " | ".join(w.upper() for w in sentence(rng, 60)), int(i % 3 > 0)) for i in range(600)]
+    docs = spark.createDataFrame(rows, f"{SCHEMA}, quality int")
+    model = quality.fit(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    scored = quality.score(docs.select("doc_id", "text"), model).collect()
+    assert sum((r.quality >= 0.5) == (r.doc_id % 3 > 0) for r in scored) > 0.95 * len(scored)
+
+
+@pytest.mark.parametrize("job, column", [
+    (lambda docs: licenses.scan(docs), "n_words"),
+    (lambda docs: privacy.replace(docs, "a key made up for this test"), "text"),
+    (lambda docs: packing.pack(docs.selectExpr("doc_id", "0 piece", "0L piece_id", "5L length")), "sequence_id"),
+    (lambda docs: pages.extract(docs.selectExpr("doc_id page_id", "text url", "text html")), "text"),
+    (lambda docs: quality.score(docs, quality.fit(docs, docs.selectExpr("doc_id", "1 quality"))), "quality"),
+    (lambda docs: toxicity.score(docs, toxicity.fit(docs, docs.selectExpr("doc_id", "1 toxic"))), "toxicity"),
+])
+def test_empty_tables(spark, job, column):
+    assert job(spark.createDataFrame([], SCHEMA)).select(column).collect() == []
+
+
+# The personal data below is made up for the test.
+MISSED = ["+49 30 1234567", "5551234567", "JOHN SMITH", "2001:db8:85a3::8a2e:370:7334", "3782 822463 10005", "GB29 NWBK 6016 1331 9268 19"]
+
+
+def test_further_forms_of_personal_data(spark):
+    rows = [(i, f"write to {value} soon") for i, value in enumerate(MISSED)] + [(90, "std::add at 12:30:45, 1700000000 s, AB12 or x::y"), (91, "Mr Lopez and Mrs Lopez")]
+    got = {r.doc_id: r.text for r in privacy.replace(spark.createDataFrame(rows, SCHEMA), "a key made up for this test").collect()}
+    for i, value in enumerate(MISSED):
+        new = got[i].removeprefix("write to ").removesuffix(" soon")
+        assert not set(re.findall(r"\w{4,}", value)) & set(re.findall(r"\w{4,}", new)) - {"2001"}, (value, new)
+    assert got[90] == rows[-2][1]
+    assert re.fullmatch(r"Mr ([A-Z][aeiou][a-z][aeiou][a-z]) and Mrs \1", got[91])
+    assert re.fullmatch(r"[A-Z]+ [A-Z]+", got[2][9:-5])
+
+
+def test_short_names_never_run_out(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    names = [a.upper() + b for a in letters for b in letters][:600]
+    rows = [(i, f"Mr {name} came") for i, name in enumerate(names)]
+    got = [r.text for r in privacy.replace(spark.createDataFrame(rows, SCHEMA), "a key made up for this test").collect()]
+    assert len(set(got)) == len(got) == 600
