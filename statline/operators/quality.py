@@ -14,14 +14,26 @@ INTEGER_COLUMNS = ["schedule_season", "score_home", "score_away"]
 DECIMAL_COLUMNS = ["spread_favorite", "over_under_line", "weather_temperature"]
 
 
+# Rows that a task compares at once, each with all its text.
+COMPARED_ROWS = 500_000
+
+
+def _copies_together(raw: DataFrame) -> DataFrame:
+    """Deal out the rows so that copies meet in one task, with about ``COMPARED_ROWS`` in each.
+
+    Tasks that read well-compressed files hold many times more rows than that.
+    """
+    return raw.select(*GAME_COLUMNS).repartition(raw.count() // COMPARED_ROWS + 1, *GAME_COLUMNS)
+
+
 def duplicate_game_rows(raw: DataFrame) -> DataFrame:
     """Rows delivered more than once, with their number of copies (NULL equals NULL)."""
-    return raw.groupBy(*GAME_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    return _copies_together(raw).groupBy(*GAME_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def dedupe_game_rows(raw: DataFrame) -> DataFrame:
     """One row per distinct scores-file row, all 17 columns unchanged."""
-    return raw.select(*GAME_COLUMNS).dropDuplicates()
+    return _copies_together(raw).dropDuplicates()
 
 
 def column_quality_profile(raw: DataFrame) -> DataFrame:
