@@ -33,6 +33,10 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+# Most rows in a written file, as one task reads a whole file if values may hold line breaks.
+ROWS_PER_FILE = 500_000
+
+
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True) -> DataFrame:
     """Read delimited text with a header line, binding columns by position to ``schema``.
 
@@ -60,4 +64,4 @@ def read_games_csv(spark: SparkSession, path: str, multiline: bool = True) -> Da
 
 def write_delimited(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as comma-delimited text with a header line, readable by ``read_delimited``."""
-    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
