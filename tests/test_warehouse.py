@@ -146,3 +146,16 @@ def test_local_order_of_teams(spark, small_dir):
     for task in {r.task for r in rows}:
         own = [(r.team_conference, r.team_division, r.name) for r in rows if r.task == task]
         assert len(own) > 1 and own == sorted(own)
+
+
+def test_partitioned_writes_do_not_shuffle(spark, scratch):
+    from pathlib import Path
+
+    from statline.plans import warehouse
+
+    rows = spark.range(0, 300, 1, 3).selectExpr("id", "id % 2 AS season")
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    assert warehouse.write_parquet(spark, rows, f"{scratch}/unshuffled", ["season"]).count() == 300
+    # Each of three tasks wrote its own rows of both seasons.
+    assert len(list(Path(f"{scratch}/unshuffled").glob("season=*/*.parquet"))) == 6
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
