@@ -101,3 +101,25 @@ def test_key_ranges_use_the_database_quoting(spark):
 
     assert jdbc.key_range_predicates(spark, "jdbc:mysql://h/d", "user", ["m"])[1] == "`user` < 'm'"
     assert jdbc.key_range_predicates(spark, "jdbc:derby:memory:x", "user", ["m"])[2] == "\"user\" >= 'm'"
+
+
+def test_delimited_files_hold_a_bounded_number_of_rows(spark, small_dir, scratch, monkeypatch):
+    from pathlib import Path
+
+    from statline.tables import game_scores
+
+    raw = game_scores(spark, small_dir).limit(250).coalesce(1)
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 100)
+    csv.write_delimited(raw, f"{scratch}/bounded")
+    assert len(list(Path(f"{scratch}/bounded").glob("*.csv"))) == 3
+    assert csv.read_games_csv(spark, f"{scratch}/bounded").count() == 250
+
+
+def test_copies_meet_in_tasks_of_bounded_size(spark, small_dir, monkeypatch):
+    from statline.operators import quality
+    from statline.tables import game_scores
+
+    raw = game_scores(spark, small_dir).limit(250)
+    monkeypatch.setattr(quality, "COMPARED_ROWS", 100)
+    assert quality.dedupe_game_rows(raw.union(raw)).rdd.getNumPartitions() == 6
+    assert quality.dedupe_game_rows(raw.union(raw)).count() == raw.distinct().count()
