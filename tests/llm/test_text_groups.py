@@ -1,6 +1,7 @@
 import hashlib
 import itertools
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -97,3 +98,19 @@ def test_empty_tables(spark):
 def test_summary_digest_is_of_the_kept_text(spark):
     kept = repeats.remove_repeats(spark.createDataFrame([(1, "a  b\nc")], SCHEMA)).select(F.sha2("kept", 256).alias("d")).first().d
     assert kept == hashlib.sha256(b"a b c").hexdigest()
+
+
+def test_groups_do_not_depend_on_the_list_of_common_ngrams(spark, monkeypatch):
+    rows = documents(5)
+    docs = spark.createDataFrame(rows, SCHEMA)
+    every = similarity.common_ngrams(docs, 5, least=1)
+    for common in (every[:0], every[::2], every):
+        monkeypatch.setattr(similarity, "common_ngrams", lambda *_, c=common: c)
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in similarity.group(docs).collect()} == expected_groups(rows)
+
+
+def test_keys_travel_in_planes():
+    keys = np.arange(10**12, 10**12 + 1000)
+    data = b"head" + similarity._planes(keys)
+    assert (similarity._from_planes(data, np.int64, 1000, 4) == keys).all()
+    assert len(zlib.compress(data)) * 3 < len(data)
