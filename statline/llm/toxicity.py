@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statline.llm import sampling, words
+from statline.llm.staging import staged
 
 # Names of groups of people, by kind; a name is swapped for others of its kind.
 IDENTITY_TERMS = (
@@ -34,6 +35,8 @@ IDENTITY_TERMS = (
 )
 # Lengths, in bytes, of the word beginnings used beside whole words.
 BEGINNINGS = (4, 5, 6)
+# A feature counts if at least so many labelled texts have it.
+LEAST_TEXTS = 5
 # Texts that score this or more are called toxic.
 TOXIC = 0.3
 
@@ -78,6 +81,9 @@ def fit(texts: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "t
 
     Rows with a NULL label are left out. Without rows of both classes, all scores are the
     share of toxic labels (0.5 without labels).
+
+    Features are counted by Spark; only those that tell the classes apart, or name a group,
+    reach the driver.
     """
     labels = labels.where(F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).alias("label"))
     totals = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
@@ -92,12 +98,35 @@ def fit(texts: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "t
     def rows(batches):
         for b in words.slices(batches):
             found = _per_row(b.column("text"))
-            yield pa.record_batch([b.column(key), b.column("label"), pa.array([f.tobytes() for f in found], pa.binary())], [key, "label", "features"])
-
-    schema = T.StructType([sample.schema[key], T.StructField("label", T.IntegerType()), T.StructField("features", T.BinaryType())])
-    got = sample.mapInArrow(rows, schema).toArrow().sort_by(key)
+            yield pa.record_batch([b.column(key), b.column("label"), pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64()))], [key, "label", "features"])
+
+    schema = T.StructType([sample.schema[key], T.StructField("label", T.IntegerType()), T.StructField("features", T.ArrayType(T.LongType()))])
+    found = staged(sample.mapInArrow(rows, schema), "features")
+    sizes = {r["label"]: r["count"] for r in found.groupBy("label").count().collect()}
+    counts = found.select("label", F.explode("features").alias("feature")).groupBy("feature").agg(F.sum("label").alias("toxic"), F.count("*").alias("count"))
+    feature, toxic, count = (c.to_numpy() for c in counts.where(F.col("count") >= LEAST_TEXTS).toArrow().columns)
+    telling = feature[_telling(toxic.astype(float), count, sizes.get(1, 0), sizes.get(0, 0))]
+    useful = np.unique(np.concatenate([telling, *(own.view(np.int64) for own, _ in _swaps().values())]))
+
+    def kept(batches):
+        for b in batches:
+            lists = [np.array(f, np.int64) for f in b.column("features").to_pylist()]
+            yield b.set_column(2, "features", pa.array([f[np.isin(f, useful)] for f in lists], pa.list_(pa.int64())))
+
+    got = found.mapInArrow(kept, schema).toArrow().sort_by(key)
     y = got.column("label").to_numpy().astype(float)
-    return _train([np.frombuffer(f.as_py(), np.uint64) for f in got.column("features")], y, totals, fairness)
+    return _train([np.array(f.as_py(), np.int64).view(np.uint64) for f in got.column("features")], y, totals, fairness)
+
+
+def _telling(toxic: np.ndarray, count: np.ndarray, n1: float, n0: float) -> np.ndarray:
+    """Which features are in enough texts, and surely more common in one class than in the other.
+
+    ``toxic`` of a feature's ``count`` texts are toxic, and ``n1`` of all ``n1 + n0``.
+    """
+    clean = count - toxic
+    p, q = (toxic + 0.5) / (n1 + 1), (clean + 0.5) / (n0 + 1)
+    sure = np.abs(np.log(p / q)) / np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5))
+    return (count >= LEAST_TEXTS) & (sure > 3.5)
 
 
 def _train(found: list[np.ndarray], y: np.ndarray, totals: dict[int, int], fairness: float) -> Model:
@@ -107,14 +136,11 @@ def _train(found: list[np.ndarray], y: np.ndarray, totals: dict[int, int], fairn
     flat = np.concatenate(found)
     order = np.argsort(flat, kind="stable")
     flat, row = flat[order], row[order]
-    at = np.flatnonzero(np.concatenate(([True], flat[1:] != flat[:-1])))
+    at = np.flatnonzero(np.concatenate(([True], flat[1:] != flat[:-1]))[: len(flat)])
     toxic = np.add.reduceat(y[row], at)
     count = np.diff(np.concatenate((at, [len(flat)])))
-    clean = count - toxic
     n1, n0 = y.sum(), len(y) - y.sum()
-    p, q = (toxic + 0.5) / (n1 + 1), (clean + 0.5) / (n0 + 1)
-    sure = np.abs(np.log(p / q)) / np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5))
-    keep = (count >= 5) & (sure > 3.5)
+    keep = _telling(toxic, count, n1, n0)
     features, kept = flat[at[keep]], np.repeat(keep, count)
     column, row = np.repeat(np.cumsum(keep) - 1, count)[kept], row[kept]
     scale = np.where(y == 1, totals[1] / n1, totals[0] / n0)

@@ -114,3 +114,33 @@ def test_keys_travel_in_planes():
     data = b"head" + similarity._planes(keys)
     assert (similarity._from_planes(data, np.int64, 1000, 4) == keys).all()
     assert len(zlib.compress(data)) * 3 < len(data)
+
+
+def test_copies_in_many_tasks_add_no_pairs(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(i, text) for i in range(40)], SCHEMA).repartition(8)
+    assert similarity.candidates(docs, 5, np.zeros(0, np.uint64), every_pair=False).count() == 0
+    assert {r.component_id for r in similarity.group(docs).collect()} == {0}
+
+
+def test_similar_sets_share_one_of_their_longest_segments():
+    rng = np.random.default_rng(4)
+    one = np.unique(rng.integers(0, 1 << 64, 300, dtype=np.uint64))
+    for _ in range(50):
+        gone = rng.integers(0, 38)
+        new = rng.integers(0, 1 << 64, 38 - gone, dtype=np.uint64)
+        other = np.unique(np.concatenate([rng.permutation(one)[gone:], new]))
+        grams, ranges = np.concatenate([one, other]), np.array([0, len(one), len(one) + len(other)])
+        signature, row, _ = similarity._index(grams, ranges, np.zeros(0, np.uint64), neighbourhoods=True)
+        assert len(np.intersect1d(signature[row == 0], signature[row == 1])) > 0
+        # One more than the n-grams that may differ, in each of two size bands.
+        bands = np.searchsorted(similarity._EDGES, np.diff(ranges), "right")
+        most = similarity._difference(similarity._EDGES[bands] - 1) + similarity._difference(similarity._EDGES[bands - 1] - 1)
+        assert (np.bincount(row) <= most + 2).all()
+
+
+def test_all_pairs_of_different_components_are_found(spark):
+    rows = [(i, " ".join([f"w{k}" for k in range(300)] + [f"own{i}x{k}" for k in range(35)])) for i in range(12)]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("component", F.col("doc_id"))
+    pairs = similarity.candidates(docs, 5, np.zeros(0, np.uint64), every_pair=True)
+    assert pairs.count() == 66

@@ -205,3 +205,15 @@ def test_short_names_never_run_out(spark):
     rows = [(i, f"Mr {name} came") for i, name in enumerate(names)]
     got = [r.text for r in privacy.replace(spark.createDataFrame(rows, SCHEMA), "a key made up for this test").collect()]
     assert len(set(got)) == len(got) == 600
+
+
+def test_only_useful_features_of_toxicity_reach_the_driver(spark, monkeypatch):
+    # Made-up words: one tells the classes apart, all others are each in one text only.
+    rows = [(i, " ".join([f"{i}a{k}" for k in range(50)] + ["vile"] * (i % 2)), i % 2) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    received = []
+    train = toxicity._train
+    monkeypatch.setattr(toxicity, "_train", lambda found, *rest: received.extend(found) or train(found, *rest))
+    model = toxicity.fit(docs, docs)
+    assert len(received) == 240 and max(map(len, received)) < 10
+    assert len(model.features) > 0
